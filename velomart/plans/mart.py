@@ -62,17 +62,18 @@ def status_rows(messages: DataFrame, feeds: DataFrame) -> DataFrame:
     return normalize_by_dialect(flat)
 
 
-def _items(classified: DataFrame) -> DataFrame:
+def _items(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per station of a good record, and one marker row per bad record."""
     marker = F.array(F.lit(None).cast(STATION_SCHEMA))
     items = F.when(F.col("reason").isNull(), F.col("stations")).otherwise(marker)
     exploded = classified.select(
-        "topic", "partition", "offset", "dialect", "reason", F.posexplode(items).alias("pos", "s")
+        "topic", "partition", "offset", *extra, "dialect", "reason", F.posexplode(items).alias("pos", "s")
     )
     return exploded.select(
         "topic",
         "partition",
         "offset",
+        *extra,
         "dialect",
         "reason",
         F.col("pos").cast("int").alias("pos"),
@@ -87,35 +88,41 @@ def _items(classified: DataFrame) -> DataFrame:
     )
 
 
-def mart_with_quarantine(classified: DataFrame, tiebreak: tuple[str, ...] = MART_TIEBREAK) -> DataFrame:
+def mart_with_quarantine(
+    classified: DataFrame,
+    tiebreak: tuple[str, ...] = MART_TIEBREAK,
+    record_key: tuple[str, ...] = ("topic", "partition", "offset"),
+) -> DataFrame:
     """Newest row per location and every bad record, from one pass and one shuffle.
 
-    Good stations group by location; each bad record is its own group, keyed by its
-    position in the log. ``reason`` is NULL on location rows.
+    Good stations group by location; each bad record is its own group, keyed by
+    ``record_key`` (its position in the log). ``reason`` is NULL on location rows.
     """
-    items = _items(classified)
+    extra = tuple(c for c in record_key if c not in ("topic", "partition", "offset"))
+    items = _items(classified, extra)
     good = F.col("reason").isNull()
     # Marker rows carry no station; give them a dialect so normalisation keeps them.
     normalized = normalize_by_dialect(
-        items.withColumn("dialect", F.when(good, F.col("dialect")).otherwise(F.lit("numeric"))), keep=("reason",)
+        items.withColumn("dialect", F.when(good, F.col("dialect")).otherwise(F.lit("numeric"))),
+        keep=("reason", *extra),
     )
     order = F.struct(instant_rank("last_updated").alias("_rank"), *[F.col(c) for c in tiebreak])
-    row = F.struct(*[F.col(c) for c in (*STATUS_COLUMNS, *SOURCE_COLUMNS, "reason")])
+    row = F.struct(*[F.col(c) for c in (*STATUS_COLUMNS, *SOURCE_COLUMNS, *extra, "reason")])
     keys = [
         F.when(good, F.col("latitude")).alias("_lat"),
         F.when(good, F.col("longitude")).alias("_lon"),
-        F.when(~good, F.col("topic")).alias("_q_topic"),
-        F.when(~good, F.col("partition")).alias("_q_partition"),
-        F.when(~good, F.col("offset")).alias("_q_offset"),
+        *[F.when(~good, F.col(c)).alias(f"_q_{c}") for c in record_key],
     ]
     reduced = normalized.groupBy(*keys).agg(F.max_by(row, order).alias("_w"))
     return reduced.select("_w.*")
 
 
-def split_mart(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_mart(
+    combined: DataFrame, record_key: tuple[str, ...] = ("topic", "partition", "offset")
+) -> tuple[DataFrame, DataFrame]:
     """(mart, quarantine) from ``mart_with_quarantine``."""
     winners = combined.where(F.col("reason").isNull())
-    bad = combined.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    bad = combined.where(F.col("reason").isNotNull()).select(*record_key, "reason")
     return publish_latest(winners), bad
 
 

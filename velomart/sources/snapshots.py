@@ -38,19 +38,16 @@ def scan_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def scan_marts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Several mart folders at once, with ``mart`` (the folder) and ``read_at`` (now) first."""
     df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(paths)
-    folder = F.regexp_replace(F.col("_metadata.file_path"), r"/[^/]*$", "")
-    return df.select(folder.alias("mart"), F.current_timestamp().alias("read_at"), *STATUS_COLUMNS)
+    return df.select(_folder_of_file().alias("mart"), F.current_timestamp().alias("read_at"), *STATUS_COLUMNS)
 
 
 def scan_snapshot_reads(spark: SparkSession, root: str) -> DataFrame:
     """Kept snapshot reads under ``root``: a file in ``root/<mart>/read_at=<epoch micros>/``
     holds the mart as read at that instant. Returns mart, read_at and the text columns."""
     df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("recursiveFileLookup", "true").csv(root)
-    path = F.col("_metadata.file_path")
-    base = F.regexp_replace(F.lit(root.rstrip("/")), r"^file:", "")
-    relative = F.regexp_replace(F.regexp_replace(path, r"^file:", ""), F.concat(F.lit("^"), base), F.lit(""))
-    mart = F.regexp_extract(relative, r"^(.*)/read_at=[0-9]+/[^/]*$", 1)
-    micros = F.regexp_extract(relative, r"/read_at=([0-9]+)/[^/]*$", 1).cast("long")
+    folder = _folder_of_file(root)
+    mart = F.regexp_extract(folder, r"^(.*)/read_at=[0-9]+$", 1)
+    micros = F.regexp_extract(folder, r"/read_at=([0-9]+)$", 1).cast("long")
     return df.select(mart.alias("mart"), F.timestamp_micros(micros).alias("read_at"), *STATUS_COLUMNS)
 
 
@@ -73,16 +70,28 @@ def typed_snapshot(text_rows: DataFrame, keep: tuple[str, ...] = ("mart",)) -> D
     return text_rows.select(*keep, *cols)
 
 
-def declare_snapshot_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Register ``name`` as an external CSV table over a snapshot folder (header, all text,
-    declared column names) and ``name + '_typed'`` as the typed view over it."""
+def _folder_of_file(prefix: str = "") -> Column:
+    """The folder of the file a row came from, without a leading ``prefix``."""
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    folder = F.regexp_replace(path, r"/[^/]*$", "")
+    base = prefix.removeprefix("file:").rstrip("/")
+    return F.regexp_replace(folder, "^" + base.replace(".", r"\.") , "") if base else folder
+
+
+def declare_snapshot_table(spark: SparkSession, name: str, location: str, mart_prefix: str = "") -> DataFrame:
+    """Register ``name`` as an external CSV table over the snapshot files under ``location``
+    (header, every column declared as text, nested mart folders read recursively) and
+    ``name + '_typed'`` as the typed view: ``mart`` (the file's folder without
+    ``mart_prefix``), then the nine status columns typed."""
     columns = ", ".join(f"`{c}` STRING" for c in STATUS_COLUMNS)
-    options = ", ".join(f"'{k}' '{v}'" for k, v in CSV_OPTIONS.items() if k != "quote" and k != "escape")
+    options = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
+    rendered = ", ".join(f"'{k}' '{v}'" for k, v in options.items() if v != '"')
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING csv "
-        f"OPTIONS ({options}, 'quote' '\"', 'escape' '\"') LOCATION '{location}'"
+        f"OPTIONS ({rendered}, 'quote' '\"', 'escape' '\"') LOCATION '{location}'"
     )
-    typed = typed_snapshot(spark.table(name).withColumn("mart", F.lit(location)))
+    text = spark.table(name).select(_folder_of_file(mart_prefix).alias("mart"), *STATUS_COLUMNS)
+    typed = typed_snapshot(text)
     typed.createOrReplaceTempView(f"{name}_typed")
     return typed
