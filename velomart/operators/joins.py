@@ -14,3 +14,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     to the planner (a shuffled join). The count stops after ``max_rows + 1`` rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores before CPU-heavy work when it has fewer tasks.
+
+    A few large row groups of compressed JSON expand tenfold when parsed; with fewer
+    input splits than cores, a round-robin repartition puts every core to work. A scan
+    with more splits than cores (any large input) is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions.timestamps import instant_rank, utc_instant
 from velomart.operators.decode import decode_payload
-from velomart.operators.joins import broadcast_if_small
+from velomart.operators.joins import broadcast_if_small, spread_for_cpu
 from velomart.operators.latest import LOCATION, latest_per_key, publish_latest
 from velomart.operators.normalize import normalize_by_dialect
 from velomart.operators.parse import classify_records, flatten_stations
@@ -49,7 +49,7 @@ def with_dialect(records: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def classified_records(messages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Every record with its dialect, ``reason`` (NULL when good) and typed ``stations``."""
-    decoded = decode_payload(messages)
+    decoded = spread_for_cpu(decode_payload(messages))
     return classify_records(with_dialect(decoded, feeds))
 
 
