@@ -43,7 +43,8 @@ def topic_registry(feeds: DataFrame) -> DataFrame:
 
 def with_dialect(records: DataFrame, feeds: DataFrame) -> DataFrame:
     """Attach each record's flag dialect from the registry (NULL for an unknown topic)."""
-    registry = broadcast_if_small(topic_registry(feeds).select("topic", "dialect"))
+    topics = feeds.where(F.col("topic").isNotNull()).select("topic", "dialect").dropDuplicates(["topic"])
+    registry = broadcast_if_small(topics)
     return records.join(registry, "topic", "left")
 
 
