@@ -74,3 +74,17 @@ def test_snapshot_reads(spark, scratch):
     write_snapshot(status(spark), root + "/data/marts/a/read_at=1718000000000001")
     got = scan_snapshot_reads(spark, root).groupBy("mart", F.unix_micros("read_at").alias("u")).count().collect()
     assert sorted(tuple(r) for r in got) == [("/data/marts/a", 1718000000000000, 3), ("/data/marts/a", 1718000000000001, 6)]
+
+
+def test_foreign_folder_is_not_replaced(spark, scratch):
+    import pytest
+
+    from velomart.sinks.owned import ForeignOutputError
+
+    foreign = os.path.join(scratch, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as f:
+        f.write("not ours")
+    with pytest.raises(ForeignOutputError):
+        write_snapshot(status(spark), foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from velomart.sinks.owned import replace_output
+
 # Options for writing and reading snapshot files, so that text survives the round trip.
 CSV_OPTIONS = {
     "header": "true",
@@ -21,8 +23,13 @@ CSV_OPTIONS = {
 
 
 def write_snapshot(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Overwrite ``path`` with the result. ``single_file`` funnels the rows through one task,
-    so ask for it only for results known to be small."""
+    """Replace the snapshot at ``path`` with the result. ``single_file`` funnels the rows
+    through one task, so ask for it only for results known to be small. A folder holding
+    data this library did not write is refused (see ``sinks.owned``)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
+    return replace_output(df.sparkSession, path, lambda p: out.write.mode("overwrite").options(**CSV_OPTIONS).csv(p))
+
+
+def replace_parquet(df: DataFrame, path: str) -> str:
+    """Replace the Parquet output at ``path`` (ours or empty only) with the result."""
+    return replace_output(df.sparkSession, path, lambda p: df.write.mode("overwrite").parquet(p))

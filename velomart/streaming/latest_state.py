@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from velomart.operators.latest import LOCATION, latest_per_key
+from velomart.sinks.snapshot import replace_parquet
 
 
 def start_latest_state_stream(
@@ -30,7 +31,7 @@ def start_latest_state_stream(
     state = latest_per_key(status, keys, "last_updated", tiebreak)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        replace_parquet(batch, output)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger if trigger is not None else {"processingTime": "10 seconds"})).start()

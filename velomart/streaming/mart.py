@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velomart.operators.checks import content_report
 from velomart.plans.mart import classified_records, mart_with_quarantine, split_mart
-from velomart.sinks.snapshot import write_snapshot
+from velomart.sinks.snapshot import replace_parquet, write_snapshot
 from velomart.sources.snapshots import scan_snapshot
 
 
@@ -49,8 +49,8 @@ def mart_batch_writer(outputs: MartOutputs, single_file: bool = False, on_publis
         try:
             mart, bad = split_mart(state)
             write_snapshot(mart, outputs.snapshot, single_file=single_file)
-            mart.write.mode("overwrite").parquet(outputs.table)
-            bad.write.mode("overwrite").parquet(outputs.quarantine)
+            replace_parquet(mart, outputs.table)
+            replace_parquet(bad, outputs.quarantine)
             if outputs.verdicts:
                 written = scan_snapshot(state.sparkSession, outputs.snapshot)
                 verdict = content_report(written).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
