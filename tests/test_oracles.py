@@ -13,6 +13,8 @@ CASES = [
     (mart.station_mart, mart_sql.STATION_MART_SQL),
     (mart.mart_as_of, mart_sql.MART_AS_OF_SQL),
     (mart.empty_full_locations, mart_sql.EMPTY_FULL_LOCATIONS_SQL),
+    (mart.mart_coverage, mart_sql.MART_COVERAGE_SQL),
+    (topics.payload_lag, mart_sql.PAYLOAD_LAG_SQL),
     (topics.quarantine_bad_messages, mart_sql.QUARANTINE_SQL),
     (topics.decode_payload, topics_sql.DECODE_PAYLOAD_SQL),
     (topics.ingest_date, topics_sql.INGEST_DATE_SQL),

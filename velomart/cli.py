@@ -20,6 +20,8 @@ JOBS = {
     "station_mart": mart.station_mart,
     "mart_as_of": mart.mart_as_of,
     "empty_full_locations": mart.empty_full_locations,
+    "mart_coverage": mart.mart_coverage,
+    "payload_lag": topics.payload_lag,
     "decode_payload": topics.decode_payload,
     "ingest_date": topics.ingest_date,
     "envelope_metadata": topics.envelope_metadata,

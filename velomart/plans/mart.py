@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.functions.timestamps import instant_rank, utc_instant
+from velomart.functions.timestamps import instant_rank, normalize_timestamp, utc_instant
 from velomart.operators.decode import decode_payload
 from velomart.operators.joins import broadcast_if_small, spread_for_cpu
 from velomart.operators.latest import LOCATION, latest_per_key, publish_latest
@@ -48,9 +48,10 @@ def with_dialect(records: DataFrame, feeds: DataFrame) -> DataFrame:
     return records.join(registry, "topic", "left")
 
 
-def classified_records(messages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Every record with its dialect, ``reason`` (NULL when good) and typed ``stations``."""
-    decoded = spread_for_cpu(decode_payload(messages))
+def classified_records(messages: DataFrame, feeds: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every record with its dialect, ``reason`` (NULL when good) and typed ``stations``,
+    plus the ``keep`` columns of the record."""
+    decoded = spread_for_cpu(decode_payload(messages, ("topic", "partition", "offset", *keep)))
     return classify_records(with_dialect(decoded, feeds))
 
 
@@ -183,3 +184,16 @@ def empty_full_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.where((F.col("bikes_available") == 0) | (F.col("docks_available") == 0)).select(
         "latitude", "longitude", "station_id", "name", "last_updated", empty_full_status(mart).alias("status")
     )
+
+
+def mart_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed topic: locations whose newest row came from it, how many of them the mart
+    publishes, and how many it loses because that newest time cannot be formatted."""
+    messages = _messages(spark, tables_dir)
+    winners = latest_per_key(status_rows(messages, read_table(spark, tables_dir, "feeds")), LOCATION, "last_updated", MART_TIEBREAK)
+    published = normalize_timestamp(F.col("last_updated")) != F.lit("")
+    return winners.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.count_if(published).alias("published"),
+        F.count_if(~published).alias("rejected"),
+    )

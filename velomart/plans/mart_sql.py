@@ -197,3 +197,31 @@ SELECT latitude, longitude, station_id, name, last_updated,
 FROM ({STATION_MART_SQL}) m
 WHERE bikes_available = 0 OR docks_available = 0
 """
+
+# Per topic of the winning row: locations, published, lost to unformattable times.
+MART_COVERAGE_SQL = f"""
+WITH {CLASSIFIED_CTES},
+chosen AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY latitude + 0.0, longitude + 0.0
+    ORDER BY {instant_rank_sql('last_updated')} DESC, "partition" DESC, "offset" DESC, pos DESC, topic DESC) AS rn
+  FROM status
+)
+SELECT topic, count(*) AS locations,
+       count(*) FILTER (WHERE {normalized_time_sql('last_updated')} <> '') AS published,
+       count(*) FILTER (WHERE {normalized_time_sql('last_updated')} = '') AS rejected
+FROM chosen WHERE rn = 1 GROUP BY topic
+"""
+
+# Per topic: records with a valid station time, those lagging over an hour, largest lag.
+PAYLOAD_LAG_SQL = f"""
+WITH {CLASSIFIED_CTES},
+per_record AS (
+  SELECT topic, "partition", "offset", "timestamp", max({instant_micros_sql('last_updated')}) AS newest
+  FROM status GROUP BY topic, "partition", "offset", "timestamp"
+)
+SELECT topic, count(*) AS records,
+       count(*) FILTER (WHERE (epoch_us("timestamp") - newest) // 1000 > 3600000) AS lagging_records,
+       max((epoch_us("timestamp") - newest) // 1000) AS max_lag_ms
+FROM per_record WHERE newest IS NOT NULL GROUP BY topic
+"""

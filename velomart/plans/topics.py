@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.timestamps import epoch_to_iso as epoch_to_iso_col
-from velomart.functions.timestamps import instant_date, utc_date, utc_instant
+from velomart.functions.timestamps import instant_date, instant_micros, utc_date, utc_instant
 from velomart.operators.decode import decode_payload as decode_payload_op
 from velomart.operators.decode import envelope_metadata as envelope_metadata_op
 from velomart.operators.decode import ingest_date as ingest_date_op
@@ -155,3 +155,33 @@ def feed_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
     )
 
+
+
+LAG_LIMIT_MS = 3_600_000
+
+
+def payload_lag(spark: SparkSession, tables_dir: str, limit_ms: int = LAG_LIMIT_MS) -> DataFrame:
+    """How far behind the producer's clock each feed's own station times are.
+
+    Per good record with at least one valid station time: lag = producer timestamp minus
+    the newest station instant in the payload. Per topic: records, records lagging more
+    than ``limit_ms``, and the largest lag in milliseconds. Both aggregations are partial
+    before their shuffle.
+    """
+    messages = _messages(spark, tables_dir, "value", "topic", "partition", "offset", "timestamp")
+    classified = classified_records(messages, read_table(spark, tables_dir, "feeds"), keep=("timestamp",))
+    status = normalize_by_dialect(flatten_op(classified, keep=("dialect", "timestamp")), keep=("timestamp",))
+    per_record = status.groupBy("topic", "partition", "offset", "timestamp").agg(
+        F.max(instant_micros("last_updated")).alias("_newest")
+    )
+    lag = F.expr("(unix_micros(timestamp) - _newest) div 1000")
+    return (
+        per_record.where(F.col("_newest").isNotNull())
+        .withColumn("_lag", lag)
+        .groupBy("topic")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("_lag") > limit_ms).alias("lagging_records"),
+            F.max("_lag").alias("max_lag_ms"),
+        )
+    )
