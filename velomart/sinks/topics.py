@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velomart.schemas import TRANSPORT_SCHEMA
 
@@ -25,12 +26,26 @@ class TopicTarget:
         return bool(self.kafka_options)
 
 
-def publish(records: DataFrame, target: TopicTarget) -> None:
-    """Write ``topic``, ``key`` and ``value`` (bytes) of every row to its topic; nothing is deduplicated."""
+def publish(records: DataFrame, target: TopicTarget, batch_id: int | None = None) -> None:
+    """Write ``topic``, ``key`` and ``value`` (bytes) of every row to its topic; nothing is deduplicated.
+
+    With a ``batch_id`` (a stream's micro-batch), the offline folder keeps each batch in its
+    own partition and a retried batch replaces only its own files, so a retry after a
+    failure never publishes a record twice. Kafka's sink is at-least-once.
+    """
     if target.is_kafka:
         records.select("topic", "key", "value").write.format("kafka").options(**target.kafka_options).save()
         return
-    records.write.mode("append").partitionBy("topic").parquet(target.folder)
+    if batch_id is None:
+        records.write.mode("append").partitionBy("topic").parquet(target.folder)
+        return
+    (
+        records.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("topic", "batch_id")
+        .parquet(target.folder)
+    )
 
 
 def read_published(spark: SparkSession, target: TopicTarget) -> DataFrame:

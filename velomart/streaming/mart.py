@@ -53,8 +53,8 @@ def mart_batch_writer(outputs: MartOutputs, single_file: bool = False, on_publis
             replace_parquet(bad, outputs.quarantine)
             if outputs.verdicts:
                 written = scan_snapshot(state.sparkSession, outputs.snapshot)
-                verdict = content_report(written).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
-                verdict.write.mode("append").parquet(outputs.verdicts)
+                # One folder per batch: a retried batch replaces its own verdict.
+                replace_parquet(content_report(written), f"{outputs.verdicts.rstrip('/')}/batch_id={batch_id}")
             if on_published:
                 on_published(batch_id)
         finally:

@@ -89,7 +89,7 @@ def start_producer(
         envelopes = stamped.select(
             "topic", F.encode("message_id", "UTF-8").alias("key"), F.encode(text, "UTF-8").alias("value"), "feed", "seq"
         )
-        publish(envelopes, target)
+        publish(envelopes, target, batch_id)
 
     writer = suppress_stream(responses).writeStream.outputMode("append").foreachBatch(publish_batch)
     writer = writer.option("checkpointLocation", checkpoint)
