@@ -24,9 +24,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure_session(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Apply the recommended settings (and any overrides) to a session."""
-    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+# For long-running streams: state in RocksDB (off the JVM heap, incremental checkpoints),
+# so millions of locations do not strain executor memory. Fixed at a query's first start.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def configure_session(
+    spark: SparkSession, overrides: dict[str, str] | None = None, streaming: bool = False
+) -> SparkSession:
+    """Apply the recommended settings (with ``streaming``, the state store settings too) and any overrides."""
+    settings = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **(overrides or {})}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
