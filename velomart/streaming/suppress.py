@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velomart.functions.envelope import envelope_text
+from velomart.operators.joins import broadcast_if_small
 from velomart.sinks.topics import TopicTarget, publish
 
 EMPTY_DIGEST = hashlib.sha256(b"").hexdigest()
@@ -76,7 +77,7 @@ def start_producer(
     """Suppress unchanged responses, stamp each kept one with its producer id, declared size, a
     fresh message id and the publish time, wrap it in the envelope and publish it to its
     feed's topic. ``registry`` maps feed to producer_id and topic (a small static table)."""
-    registry = F.broadcast(registry.select("feed", "producer_id", "topic"))
+    registry = broadcast_if_small(registry.select("feed", "producer_id", "topic"))
 
     def publish_batch(kept: DataFrame, batch_id: int) -> None:
         stamped = kept.join(registry, "feed", "left").select(
