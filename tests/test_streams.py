@@ -130,3 +130,12 @@ def test_archivers_keep_every_record_once(spark, scratch):
     expected = sorted((r["topic"], bytes(r["value"]).decode()) for r in records.collect())
     assert got == expected
     assert archive.select("date").distinct().count() == 1
+
+
+def test_kafka_options():
+    from velomart.sources.topics import kafka_stream_options
+
+    opts = kafka_stream_options(["a", "b"], "latest", 1000, 64)
+    assert opts == {"startingOffsets": "latest", "failOnDataLoss": "false", "minPartitions": "64",
+                    "subscribe": "a,b", "maxOffsetsPerTrigger": "1000"}
+    assert kafka_stream_options(None, "earliest", None)["subscribePattern"] == ".*"

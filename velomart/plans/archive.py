@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.operators.joins import spread_for_cpu
 from velomart.operators.parse import classify_records
 from velomart.plans.mart import mart_with_quarantine, split_mart, with_dialect
 from velomart.session import run_folder
@@ -38,11 +39,12 @@ def archive_mart_state(archive: DataFrame, feeds: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
         "date",
-        F.sha2(F.col("raw_payload"), 256).alias("digest"),
         "raw_payload",
     )
-    classified = classify_records(with_dialect(rows, feeds))
-    return mart_with_quarantine(classified, ARCHIVE_TIEBREAK, ARCHIVE_RECORD_KEY)
+    classified = classify_records(with_dialect(spread_for_cpu(rows), feeds))
+    # Only bad payloads need a key of their own; good ones are keyed by location.
+    digest = F.when(F.col("reason").isNotNull(), F.sha2(F.col("raw_payload"), 256))
+    return mart_with_quarantine(classified.withColumn("digest", digest), ARCHIVE_TIEBREAK, ARCHIVE_RECORD_KEY)
 
 
 def rebuild_mart_from_archive(

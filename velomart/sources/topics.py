@@ -41,9 +41,20 @@ class TopicLog:
         return f"{self.folder.rstrip('/')}/topic={topic}"
 
 
-def kafka_stream_options(topics: Sequence[str] | None, starting_offsets: str, max_per_trigger: int | None) -> dict[str, str]:
-    """Options of Spark's Kafka source for a subscription to ``topics`` (all when None)."""
+def kafka_stream_options(
+    topics: Sequence[str] | None,
+    starting_offsets: str,
+    max_per_trigger: int | None,
+    min_partitions: int | None = None,
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for a subscription to ``topics`` (all when None).
+
+    ``min_partitions`` splits each topic partition's offset range over several tasks, so a
+    topic with one partition is still parsed in parallel.
+    """
     opts = {"startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     if topics:
         opts["subscribe"] = ",".join(topics)
     else:
@@ -59,10 +70,11 @@ def read_topic_stream(
     topics: Sequence[str] | None = None,
     starting_offsets: str = "latest",
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A stream of the records of ``topics`` (every topic when None), transport columns in order."""
     if log.is_kafka:
-        opts = {**kafka_stream_options(topics, starting_offsets, max_per_trigger), **log.kafka_options}
+        opts = {**kafka_stream_options(topics, starting_offsets, max_per_trigger, min_partitions), **log.kafka_options}
         return spark.readStream.format("kafka").options(**opts).load().select(*TRANSPORT_COLUMNS)
     reader = spark.readStream.schema(_FOLDER_SCHEMA).option("ignoreMissingFiles", "true")
     if max_per_trigger:
