@@ -119,22 +119,32 @@ def _fast_reason(stations: Column) -> Column:
     )
 
 
+def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Filters on a projected column are pushed below the projection by substituting the
+    expression, which would evaluate a costly parse once per filter. A one-element
+    ``explode`` yields the value from a generator, which the optimizer does not inline.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def classify_records(records: DataFrame, payload: str = "raw_payload", dialect: str = "dialect") -> DataFrame:
     """Add ``reason`` (NULL for a good record) and the typed ``stations`` array.
 
     ``records`` needs the decoded payload text and the feed's dialect; all other columns
-    are kept. Bad records keep their row, so nothing is lost silently.
+    are kept. Bad records keep their row, so nothing is lost silently. The JSON is parsed
+    once per record, and the reason is computed once.
     """
     raw = F.col(payload)
-    doc = F.from_json(raw, DOCUMENT_SCHEMA, JSON_OPTIONS)
-    parsed = records.withColumn("_doc", doc)
+    parsed = _once(records, F.from_json(raw, DOCUMENT_SCHEMA, JSON_OPTIONS), "_doc")
     stations = F.col("_doc.payload.network.stations")
     reason = (
         F.when(~_is_complete_json(raw), F.lit("corrupt"))
         .when(F.col(f"_doc.{CORRUPT_COLUMN}").isNotNull(), _diagnose(raw, F.col(dialect)))
         .otherwise(_fast_reason(stations))
     )
-    return parsed.withColumn("reason", reason).withColumn("stations", stations).drop("_doc")
+    return _once(parsed, reason, "reason").withColumn("stations", stations).drop("_doc")
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
