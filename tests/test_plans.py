@@ -58,3 +58,10 @@ def test_hot_location_is_collapsed_before_the_shuffle(spark):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
     assert result.where((F.col("latitude") == 1.0)).collect()[0]["source_offset"] == 2999
+
+
+def test_each_record_is_parsed_once(spark, sf001):
+    messages = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).select("value", "topic", "partition", "offset")
+    feeds = spark.read.parquet(os.path.join(sf001, "feeds.parquet"))
+    optimized = mart.build_mart(messages, feeds)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json") == 1
