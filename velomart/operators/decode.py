@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions.timestamps import utc_date_text
-from velomart.operators.parse import _is_complete_json
+from velomart.operators.parse import evaluate_once, is_complete_json
 from velomart.schemas import JSON_OPTIONS, METADATA_SCHEMA
 
 POSITION = ("topic", "partition", "offset")
@@ -26,13 +26,14 @@ def envelope_metadata(records: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     options = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
-    meta = F.when(_is_complete_json(raw), F.from_json(raw, METADATA_SCHEMA, options)["metadata"])
-    return records.select(
+    parsed = F.when(is_complete_json(raw), F.from_json(raw, METADATA_SCHEMA, options)["metadata"])
+    meta = evaluate_once(records.select(*POSITION, "value"), parsed, "_meta")
+    return meta.select(
         *POSITION,
-        meta["producer_id"].alias("producer_id"),
-        meta["size"].alias("size"),
-        meta["message_id"].alias("message_id"),
-        meta["ingestion_time"].alias("ingestion_time"),
+        F.col("_meta.producer_id").alias("producer_id"),
+        F.col("_meta.size").alias("size"),
+        F.col("_meta.message_id").alias("message_id"),
+        F.col("_meta.ingestion_time").alias("ingestion_time"),
     )
 
 

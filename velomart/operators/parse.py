@@ -47,7 +47,7 @@ def _out_of_int(x: Column) -> Column:
     return x.isNotNull() & ((x >= F.lit(_INT_UPPER)) | (x <= F.lit(_INT_LOWER)))
 
 
-def _is_complete_json(text: Column) -> Column:
+def is_complete_json(text: Column) -> Column:
     """True when the text is exactly one JSON value (no trailing content)."""
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
@@ -119,7 +119,7 @@ def _fast_reason(stations: Column) -> Column:
     )
 
 
-def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Add ``expr`` as column ``name``, evaluated exactly once per row.
 
     Filters on a projected column are pushed below the projection by substituting the
@@ -137,14 +137,14 @@ def classify_records(records: DataFrame, payload: str = "raw_payload", dialect:
     once per record, and the reason is computed once.
     """
     raw = F.col(payload)
-    parsed = _once(records, F.from_json(raw, DOCUMENT_SCHEMA, JSON_OPTIONS), "_doc")
+    parsed = evaluate_once(records, F.from_json(raw, DOCUMENT_SCHEMA, JSON_OPTIONS), "_doc")
     stations = F.col("_doc.payload.network.stations")
     reason = (
-        F.when(~_is_complete_json(raw), F.lit("corrupt"))
+        F.when(~is_complete_json(raw), F.lit("corrupt"))
         .when(F.col(f"_doc.{CORRUPT_COLUMN}").isNotNull(), _diagnose(raw, F.col(dialect)))
         .otherwise(_fast_reason(stations))
     )
-    return _once(parsed, reason, "reason").withColumn("stations", stations).drop("_doc")
+    return evaluate_once(parsed, reason, "reason").withColumn("stations", stations).drop("_doc")
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
