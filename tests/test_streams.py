@@ -139,3 +139,15 @@ def test_kafka_options():
     assert opts == {"startingOffsets": "latest", "failOnDataLoss": "false", "minPartitions": "64",
                     "subscribe": "a,b", "maxOffsetsPerTrigger": "1000"}
     assert kafka_stream_options(None, "earliest", None)["subscribePattern"] == ".*"
+
+
+def test_archive_window_reads_only_its_dates(spark, scratch):
+    from velomart.plans.archive import archive_window
+
+    root = os.path.join(scratch, "archive")
+    rows = [("t", "a", "2024-06-01"), ("t", "b", "2024-06-02"), ("u", "c", "2024-06-03")]
+    spark.createDataFrame(rows, "topic string, raw_payload string, date string").write.partitionBy("topic", "date").parquet(root)
+    window = archive_window(read_archive(spark, root), "2024-06-02", "2024-06-02")
+    assert [r["raw_payload"] for r in window.collect()] == ["b"]
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan

@@ -47,17 +47,32 @@ def archive_mart_state(archive: DataFrame, feeds: DataFrame) -> DataFrame:
     return mart_with_quarantine(classified.withColumn("digest", digest), ARCHIVE_TIEBREAK, ARCHIVE_RECORD_KEY)
 
 
+def archive_window(archive: DataFrame, first_date: str | None = None, last_date: str | None = None) -> DataFrame:
+    """Archived rows whose processing date lies in ``[first_date, last_date]`` (``yyyy-MM-dd``;
+    an open end when None). The filter is on the partition column, so only those date
+    folders are read."""
+    rows = archive
+    if first_date:
+        rows = rows.where(F.col("date") >= F.lit(first_date))
+    if last_date:
+        rows = rows.where(F.col("date") <= F.lit(last_date))
+    return rows
+
+
 def rebuild_mart_from_archive(
     spark: SparkSession,
     archive_root: str,
     feeds: DataFrame,
     snapshot_path: str | None = None,
     quarantine_path: str | None = None,
+    first_date: str | None = None,
+    last_date: str | None = None,
 ) -> DataFrame:
-    """Replay every archived row of every date, publish the mart as a CSV snapshot, set bad
-    payloads aside, and return the mart."""
+    """Replay the archived rows (every date, or the dates of a window), publish the mart as a
+    CSV snapshot, set bad payloads aside, and return the mart."""
     folder = run_folder(spark, "rebuild_mart")
-    state = archive_mart_state(read_archive(spark, archive_root), feeds).checkpoint(eager=True)
+    archive = archive_window(read_archive(spark, archive_root), first_date, last_date)
+    state = archive_mart_state(archive, feeds).checkpoint(eager=True)
     mart, bad = split_mart(state, ARCHIVE_RECORD_KEY)
     write_snapshot(mart, snapshot_path or f"{folder}/snapshot")
     append_parquet(bad, quarantine_path or f"{folder}/quarantine")
