@@ -71,9 +71,17 @@ def start_station_mart_stream(
     trigger: dict | None = None,
     single_file: bool = False,
     query_name: str | None = None,
+    spread_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming mart over a stream of topic records (transport columns)."""
+    """Start the streaming mart over a stream of topic records (transport columns).
+
+    ``spread_partitions`` spreads each micro-batch's records round-robin over that many
+    tasks before parsing, for sources whose splits are few or uneven (a file source with
+    one file per topic); with Kafka, prefer the source's ``minPartitions``.
+    """
     messages = records.select("value", "topic", "partition", "offset")
+    if spread_partitions:
+        messages = messages.repartition(spread_partitions)
     state = mart_with_quarantine(classified_records(messages, feeds))
     writer = state.writeStream.outputMode("complete").foreachBatch(mart_batch_writer(outputs, single_file))
     writer = writer.option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger))

@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--validate", action="store_true", help="check every written snapshot (mart)")
     parser.add_argument("--max-per-trigger", type=int)
     parser.add_argument("--min-partitions", type=int)
+    parser.add_argument("--spread-partitions", type=int, help="spread each micro-batch over this many tasks (mart)")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
@@ -57,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         out = args.out.rstrip("/")
         outputs = MartOutputs(f"{out}/snapshot", f"{out}/table", f"{out}/quarantine", f"{out}/verdicts" if args.validate else None)
         records = read_topic_stream(spark, _log(args), max_per_trigger=args.max_per_trigger, min_partitions=args.min_partitions)
-        queries = [start_station_mart_stream(records, feeds, outputs, args.checkpoint, trigger)]
+        queries = [start_station_mart_stream(records, feeds, outputs, args.checkpoint, trigger,
+                                             spread_partitions=args.spread_partitions)]
     elif args.stream == "archive":
         topics = [r["topic"] for r in feeds.where(F.col("topic").isNotNull()).select("topic").distinct().collect()]
         queries = start_archivers(spark, _log(args), topics, args.out, args.checkpoint, trigger,
