@@ -147,3 +147,13 @@ def test_mart_keeps_good_records_and_lists_bad(spark, feeds):
     ]
     assert [tuple(r) for r in bad.collect()] == [(NUMERIC_TOPIC, 0, 1, "bad_type")]
     assert sorted(map(tuple, build_mart(records(spark, values), feeds).collect())) == sorted(map(tuple, mart.collect()))
+
+
+def test_metadata_is_never_checked(spark, feeds):
+    stations = {"payload": {"network": {"stations": [station()]}}}
+    values = [
+        (NUMERIC_TOPIC, json.dumps({"metadata": {"size": "abc", "producer_id": 5}, **stations})),
+        (NUMERIC_TOPIC, json.dumps({"metadata": "not an object", **stations})),
+        (NUMERIC_TOPIC, json.dumps({"metadata": None, **stations})),
+    ]
+    assert reasons(spark, feeds, values) == [None, None, None]

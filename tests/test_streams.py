@@ -151,3 +151,22 @@ def test_archive_window_reads_only_its_dates(spark, scratch):
     assert [r["raw_payload"] for r in window.collect()] == ["b"]
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_failed_publish_keeps_the_remembered_body(spark, scratch):
+    import pytest
+
+    landing, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
+    blocked = os.path.join(scratch, "blocked")
+    with open(blocked, "w") as f:  # a file where the topic folder should be: every write fails
+        f.write("x")
+    registry = spark.createDataFrame([("w", "pw", "topic_w")], "feed string, producer_id string, topic string")
+    _responses(spark, [("w", 1, "A"), ("w", 2, "B")]).write.parquet(landing)
+    stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(landing)
+    with pytest.raises(Exception):
+        start_producer(stream, registry, TopicTarget(folder=blocked), ck, NOW).awaitTermination()
+    target = TopicTarget(folder=os.path.join(scratch, "topics"))
+    stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(landing)
+    start_producer(stream, registry, target, ck, NOW).awaitTermination()
+    got = sorted(r["seq"] for r in read_published(spark, target).collect())
+    assert got == [1, 2]

@@ -95,19 +95,6 @@ STATION_SCHEMA = T.StructType(
         T.StructField("extra", EXTRA_SCHEMA),
     ]
 )
-CORRUPT_COLUMN = "_corrupt_record"
-DOCUMENT_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "payload",
-            T.StructType(
-                [T.StructField("network", T.StructType([T.StructField("stations", T.ArrayType(STATION_SCHEMA))]))]
-            ),
-        ),
-        T.StructField(CORRUPT_COLUMN, _S),
-    ]
-)
-
 # The producer metadata at the top of every envelope.
 METADATA_SCHEMA = T.StructType(
     [
@@ -125,6 +112,21 @@ METADATA_SCHEMA = T.StructType(
     ]
 )
 
+CORRUPT_COLUMN = "_corrupt_record"
+# The declared envelope: producer metadata (read, never checked) and the network document.
+DOCUMENT_SCHEMA = T.StructType(
+    [
+        METADATA_SCHEMA.fields[0],
+        T.StructField(
+            "payload",
+            T.StructType(
+                [T.StructField("network", T.StructType([T.StructField("stations", T.ArrayType(STATION_SCHEMA))]))]
+            ),
+        ),
+        T.StructField(CORRUPT_COLUMN, _S),
+    ]
+)
+
 # Strict JSON: no single quotes, no NaN or Infinity tokens, no comments.
 JSON_OPTIONS = {
     "allowSingleQuotes": "false",
