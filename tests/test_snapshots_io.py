@@ -88,3 +88,13 @@ def test_foreign_folder_is_not_replaced(spark, scratch):
     with pytest.raises(ForeignOutputError):
         write_snapshot(status(spark), foreign)
     assert os.path.exists(os.path.join(foreign, "keep.txt"))
+
+
+def test_scan_marts_names_each_folder(spark, scratch):
+    from velomart.sources.snapshots import scan_marts
+
+    a, b = os.path.join(scratch, "m", "a"), os.path.join(scratch, "m", "b")
+    write_snapshot(status(spark), a)
+    write_snapshot(status(spark).limit(2), b)
+    counts = {r["mart"]: r["count"] for r in scan_marts(spark, [a, b]).groupBy("mart").count().collect()}
+    assert counts == {a: 6, b: 2}

@@ -52,11 +52,6 @@ def instant_rank(c: Column | str) -> Column:
     return F.coalesce(instant_micros(c), F.lit(INVALID_RANK))
 
 
-def instant_timestamp(c: Column | str) -> Column:
-    """The instant as a TIMESTAMP, NULL when the text is not a valid instant."""
-    return F.timestamp_micros(instant_micros(c))
-
-
 def instant_hour(c: Column | str) -> Column:
     """The instant truncated to the whole UTC hour, as a TIMESTAMP."""
     micros = instant_micros(c)

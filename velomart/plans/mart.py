@@ -172,7 +172,8 @@ def station_mart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_mart(_messages(spark, tables_dir), read_table(spark, tables_dir, "feeds"))
 
 
-def empty_full_status(mart: DataFrame) -> Column:
+def empty_full_status() -> Column:
+    """'both' when neither a bike can be taken nor returned, 'empty' for no bikes, 'full' for no docks."""
     bikes0 = F.col("bikes_available") == 0
     docks0 = F.col("docks_available") == 0
     return F.when(bikes0 & docks0, "both").when(bikes0, "empty").when(docks0, "full")
@@ -182,7 +183,7 @@ def empty_full_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart locations where no bike can be taken (empty), none returned (full), or both."""
     mart = station_mart_rows(spark, tables_dir)
     return mart.where((F.col("bikes_available") == 0) | (F.col("docks_available") == 0)).select(
-        "latitude", "longitude", "station_id", "name", "last_updated", empty_full_status(mart).alias("status")
+        "latitude", "longitude", "station_id", "name", "last_updated", empty_full_status().alias("status")
     )
 
 

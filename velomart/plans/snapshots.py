@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.functions.text import is_plain_decimal
 from velomart.operators.checks import content_report as content_report_op
-from velomart.operators.checks import duplicate_ids
+from velomart.operators.checks import duplicate_ids, invalid_count
 from velomart.operators.joins import broadcast_if_small
 from velomart.sources.snapshots import TYPED_COLUMNS, typed_snapshot, typed_value
 from velomart.sources.tables import read_table
@@ -86,8 +85,7 @@ def duplicate_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _invalid(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
-    snapshots = _snapshots(spark, tables_dir)
-    return snapshots.groupBy("mart", "read_at").agg(F.count_if(~is_plain_decimal(column)).alias("invalid"))
+    return invalid_count(_snapshots(spark, tables_dir), column, ("mart", "read_at"))
 
 
 def invalid_latitudes(spark: SparkSession, tables_dir: str) -> DataFrame:

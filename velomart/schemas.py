@@ -136,6 +136,3 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
 }
-
-# Snapshot files: every column as text, the status columns in order.
-SNAPSHOT_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STATUS_COLUMNS])

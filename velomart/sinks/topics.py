@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.schemas import TRANSPORT_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,3 @@ def read_published(spark: SparkSession, target: TopicTarget) -> DataFrame:
         opts = {"subscribePattern": ".*", "startingOffsets": "earliest", **target.kafka_options}
         return spark.read.format("kafka").options(**opts).load()
     return spark.read.parquet(target.folder)
-
-
-def transport_columns() -> list[str]:
-    return [f.name for f in TRANSPORT_SCHEMA.fields]
