@@ -36,6 +36,7 @@ CASES = [
     (status.moved_station_ids, status_sql.MOVED_STATION_IDS_SQL),
     (status.shared_locations, status_sql.SHARED_LOCATIONS_SQL),
     (status.hourly_location_availability, status_sql.HOURLY_LOCATION_AVAILABILITY_SQL),
+    (status.location_change_log, status_sql.LOCATION_CHANGE_LOG_SQL),
     (status.feed_availability_totals, status_sql.FEED_AVAILABILITY_TOTALS_SQL),
     (snapshots.availability_map, snapshots_sql.AVAILABILITY_MAP_SQL),
     (snapshots.mart_measures, snapshots_sql.MART_MEASURES_SQL),

@@ -60,7 +60,6 @@ def test_feeds_are_separate_and_copies_count_once(spark):
 def test_ranges_are_stitched(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice("xy"), rnd.randint(0, 60), rnd.choice(["A", "B", "", None])) for _ in range(150)]
-    rows = [r for r in rows]
     # keep copies identical: one body per (feed, seq)
     first = {}
     rows = [(f, s, first.setdefault((f, s), b)) for f, s, b in rows]
@@ -106,3 +105,11 @@ def test_unknown_size_and_non_json_body(spark):
     registry = spark.createDataFrame([("west", "p", "t")], "feed string, producer_id string, topic string")
     value = bytes(wrap(replay_stamp(df, registry)).collect()[0]["value"]).decode()
     assert '"size": -1' in value and value.endswith('"payload": not json}') and '"message_id": "west:1"' in value
+
+
+def test_previous_in_order_with_composite_order(spark):
+    rows = [("g", 1, 2, "b"), ("g", 1, 1, "a"), ("g", 1, 1, "a"), ("g", 4, 0, "c"), ("h", 1, 0, "z")]
+    df = spark.createDataFrame(rows, "g string, t long, o long, v string")
+    for bucket in (1, 2, 100):
+        got = previous_in_order(df, ("g",), ("t", "o"), "v", "p", bucket).orderBy("g", "t", "o").collect()
+        assert [(r["v"], r["p"]) for r in got] == [("a", None), ("b", "a"), ("c", "b"), ("z", None)]

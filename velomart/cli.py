@@ -43,6 +43,7 @@ JOBS = {
     "moved_station_ids": status.moved_station_ids,
     "shared_locations": status.shared_locations,
     "hourly_location_availability": status.hourly_location_availability,
+    "location_change_log": status.location_change_log,
     "approx_distinct_locations": status.approx_distinct_locations,
     "approx_bikes_quantiles": status.approx_bikes_quantiles,
     "feed_availability_totals": status.feed_availability_totals,

@@ -34,43 +34,46 @@ def running_max_before(
     bucket_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows of the same group with a smaller ``order``."""
-    keyed = df.withColumn("_b", _bucket(order, bucket_size))
-    within = Window.partitionBy(*group, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_within", F.max(value).over(within))
-    ranges = keyed.groupBy(*group, "_b").agg(F.max(value).alias("_range_max"))
-    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(*group, "_b", F.max("_range_max").over(earlier).alias("_before"))
-    joined = keyed.join(broadcast_if_small(ranges), [*group, "_b"], "left")
-    return joined.withColumn(out, F.greatest("_within", "_before")).drop("_b", "_within", "_before")
+    keyed = df.withColumn("_rm_b", _bucket(order, bucket_size))
+    within = Window.partitionBy(*group, "_rm_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("_rm_within", F.max(value).over(within))
+    ranges = keyed.groupBy(*group, "_rm_b").agg(F.max(value).alias("_rm_range_max"))
+    earlier = Window.partitionBy(*group).orderBy("_rm_b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*group, "_rm_b", F.max("_rm_range_max").over(earlier).alias("_rm_before"))
+    joined = keyed.join(broadcast_if_small(ranges), [*group, "_rm_b"], "left")
+    return joined.withColumn(out, F.greatest("_rm_within", "_rm_before")).drop("_rm_b", "_rm_within", "_rm_before")
 
 
 def previous_in_order(
     df: DataFrame,
     group: Sequence[str],
-    order: str,
+    order: str | Sequence[str],
     value: str,
     out: str,
     bucket_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the row just before in ``order`` within the group (NULL for
-    the first row), and ``out + '_order'`` = that row's order value.
+    the first row), and ``out + '_order'`` = that row's order value (a struct when ``order``
+    has several columns).
 
-    Rows with equal group and order are treated as copies of one row: only the first
-    copy is kept.
+    Ranges are cut on the first order column, which must be numeric. Rows with equal
+    group and order are treated as copies of one row: only the first copy is kept.
     """
-    keyed = df.withColumn("_b", _bucket(order, bucket_size))
-    w = Window.partitionBy(*group, "_b").orderBy(order)
-    keyed = keyed.withColumn("_prev_order", F.lag(order).over(w)).withColumn("_prev", F.lag(value).over(w))
-    keyed = keyed.where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
-    last = keyed.groupBy(*group, "_b").agg(
-        F.max_by(F.struct(F.col(value).alias("v"), F.col(order).alias("o")), F.col(order)).alias("_last")
+    columns = [order] if isinstance(order, str) else list(order)
+    ordinal = F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
+    keyed = df.withColumn("_po_b", _bucket(columns[0], bucket_size)).withColumn("_po_ord", ordinal)
+    w = Window.partitionBy(*group, "_po_b").orderBy(*columns)
+    keyed = keyed.withColumn("_po_prev_order", F.lag("_po_ord").over(w)).withColumn("_po_prev", F.lag(value).over(w))
+    keyed = keyed.where(F.col("_po_prev_order").isNull() | (F.col("_po_prev_order") != F.col("_po_ord")))
+    last = keyed.groupBy(*group, "_po_b").agg(
+        F.max_by(F.struct(F.col(value).alias("v"), F.col("_po_ord").alias("o")), F.col("_po_ord")).alias("_po_last")
     )
-    chain = Window.partitionBy(*group).orderBy("_b")
-    last = last.select(*group, "_b", F.lag("_last").over(chain).alias("_carry"))
-    joined = keyed.join(broadcast_if_small(last), [*group, "_b"], "left")
-    first_in_range = F.col("_prev_order").isNull()
+    chain = Window.partitionBy(*group).orderBy("_po_b")
+    last = last.select(*group, "_po_b", F.lag("_po_last").over(chain).alias("_po_carry"))
+    joined = keyed.join(broadcast_if_small(last), [*group, "_po_b"], "left")
+    first_in_range = F.col("_po_prev_order").isNull()
     return (
-        joined.withColumn(out, F.when(first_in_range, F.col("_carry.v")).otherwise(F.col("_prev")))
-        .withColumn(f"{out}_order", F.when(first_in_range, F.col("_carry.o")).otherwise(F.col("_prev_order")))
-        .drop("_b", "_prev", "_prev_order", "_carry")
+        joined.withColumn(out, F.when(first_in_range, F.col("_po_carry.v")).otherwise(F.col("_po_prev")))
+        .withColumn(f"{out}_order", F.when(first_in_range, F.col("_po_carry.o")).otherwise(F.col("_po_prev_order")))
+        .drop("_po_b", "_po_prev", "_po_prev_order", "_po_carry", "_po_ord")
     )

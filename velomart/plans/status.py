@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from velomart.functions.timestamps import instant_hour, instant_micros
 from velomart.operators.latest import LOCATION, drop_bad_timestamps as drop_bad_op
 from velomart.operators.latest import latest_per_key, rejected_timestamps as rejected_op, with_normalized_time
+from velomart.operators.ordered import previous_in_order
 from velomart.schemas import STATUS_COLUMNS
 from velomart.session import run_folder
 from velomart.sinks.snapshot import write_snapshot
@@ -147,3 +148,47 @@ def snapshot_sink(spark: SparkSession, tables_dir: str, path: str | None = None,
     target = path or f"{run_folder(spark, 'snapshot_sink')}/snapshot"
     write_snapshot(latest_per_location(spark, tables_dir).select(*STATUS_COLUMNS), target, single_file)
     return scan_snapshot(spark, target)
+
+
+# Ranges of one UTC day cut a location's history for the ordered comparison.
+_DAY_MICROS = 86_400_000_000
+
+
+def location_change_log(spark: SparkSession, tables_dir: str, bucket_micros: int = _DAY_MICROS) -> DataFrame:
+    """Per exact location, every observation whose availability (bikes, docks, renting,
+    returning) differs from the location's previous observation, with the earlier counts.
+
+    Rows with a valid time are ordered by (instant, source position); exact repeats count
+    once and the first observation of a location is always a change. The comparison runs
+    over day ranges of one location at a time, stitched at the range edges, so a busy
+    location is never processed by a single task.
+    """
+    status = _status(spark, tables_dir).where(instant_micros("last_updated").isNotNull())
+    rows = status.select(
+        _location("latitude").alias("latitude"),
+        _location("longitude").alias("longitude"),
+        instant_micros("last_updated").alias("_instant"),
+        "source_offset",
+        "source_pos",
+        "station_id",
+        "bikes_available",
+        "docks_available",
+        "is_renting",
+        "is_returning",
+        F.struct("bikes_available", "docks_available", "is_renting", "is_returning").alias("_state"),
+    )
+    order = ("_instant", "source_offset", "source_pos")
+    with_prev = previous_in_order(rows, ("latitude", "longitude"), order, "_state", "_prev", bucket_micros)
+    changed = with_prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_state")))
+    return changed.select(
+        "latitude",
+        "longitude",
+        F.timestamp_micros("_instant").alias("changed_at"),
+        "station_id",
+        "bikes_available",
+        "docks_available",
+        "is_renting",
+        "is_returning",
+        F.col("_prev.bikes_available").alias("previous_bikes"),
+        F.col("_prev.docks_available").alias("previous_docks"),
+    )

@@ -71,3 +71,23 @@ EXACT_DISTINCT_LOCATIONS_SQL = """
 SELECT feed, count(*) AS rows, count(DISTINCT (latitude + 0.0, longitude + 0.0)) AS locations
 FROM status_rows GROUP BY feed
 """
+
+# Observations whose availability differs from the location's previous one.
+LOCATION_CHANGE_LOG_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (source_offset, source_pos) latitude + 0.0 AS latitude, longitude + 0.0 AS longitude,
+         {instant_micros_sql('last_updated')} AS t, source_offset, source_pos, station_id,
+         bikes_available, docks_available, is_renting, is_returning
+  FROM status_rows WHERE {instant_micros_sql('last_updated')} IS NOT NULL
+),
+l AS (
+  SELECT *, lag(struct_pack(bikes_available, docks_available, is_renting, is_returning)) OVER (
+           PARTITION BY latitude, longitude ORDER BY t, source_offset, source_pos) AS prev
+  FROM r
+)
+SELECT latitude, longitude, make_timestamp(t) AS changed_at, station_id, bikes_available, docks_available,
+       is_renting, is_returning, prev.bikes_available AS previous_bikes, prev.docks_available AS previous_docks
+FROM l
+WHERE prev IS NULL
+   OR prev <> struct_pack(bikes_available, docks_available, is_renting, is_returning)
+"""
