@@ -12,6 +12,6 @@ def test_cli_writes_a_job_result(spark, sf001, scratch):
 
 
 def test_cli_gate_fails_the_run(sf001, capsys):
-    code = cli.main(["quality_gate", sf001, "--enforce"])
+    code = cli.main(["quality_gate", sf001, "--enforce", "--now", "2024-06-17T00:00:00Z"])
     failing = "quality gate failed" in capsys.readouterr().err
     assert (code, failing) in {(1, True), (0, False)}

@@ -42,3 +42,8 @@ def test_gate_uses_now_parameter(spark, sf001):
     late = monitoring.quality_gate(spark, sf001, now="2030-01-01T00:00:00Z")
     reasons = {r["reason"] for r in late.collect()}
     assert reasons <= {"stale", "missing"}
+
+
+def test_gate_on_the_current_clock(spark, sf001):
+    reasons = {r["reason"] for r in monitoring.quality_gate(spark, sf001, now=None).collect()}
+    assert reasons <= {"stale", "missing"}

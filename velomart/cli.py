@@ -71,22 +71,30 @@ JOBS = {
 }
 
 
+# Jobs evaluated at an instant; on the command line it is the current time unless --now is given.
+TIMED_JOBS = ("ingest_date", "dataset_freshness", "quality_gate", "validation_metric")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="velomart")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--enforce", action="store_true", help="exit 1 when the quality gate fails")
+    parser.add_argument("--now", help="evaluation instant (ISO, e.g. 2024-06-17T00:00:00Z) for jobs that use one; "
+                        "the current time by default")
     args = parser.parse_args(argv)
     spark = configure_session(SparkSession.builder.appName(f"velomart-{args.job}").getOrCreate())
-    result = JOBS[args.job](spark, args.tables_dir)
+    timed = args.job in TIMED_JOBS
+    result = JOBS[args.job](spark, args.tables_dir, now=args.now) if timed else JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
     if args.enforce:
         try:
-            monitoring.enforce(result if args.job == "quality_gate" else monitoring.quality_gate(spark, args.tables_dir))
+            gate = result if args.job == "quality_gate" else monitoring.quality_gate(spark, args.tables_dir, now=args.now)
+            monitoring.enforce(gate)
         except monitoring.GateFailed as failed:
             print(failed, file=sys.stderr)
             return 1

@@ -20,9 +20,14 @@ from velomart.sources.tables import read_table
 
 FRESHNESS_LIMIT_MINUTES = 5
 METRIC_NAME = "output-file-validation-failed"
+# The evaluation instant these reports are specified for; pass now=None for the current clock.
 GATE_NOW = "2024-06-17T00:00:00Z"
 
 
+def _clock(now: str | None) -> Column:
+    return utc_instant(now) if now else F.current_timestamp()
+
+
 class GateFailed(RuntimeError):
     """At least one expected dataset failed the quality gate."""
 
@@ -106,20 +111,22 @@ def dataset_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return existence(_expected(spark, tables_dir), _listing(spark, tables_dir))
 
 
-def dataset_freshness(spark: SparkSession, tables_dir: str, now: str = GATE_NOW) -> DataFrame:
-    """Per listed dataset, the age of its newest data file and whether it is stale."""
-    return freshness(_listing(spark, tables_dir), utc_instant(now))
+def dataset_freshness(spark: SparkSession, tables_dir: str, now: str | None = GATE_NOW) -> DataFrame:
+    """Per listed dataset, the age of its newest data file at ``now`` and whether it is stale."""
+    return freshness(_listing(spark, tables_dir), _clock(now))
 
 
-def quality_gate(spark: SparkSession, tables_dir: str, now: str = GATE_NOW) -> DataFrame:
+def quality_gate(spark: SparkSession, tables_dir: str, now: str | None = GATE_NOW) -> DataFrame:
     """The gate for every expected mart: existence, then freshness, then content."""
     content = content_report_job(spark, tables_dir)
-    return gate(_expected(spark, tables_dir), _listing(spark, tables_dir), content, utc_instant(now))
+    return gate(_expected(spark, tables_dir), _listing(spark, tables_dir), content, _clock(now))
 
 
-def validation_metric(spark: SparkSession, tables_dir: str, now: str = GATE_NOW, metrics_path: str | None = None) -> DataFrame:
+def validation_metric(
+    spark: SparkSession, tables_dir: str, now: str | None = GATE_NOW, metrics_path: str | None = None
+) -> DataFrame:
     """Append the gate's verdict as metric rows to a metrics table; return the rows appended."""
-    clock = utc_instant(now)
+    clock = _clock(now)
     rows = metric_rows(quality_gate(spark, tables_dir, now), clock)
     path = metrics_path or f"{run_folder(spark, 'validation_metric')}/metrics"
     append_parquet(rows, path)

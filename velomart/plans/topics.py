@@ -39,7 +39,11 @@ def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_payload_op(_messages(spark, tables_dir, "topic", "partition", "offset", "value"))
 
 
-def ingest_date(spark: SparkSession, tables_dir: str, now: str | None = "2024-06-17T00:00:00Z") -> DataFrame:
+# The processing instant the archive view is specified for; pass now=None for the current clock.
+ARCHIVE_NOW = "2024-06-17T00:00:00Z"
+
+
+def ingest_date(spark: SparkSession, tables_dir: str, now: str | None = ARCHIVE_NOW) -> DataFrame:
     """Every record as archived: position, payload text and the processing date of ``now``
     (the current time when ``now`` is None)."""
     clock = utc_instant(now) if now else None
