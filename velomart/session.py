@@ -49,9 +49,12 @@ def work_dir(spark: SparkSession) -> str:
     fresh temporary folder; a cluster session without it is an error.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        sc.setCheckpointDir(configured)  # so that DataFrame.checkpoint() writes there too
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on a file system shared by the cluster")
     local = tempfile.mkdtemp(prefix="velomart-")
