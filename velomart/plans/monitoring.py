@@ -8,14 +8,21 @@ The listing has one row per file: ``dataset`` (its folder), ``path``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.text import is_data_file
+from velomart.operators.checks import REQUIRED_COLUMNS
+from velomart.operators.checks import content_report as content_report_op
 from velomart.functions.timestamps import utc_instant
 from velomart.plans.snapshots import content_report as content_report_job
 from velomart.session import run_folder
 from velomart.sinks.parquet import append_parquet
+from velomart.sources.listing import list_data_files
+from velomart.sources.snapshots import scan_snapshot
 from velomart.sources.tables import read_table
 
 FRESHNESS_LIMIT_MINUTES = 5
@@ -146,3 +153,30 @@ def archive_partition_report(spark: SparkSession, tables_dir: str, archive_root:
         F.coalesce(F.sum(F.when(data, F.col("size"))), F.lit(0)).cast("long").alias("bytes"),
         F.max(F.when(data, F.col("modification_time"))).alias("newest"),
     )
+
+
+def gate_folders(spark: SparkSession, marts: Sequence[str], now: str | None = None) -> DataFrame:
+    """The gate over mart folders as they are on disk: existence and freshness from a file
+    listing, the header checked for the status columns (``bad_schema``), then the content.
+
+    Each mart is read on its own, since marts may differ in header; the list of marts is
+    configuration, so the loop over it stays small.
+    """
+    listing = list_data_files(spark, list(marts))
+    present = {r["dataset"] for r in listing.select("dataset").distinct().collect()}
+    reports, schema_rows = [], []
+    for mart in marts:
+        if mart not in present:
+            continue
+        text = scan_snapshot(spark, mart)
+        ok = all(c in text.columns for c in REQUIRED_COLUMNS)
+        schema_rows.append((mart, ok))
+        if ok:
+            reports.append(content_report_op(text.withColumn("dataset", F.lit(mart)), ("dataset",)))
+    schema = spark.createDataFrame(schema_rows, "dataset string, schema_ok boolean")
+    if reports:
+        content = reduce(DataFrame.unionByName, reports).join(schema, "dataset", "right")
+    else:
+        content = schema.withColumn("is_valid", F.lit(False))
+    expected = spark.createDataFrame([(m,) for m in marts], "dataset string")
+    return gate(expected, listing, content, _clock(now))
