@@ -81,3 +81,15 @@ def test_gate_reasons(spark):
     assert {r["dataset"]: r["present"] for r in existence(expected, listing(spark, rows)).collect()}["markers"] is False
     metrics = {r["dataset"]: r["value"] for r in metric_rows(report_df, F.lit(NOW)).collect()}
     assert metrics == {"ok": 0, "stale_bad": 1, "bad": 1, "markers": 1, "absent": 1}
+
+
+def test_progress_of_a_canary_station(spark, sf001):
+    from velomart.plans.snapshots import snapshot_progress
+
+    everything = snapshot_progress(spark, sf001)
+    some_name = everything.join(
+        spark.read.parquet(f"{sf001}/snapshot_rows.parquet").select("mart", "latitude", "longitude", "name"),
+        ["mart", "latitude", "longitude"],
+    ).where(F.col("name").isNotNull()).select("name").first()["name"]
+    canary = snapshot_progress(spark, sf001, name_contains=some_name)
+    assert 0 < canary.count() <= everything.count()

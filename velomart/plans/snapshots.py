@@ -121,14 +121,17 @@ def content_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def snapshot_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_progress(spark: SparkSession, tables_dir: str, name_contains: str | None = None) -> DataFrame:
     """Compare each mart's two latest reads: per location of the earlier read, whether its time
-    advanced, stalled, or the location is missing from the later read.
+    advanced, stalled, or the location is missing from the later read. ``name_contains``
+    restricts the check to rows whose station name contains that text (a canary station).
 
     The reads are ranked in a small table (one row per read); the rows of the two reads
     are then folded per location in one aggregation, instead of joining the two reads.
     """
     snapshots = _snapshots(spark, tables_dir)
+    if name_contains is not None:
+        snapshots = snapshots.where(F.col("name").contains(name_contains))
     reads = snapshots.select("mart", "read_at").distinct()
     latest = reads.groupBy("mart").agg(F.max("read_at").alias("_after"))
     previous = reads.join(latest, "mart").where(F.col("read_at") < F.col("_after")).groupBy("mart").agg(
