@@ -83,13 +83,31 @@ def test_gate_reasons(spark):
     assert metrics == {"ok": 0, "stale_bad": 1, "bad": 1, "markers": 1, "absent": 1}
 
 
-def test_progress_of_a_canary_station(spark, sf001):
+def test_progress_statuses_and_canary(spark, scratch):
+    import os
+
     from velomart.plans.snapshots import snapshot_progress
 
-    everything = snapshot_progress(spark, sf001)
-    some_name = everything.join(
-        spark.read.parquet(f"{sf001}/snapshot_rows.parquet").select("mart", "latitude", "longitude", "name"),
-        ["mart", "latitude", "longitude"],
-    ).where(F.col("name").isNotNull()).select("name").first()["name"]
-    canary = snapshot_progress(spark, sf001, name_contains=some_name)
-    assert 0 < canary.count() <= everything.count()
+    t1, t2, t3 = dt.datetime(2024, 6, 16, 10), dt.datetime(2024, 6, 16, 11), dt.datetime(2024, 6, 16, 12)
+    cols = "mart string, read_at timestamp, last_updated string, station_id string, name string, latitude string, longitude string"
+    rows = [
+        ("m", t1, "2024-06-16T09:00:00", "1", "Probe", "1.0", "2.0"),  # oldest read, ignored
+        ("m", t2, "2024-06-16T10:00:00", "1", "Probe", "1.0", "2.0"),
+        ("m", t3, "2024-06-16T11:00:00", "1", "Probe", "1.0", "2.0"),  # advanced
+        ("m", t2, "2024-06-16T10:00:00", "2", "Dock", "3.0", "4.0"),
+        ("m", t3, "2024-06-16T10:00:00", "2", "Dock", "3.0", "4.0"),  # stalled
+        ("m", t2, "2024-06-16T10:00:00", "3", "Dock", None, "5.0"),  # missing, NULL text as a value
+        ("m", t2, None, "4", "Dock", "6.0", "7.0"),
+        ("m", t3, "2024-06-16T11:00:00", "4", "Dock", "6.0", "7.0"),  # no earlier time: stalled
+        ("single", t1, "2024-06-16T10:00:00", "9", "Dock", "1.0", "1.0"),  # one read only: not compared
+    ]
+    folder = os.path.join(scratch, "tables")
+    df = spark.createDataFrame(rows, cols).withColumns({c: F.lit(None).cast("string") for c in
+                                                       ("bikes_available", "docks_available", "is_renting", "is_returning")})
+    df.write.parquet(os.path.join(folder, "snapshot_rows.parquet"))
+    got = {(r["latitude"], r["longitude"]): r["status"] for r in snapshot_progress(spark, folder).collect()}
+    assert got == {("1.0", "2.0"): "advanced", ("3.0", "4.0"): "stalled", (None, "5.0"): "missing", ("6.0", "7.0"): "stalled"}
+    canary = snapshot_progress(spark, folder, name_contains="Probe").collect()
+    assert [(r["status"], r["before_time"], r["after_time"]) for r in canary] == [
+        ("advanced", "2024-06-16T10:00:00", "2024-06-16T11:00:00")
+    ]
