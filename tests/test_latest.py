@@ -1,6 +1,8 @@
 """Time rules and the choice of the newest row per location."""
 
+import datetime as dt
 import random
+import re
 
 from velomart.functions.timestamps import epoch_to_iso, instant_micros, normalize_timestamp
 from velomart.operators.latest import latest_per_key, publish_latest, rejected_timestamps
@@ -98,3 +100,45 @@ def test_order_and_partitioning_do_not_matter(spark):
     df = spark.createDataFrame(shuffled, COLUMNS).repartition(7)
     got = latest_per_key(df, ("latitude", "longitude"), "last_updated", ("source_offset", "source_pos"))
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def _py_instant(t):
+    """Plain-Python restatement of the instant rule, in microseconds, or None."""
+    if t is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z", t):
+        return None
+    try:
+        whole = dt.datetime.strptime(t[:19], "%Y-%m-%dT%H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    digits = (t[20:-1] if len(t) > 20 else "") + "000000"
+    return int(whole.timestamp()) * 1_000_000 + int(digits[:6])
+
+
+def test_latest_and_publish_match_brute_force(spark):
+    rnd = random.Random(17)
+    shapes = [f"{P}0{h}:0{m}:00.{f:06d}Z" for h in range(3) for m in range(3) for f in (0, 123456)]
+    shapes += [f"{P}01:00:00Z", f"{P}01:00:00.5Z", f"{P}01:00:00.123456789Z", f"{P}01:00:00.123456+00:00",
+               "2024-02-30T00:00:00.000000Z", "junk", "", None]
+    rows = [row(rnd.choice(shapes), sid=rnd.choice(["a", "b", None]), lat=rnd.choice([0.0, -0.0, 1.0, 2.5]),
+                lon=rnd.choice([0.0, 1.0]), off=rnd.randint(0, 5), pos=rnd.randint(0, 2), bikes=rnd.randint(0, 9))
+            for _ in range(400)]
+    # rows equal in (source_offset, source_pos) are copies
+    first = {}
+    rows = [first.setdefault((r[10], r[11]), r) for r in rows]
+    best = {}
+    for r in rows:
+        key = (r[7] + 0.0, r[8] + 0.0)
+        rank = (_py_instant(r[4]) if _py_instant(r[4]) is not None else -(2**63), r[10], r[11])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    expected_latest = sorted(tuple(r) for _, r in best.values())
+    got = latest(spark, rows)
+    assert sorted(tuple(x + 0.0 if isinstance(x, float) else x for x in r) for r in got.collect()) == sorted(
+        tuple(x + 0.0 if isinstance(x, float) else x for x in r) for r in expected_latest
+    )
+    six = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z")
+    expected_mart = sorted(
+        (r[0], r[1], r[2], r[3], r[4][:19], r[5], r[6], r[7] + 0.0, r[8] + 0.0)
+        for r in expected_latest if r[4] is not None and six.fullmatch(r[4]) and _py_instant(r[4]) is not None
+    )
+    assert sorted(tuple(x + 0.0 if isinstance(x, float) else x for x in r) for r in publish_latest(got).collect()) == expected_mart
