@@ -11,7 +11,12 @@ BROADCAST_ROW_LIMIT = 100_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave the join
-    to the planner (a shuffled join). The count stops after ``max_rows + 1`` rows."""
+    to the planner (a shuffled join). The count stops after ``max_rows + 1`` rows.
+
+    Meant for small base tables (the feed registry), where the count is a cheap scan.
+    A side derived from the data by an aggregation is better left to adaptive execution,
+    which measures it after its shuffle and broadcasts it only when it is small, without
+    computing it twice."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

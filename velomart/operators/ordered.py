@@ -4,9 +4,10 @@ A plain ``Window.partitionBy(group).orderBy(order)`` puts every row of a group i
 task; a feed or topic partition holding a third of all rows would then be processed
 by one core. These helpers cut each group into fixed ranges of the order column
 (``bucket_size`` consecutive values), run the window within each range, and stitch the
-ranges together through a small per-range summary (one row per range) that is
-broadcast back after a size check. The result is exact, and no task holds more than
-one range of one group.
+ranges together through a small per-range summary (one row per range). The summary is
+joined back by an ordinary join: adaptive execution measures it after its shuffle and
+broadcasts it when it is small, so the summary is never computed twice. The result is
+exact, and no task holds more than one range of one group.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velomart.operators.joins import broadcast_if_small
 
 DEFAULT_BUCKET = 1 << 20
 
@@ -40,7 +40,7 @@ def running_max_before(
     ranges = keyed.groupBy(*group, "_rm_b").agg(F.max(value).alias("_rm_range_max"))
     earlier = Window.partitionBy(*group).orderBy("_rm_b").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(*group, "_rm_b", F.max("_rm_range_max").over(earlier).alias("_rm_before"))
-    joined = keyed.join(broadcast_if_small(ranges), [*group, "_rm_b"], "left")
+    joined = keyed.join(ranges, [*group, "_rm_b"], "left")
     return joined.withColumn(out, F.greatest("_rm_within", "_rm_before")).drop("_rm_b", "_rm_within", "_rm_before")
 
 
@@ -70,7 +70,7 @@ def previous_in_order(
     )
     chain = Window.partitionBy(*group).orderBy("_po_b")
     last = last.select(*group, "_po_b", F.lag("_po_last").over(chain).alias("_po_carry"))
-    joined = keyed.join(broadcast_if_small(last), [*group, "_po_b"], "left")
+    joined = keyed.join(last, [*group, "_po_b"], "left")
     first_in_range = F.col("_po_prev_order").isNull()
     return (
         joined.withColumn(out, F.when(first_in_range, F.col("_po_carry.v")).otherwise(F.col("_po_prev")))

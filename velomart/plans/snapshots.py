@@ -2,8 +2,9 @@
 checks, the served typed table and its dashboard queries, and the progress canary.
 
 A mart's *current* content is its rows at its latest ``read_at``. The latest read per
-mart comes from a small aggregate (one row per mart) joined back by broadcast after a
-size check, so no mart's rows are gathered into a single window task.
+mart comes from a small aggregate (one row per mart) joined back by an ordinary join,
+which adaptive execution turns into a broadcast once it has measured the aggregate; no
+mart's rows are gathered into a single window task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from velomart.operators.checks import content_report as content_report_op
 from velomart.operators.checks import duplicate_ids, invalid_count
-from velomart.operators.joins import broadcast_if_small
 from velomart.sources.snapshots import TYPED_COLUMNS, typed_snapshot, typed_value
 from velomart.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_content(snapshots: DataFrame) -> DataFrame:
     """Each mart's rows at its latest read, repeated rows kept."""
     latest = snapshots.groupBy("mart").agg(F.max("read_at").alias("read_at"))
-    return snapshots.join(broadcast_if_small(latest), ["mart", "read_at"], "left_semi")
+    return snapshots.join(latest, ["mart", "read_at"], "left_semi")
 
 
 def _expected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def snapshot_progress(spark: SparkSession, tables_dir: str, name_contains: str |
     previous = reads.join(latest, "mart").where(F.col("read_at") < F.col("_after")).groupBy("mart").agg(
         F.max("read_at").alias("_before")
     )
-    pairs = broadcast_if_small(latest.join(previous, "mart"))
+    pairs = latest.join(previous, "mart")
     tagged = snapshots.join(pairs, "mart").where((F.col("read_at") == F.col("_before")) | (F.col("read_at") == F.col("_after")))
     is_before = F.col("read_at") == F.col("_before")
     folded = tagged.groupBy("mart", "latitude", "longitude").agg(

@@ -11,7 +11,6 @@ from velomart.functions.timestamps import instant_date, instant_micros, utc_date
 from velomart.operators.decode import decode_payload as decode_payload_op
 from velomart.operators.decode import envelope_metadata as envelope_metadata_op
 from velomart.operators.decode import ingest_date as ingest_date_op
-from velomart.operators.joins import broadcast_if_small
 from velomart.operators.normalize import normalize_boolean_flags as normalize_boolean_op
 from velomart.operators.normalize import normalize_by_dialect
 from velomart.operators.normalize import normalize_numeric_flags as normalize_numeric_op
@@ -105,14 +104,13 @@ def station_history(spark: SparkSession, tables_dir: str, history_path: str | No
     Runs are incremental: per topic partition, only records after the highest offset
     already in the history are appended, so a re-run adds nothing twice. The high-water
     marks (one row per topic partition) are read from the history itself, so they can
-    never disagree with it.
+    never disagree with it; adaptive execution broadcasts them once measured.
     """
     path = history_path or f"{run_folder(spark, 'station_history')}/history"
     messages = _messages(spark, tables_dir, "value", "topic", "partition", "offset")
     if path_exists(spark, path):
         done = spark.read.parquet(path).groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
-        marks = broadcast_if_small(done)
-        messages = messages.join(marks, ["topic", "partition"], "left").where(
+        messages = messages.join(done, ["topic", "partition"], "left").where(
             F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
         ).drop("_done")
     status = normalize_by_dialect(flatten_op(classified_records(messages, read_table(spark, tables_dir, "feeds"))))
