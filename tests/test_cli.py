@@ -15,3 +15,19 @@ def test_cli_gate_fails_the_run(sf001, capsys):
     code = cli.main(["quality_gate", sf001, "--enforce", "--now", "2024-06-17T00:00:00Z"])
     failing = "quality gate failed" in capsys.readouterr().err
     assert (code, failing) in {(1, True), (0, False)}
+
+
+def test_stream_launcher_archives_every_record(spark, sf001, scratch):
+    import subprocess
+    import sys
+
+    log = os.path.join(scratch, "log")
+    spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).write.partitionBy("topic").parquet(log)
+    root = os.path.join(scratch, "raw")
+    command = [sys.executable, "-m", "velomart.streaming.run", "archive", "--feeds", os.path.join(sf001, "feeds.parquet"),
+               "--log-folder", log, "--out", root, "--checkpoint", os.path.join(scratch, "ck"), "--once"]
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    subprocess.run(command, check=True, cwd=repo, env=env, capture_output=True, timeout=600)
+    archived = spark.read.parquet(root).count()
+    assert archived == spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).count()
