@@ -157,3 +157,11 @@ def test_metadata_is_never_checked(spark, feeds):
         (NUMERIC_TOPIC, json.dumps({"metadata": None, **stations})),
     ]
     assert reasons(spark, feeds, values) == [None, None, None]
+
+
+def test_fail_mode_stops_on_a_bad_record(spark, feeds):
+    good = classified_records(records(spark, [(NUMERIC_TOPIC, doc([station()]))]), feeds)
+    assert flatten_stations(good, on_error="fail").count() == 1
+    bad = classified_records(records(spark, [(NUMERIC_TOPIC, doc([station(free_bikes="x")]))]), feeds)
+    with pytest.raises(Exception, match="bad_type"):
+        flatten_stations(bad, on_error="fail").collect()

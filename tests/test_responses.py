@@ -113,3 +113,9 @@ def test_previous_in_order_with_composite_order(spark):
     for bucket in (1, 2, 100):
         got = previous_in_order(df, ("g",), ("t", "o"), "v", "p", bucket).orderBy("g", "t", "o").collect()
         assert [(r["v"], r["p"]) for r in got] == [("a", None), ("b", "a"), ("c", "b"), ("z", None)]
+
+
+def test_suppress_with_other_column_names(spark):
+    df = spark.createDataFrame([("k", 1, "A"), ("k", 2, "A"), ("k", 3, "B")], "station string, polled long, text string")
+    got = suppress(df, key="station", order="polled", body="text").orderBy("polled").collect()
+    assert [r["text"] for r in got] == ["A", "B"]

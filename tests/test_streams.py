@@ -170,3 +170,15 @@ def test_failed_publish_keeps_the_remembered_body(spark, scratch):
     start_producer(stream, registry, target, ck, NOW).awaitTermination()
     got = sorted(r["seq"] for r in read_published(spark, target).collect())
     assert got == [1, 2]
+
+
+def test_snapshot_stream_rewrites_the_whole_result(spark, scratch):
+    from velomart.sources.snapshots import scan_snapshot
+    from velomart.streaming.snapshot import start_snapshot_stream
+
+    landing, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    for batch in ([("a", 1), ("b", 2)], [("a", 5)]):
+        spark.createDataFrame(batch, "k string, v long").write.mode("append").parquet(landing)
+        counts = spark.readStream.schema("k string, v long").parquet(landing).groupBy("k").agg(F.sum("v").alias("total"))
+        start_snapshot_stream(counts, out, ck, single_file=True, trigger=NOW).awaitTermination()
+    assert sorted(tuple(r) for r in scan_snapshot(spark, out).collect()) == [("a", "6"), ("b", "2")]

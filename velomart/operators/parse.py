@@ -152,12 +152,23 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
 
 
-def flatten_stations(classified: DataFrame, keep: tuple[str, ...] = ("dialect",)) -> DataFrame:
+def flatten_stations(
+    classified: DataFrame, keep: tuple[str, ...] = ("dialect",), on_error: str = "quarantine"
+) -> DataFrame:
     """One row per station of every good record, with its 0-based position in the array.
 
     Columns: topic, partition, offset, pos, station_id, name, last_updated, latitude,
     longitude, free_bikes, empty_slots, the station's ``extra`` struct, then ``keep``.
+    With ``on_error="quarantine"`` (the default) bad records are left out, to be listed by
+    ``quarantined``; with ``on_error="fail"`` the first bad record stops the query.
     """
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("bad record ("), F.col("reason"), F.lit(") at "), F.col("topic"),
+                                         F.lit(":"), F.col("partition").cast("string"), F.lit(":"),
+                                         F.col("offset").cast("string")))
+        classified = classified.withColumn("reason", F.when(F.col("reason").isNotNull(), failure))
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     good = classified.where(F.col("reason").isNull())
     exploded = good.select("topic", "partition", "offset", *keep, F.posexplode("stations").alias("pos", "s"))
     return exploded.select(

@@ -22,11 +22,18 @@ from velomart.sinks.topics import TopicTarget, publish, read_published
 from velomart.sources.tables import read_table
 
 
-def suppress(responses: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Responses whose body differs from the previous remaining body of their feed."""
-    bodies = responses.where(F.col("body").isNotNull())
-    with_prev = previous_in_order(bodies, ("feed",), "seq", "body", "_prev", bucket_size)
-    kept = with_prev.where(F.col("body") != F.coalesce(F.col("_prev"), F.lit("")))
+def suppress(
+    responses: DataFrame,
+    bucket_size: int = DEFAULT_BUCKET,
+    key: str = "feed",
+    order: str = "seq",
+    body: str = "body",
+) -> DataFrame:
+    """Rows whose ``body`` differs from the previous remaining body of their ``key``, in
+    ``order`` (a numeric column); NULL bodies are discarded first."""
+    bodies = responses.where(F.col(body).isNotNull())
+    with_prev = previous_in_order(bodies, (key,), order, body, "_prev", bucket_size)
+    kept = with_prev.where(F.col(body) != F.coalesce(F.col("_prev"), F.lit("")))
     return kept.drop("_prev", "_prev_order")
 
 
