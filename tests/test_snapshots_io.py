@@ -98,3 +98,14 @@ def test_scan_marts_names_each_folder(spark, scratch):
     write_snapshot(status(spark).limit(2), b)
     counts = {r["mart"]: r["count"] for r in scan_marts(spark, [a, b]).groupBy("mart").count().collect()}
     assert counts == {a: 6, b: 2}
+
+
+def test_dashboard_over_the_catalog_view(spark, scratch):
+    from velomart.plans.snapshots import availability, measures
+
+    root = os.path.join(scratch, "dash")
+    write_snapshot(status(spark), root + "/m", single_file=True)
+    typed = declare_snapshot_table(spark, "dash_snapshots", root, mart_prefix=root)
+    by_mart = measures(spark.table("dash_snapshots_typed"), by=("mart",)).collect()
+    assert [(r["mart"], r["records"]) for r in by_mart] == [("/m", 6)]
+    assert availability(typed).count() == 6

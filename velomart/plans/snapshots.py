@@ -9,7 +9,9 @@ mart's rows are gathered into a single window task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.operators.checks import content_report as content_report_op
@@ -37,9 +39,9 @@ def serve_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_snapshot(current_content(_snapshots(spark, tables_dir)))
 
 
-def availability_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Docks summed per mart, location, name, bikes count and second (the map dashboard)."""
-    typed = serve_rows(spark, tables_dir)
+def availability(typed: DataFrame) -> DataFrame:
+    """Docks summed per mart, location, name, bikes count and second, over typed snapshot rows
+    (``serve_rows`` or the catalog table's typed view). Bikes are a grouping key, not a sum."""
     return typed.groupBy(
         "mart",
         "latitude",
@@ -50,10 +52,11 @@ def availability_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.sum("docks_available").cast("long").alias("docks"))
 
 
-def mart_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record count, summed bikes and docks and mean coordinates per mart and year of update."""
-    typed = serve_rows(spark, tables_dir)
-    return typed.groupBy("mart", F.year("last_updated").alias("year")).agg(
+def measures(typed: DataFrame, by: Sequence[Column | str] | None = None) -> DataFrame:
+    """Record count, summed bikes and docks and mean coordinates of typed snapshot rows, per
+    the given dimensions (by default mart and year of the last update)."""
+    dims = by if by is not None else ("mart", F.year("last_updated").alias("year"))
+    return typed.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("bikes_available").cast("long").alias("bikes"),
         F.sum("docks_available").cast("long").alias("docks"),
@@ -62,6 +65,16 @@ def mart_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def availability_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map dashboard's query over every mart's current snapshot."""
+    return availability(serve_rows(spark, tables_dir))
+
+
+def mart_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record count, summed bikes and docks and mean coordinates per mart and year of update."""
+    return measures(serve_rows(spark, tables_dir))
+
+
 def snapshot_typed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-NULL value of a current snapshot that the typed table shows as NULL."""
     content = current_content(_snapshots(spark, tables_dir))
