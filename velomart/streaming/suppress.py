@@ -43,15 +43,16 @@ def suppress_stream(responses: DataFrame) -> DataFrame:
     def suppress_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(chunks), ignore_index=True)
         batch = batch.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-        last = state.get[0] if state.exists else empty_digest
-        keep = []
-        for digest in batch["_digest"]:
-            changed = digest != last
-            keep.append(changed)
-            if changed:
-                last = digest
-        state.update((last,))
-        yield batch[keep][["feed", "seq", "fetched_at", "body", "content_length"]]
+        remembered = state.get[0] if state.exists else empty_digest
+        # A dropped row equals the one before it, so comparing each row with its predecessor
+        # (the first with the remembered digest) is the same as comparing with the last kept.
+        digests = batch["_digest"].reset_index(drop=True)
+        previous = digests.shift(1)
+        if len(digests):
+            previous.iloc[0] = remembered
+            state.update((digests.iloc[-1],))
+        kept = batch.reset_index(drop=True)[(digests != previous).to_numpy()]
+        yield kept[["feed", "seq", "fetched_at", "body", "content_length"]]
 
     return rows.groupBy("feed").applyInPandasWithState(
         suppress_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
