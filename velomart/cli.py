@@ -84,7 +84,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--now", help="evaluation instant (ISO, e.g. 2024-06-17T00:00:00Z) for jobs that use one; "
                         "the current time by default")
     args = parser.parse_args(argv)
-    spark = configure_session(SparkSession.builder.appName(f"velomart-{args.job}").getOrCreate())
+    builder = SparkSession.builder.appName(f"velomart-{args.job}").config("spark.ui.enabled", "false")
+    spark = configure_session(builder.getOrCreate())
     timed = args.job in TIMED_JOBS
     result = JOBS[args.job](spark, args.tables_dir, now=args.now) if timed else JOBS[args.job](spark, args.tables_dir)
     if args.out:

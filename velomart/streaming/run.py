@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
-    spark = configure_session(SparkSession.builder.appName(f"velomart-{args.stream}").getOrCreate(), streaming=True)
+    builder = SparkSession.builder.appName(f"velomart-{args.stream}").config("spark.ui.enabled", "false")
+    spark = configure_session(builder.getOrCreate(), streaming=True)
     feeds = spark.read.parquet(args.feeds)
     trigger = {"availableNow": True} if args.once else {"processingTime": "10 seconds"}
 
