@@ -198,3 +198,57 @@ def mart_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(published).alias("published"),
         F.count_if(~published).alias("rejected"),
     )
+
+
+def _reduce_state(rows: DataFrame, tiebreak: tuple[str, ...] = MART_TIEBREAK) -> DataFrame:
+    """Fold rows of combined mart states (as ``mart_with_quarantine`` returns them) into one:
+    the newest row per location and one row per bad record. The order is total, so folding
+    is associative and an earlier state can be folded with newer records in any grouping."""
+    good = F.col("reason").isNull()
+    order = F.struct(instant_rank("last_updated").alias("_rank"), *[F.col(c) for c in tiebreak])
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    keys = [
+        F.when(good, F.col("latitude")).alias("_lat"),
+        F.when(good, F.col("longitude")).alias("_lon"),
+        *[F.when(~good, F.col(c)).alias(f"_q_{c}") for c in ("topic", "partition", "offset")],
+    ]
+    return rows.groupBy(*keys).agg(F.max_by(row, order).alias("_w")).select("_w.*")
+
+
+def station_mart_update(
+    spark: SparkSession,
+    tables_dir: str,
+    state_out: str,
+    previous_state: str | None = None,
+    snapshot_path: str | None = None,
+) -> DataFrame:
+    """Incremental batch mart: fold the records that arrived since the previous run into the
+    previous run's state, write the new state to ``state_out`` and publish the snapshot.
+
+    The state holds the newest row of every location and every bad record
+    (``state_out/rows``) and, per topic partition, the highest offset already folded in
+    (``state_out/marks``). A run reads only records past those marks, so its cost follows
+    the new data, not the whole history. Each run writes a new state folder; the previous
+    one is left as it is.
+    """
+    messages = _messages(spark, tables_dir)
+    previous_rows = None
+    if previous_state:
+        marks = spark.read.parquet(f"{previous_state}/marks")
+        messages = messages.join(marks, ["topic", "partition"], "left").where(
+            F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
+        ).drop("_done")
+        previous_rows = spark.read.parquet(f"{previous_state}/rows")
+    fresh = mart_with_quarantine(classified_records(messages, read_table(spark, tables_dir, "feeds")))
+    rows = fresh if previous_rows is None else _reduce_state(previous_rows.unionByName(fresh))
+    new_marks = messages.groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
+    if previous_state:
+        new_marks = new_marks.unionByName(spark.read.parquet(f"{previous_state}/marks")).groupBy("topic", "partition").agg(
+            F.max("_done").alias("_done")
+        )
+    rows.write.mode("errorifexists").parquet(f"{state_out}/rows")
+    new_marks.write.mode("errorifexists").parquet(f"{state_out}/marks")
+    mart, _ = split_mart(spark.read.parquet(f"{state_out}/rows"))
+    folder = run_folder(spark, "station_mart_update")
+    write_snapshot(mart, snapshot_path or f"{folder}/snapshot")
+    return mart
