@@ -83,7 +83,7 @@ def features(batch: pa.RecordBatch) -> Iterator[tuple[Slice, np.ndarray, np.ndar
 
 
 def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(bounds) - 1, *values.shape[1:]))
+    out = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)
     full = np.diff(bounds) > 0
     if full.any():
         out[full] = np.add.reduceat(values, bounds[:-1][full], axis=0)
@@ -92,7 +92,7 @@ def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def margins(model: Model, cells: np.ndarray, bounds: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log-odds of each row, the scale of its words and its vector sum. Words count together as one feature of length 1."""
-    scale = 1 / np.sqrt(np.maximum(np.diff(bounds), 1))
+    scale = (1 / np.sqrt(np.maximum(np.diff(bounds), 1))).astype(np.float32)
     vectors, others = model.vectors[cells], model.vectors[rest]
     total = _row_sums(vectors, bounds) * scale[:, None] + others.sum(axis=1)
     squares = _row_sums((vectors**2).sum(axis=1), bounds) * scale**2 + (others**2).sum(axis=(1, 2))
@@ -104,12 +104,12 @@ def probabilities(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(rows: Sequence[np.ndarray], rest: np.ndarray, labels: np.ndarray, steps: int = 1500, batch: int = 64, rate: float = 0.1) -> Model:
+def fit(rows: Sequence[np.ndarray], rest: np.ndarray, labels: np.ndarray, steps: int = 1200, batch: int = 32, rate: float = 0.1) -> Model:
     """Fit by AdaGrad on the logistic loss. ``rows`` holds the word cells of each text, ``rest`` its other features."""
     rng = np.random.default_rng(5)
     size = WORD_CELLS + BINS * rest.shape[1]
-    weights, vectors = np.zeros(size), rng.normal(0, 0.01, (size, FACTORS))
-    weight_steps, vector_steps = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
+    weights, vectors = np.zeros(size, np.float32), rng.normal(0, 0.01, (size, FACTORS)).astype(np.float32)
+    weight_steps, vector_steps = np.full(size, 1e-2, np.float32), np.full((size, FACTORS), 1e-2, np.float32)
     mean = np.clip(labels.mean(), 0.01, 0.99)
     bias = float(np.log(mean / (1 - mean)))
     for _ in range(-(-steps * batch // len(rows))):
@@ -118,10 +118,10 @@ def fit(rows: Sequence[np.ndarray], rest: np.ndarray, labels: np.ndarray, steps:
             cells = np.concatenate([rows[i] for i in chosen])
             bounds = np.concatenate(([0], np.cumsum([len(rows[i]) for i in chosen])))
             margin, scale, total = margins(Model(bias, weights, vectors), cells, bounds, rest[chosen])
-            error = (probabilities(margin) - labels[chosen]) / len(chosen)
+            error = ((probabilities(margin) - labels[chosen]) / len(chosen)).astype(np.float32)
             owner = np.concatenate((np.repeat(np.arange(len(chosen)), np.diff(bounds)), np.repeat(np.arange(len(chosen)), rest.shape[1])))
             used = np.concatenate((cells, rest[chosen].ravel()))
-            x = np.concatenate((scale[owner[: len(cells)]], np.ones(len(used) - len(cells))))
+            x = np.concatenate((scale[owner[: len(cells)]], np.ones(len(used) - len(cells), np.float32)))
             touched, place = np.unique(used, return_inverse=True)
             slope = error[owner] * x
             step = np.bincount(place, slope) + 1e-5 * weights[touched]
@@ -132,7 +132,7 @@ def fit(rows: Sequence[np.ndarray], rest: np.ndarray, labels: np.ndarray, steps:
             vector_steps[touched] += step**2
             vectors[touched] -= rate * step / np.sqrt(vector_steps[touched])
             bias -= rate * float(error.sum())
-    return Model(bias, weights.astype(np.float32), vectors.astype(np.float32))
+    return Model(bias, weights, vectors)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +189,7 @@ def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
         for batch in batches:
             for part, cells, bounds, rest in features(batch):
                 found = probabilities(margins(shared.value, cells, bounds, rest)[0])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), pa.array(found)], ["id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), pa.array(found.astype(np.float64))], ["id", "score"])
 
     rows = docs.select(*_columns(id_col, text_col, metadata))
     kind = dict(rows.dtypes)[id_col]
