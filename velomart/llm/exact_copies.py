@@ -12,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.bitmaps import bitmap_of, with_membership
 from velomart.llm.stages import stored
 from velomart.sources.tables import read_table
 
 PREFIX_CHARS = 64
-# The bitmap has BITMAP_PARTS rows of 4 KiB (32,768 bits): 4 MiB in all, whatever the input.
-BITMAP_PARTS = 1024
-BITMAP_BITS = BITMAP_PARTS * 32768
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,21 +38,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     length = F.octet_length("text")
     prefix = F.xxhash64(length, lower_ascii(F.substring("text", 1, PREFIX_CHARS)))
 
-    lengths = rows.groupBy(length.alias("length"), prefix.alias("prefix")).agg(F.count("*").alias("n"))
-    bit = F.pmod(F.col("prefix"), F.lit(BITMAP_BITS))
-    bitmap = (
-        lengths.where("n > 1")
-        .groupBy(F.bitmap_bucket_number(bit).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    )
-
-    own = rows.withColumn("bit", F.pmod(prefix, F.lit(BITMAP_BITS)))
-    own = own.withColumn("part", F.bitmap_bucket_number("bit")).withColumn("at", F.bitmap_bit_position("bit"))
-    marked = own.join(F.broadcast(bitmap), "part", "left")  # at most BITMAP_PARTS rows
-    byte = F.conv(F.hex(F.substring("bits", (F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    shared = F.coalesce(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1, F.lit(False))
+    groups = rows.groupBy(length.alias("length"), prefix.alias("prefix")).agg(F.count("*").alias("n"))
+    marked = with_membership(rows, prefix, bitmap_of(groups.where("n > 1"), "prefix"), "shared")
     full = F.sha2(lower_ascii(F.col("text")), 256)
-    digests = marked.withColumn("shared", shared).select(
+    digests = marked.select(
         "id", "shared", (full if digest_all else F.when(F.col("shared"), full)).alias("digest")
     )
     digests = stored(digests, "exact_copies")
