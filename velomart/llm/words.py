@@ -95,12 +95,23 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` gets the hash of any span of ``data``."""
+    powers, _ = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span."""
+    _, inverses = _power_tables(len(sums))
+    return mix64((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def word_hashes(words: Slice) -> np.ndarray:
     """A 64-bit hash of each word of a slice."""
-    powers, inverses = _power_tables(len(words.data) + 1)
-    sums = np.zeros(len(words.data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[words.data] * powers[: len(words.data)], out=sums[1:])
-    return mix64((sums[words.ends] - sums[words.starts]) * inverses[words.starts])
+    return span_hashes(byte_sums(words.data), words.starts, words.ends)
 
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
