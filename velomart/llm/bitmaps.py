@@ -14,15 +14,20 @@ PARTS = 1024
 BITS = PARTS * 32768
 
 
+def _place(hashed: Column) -> Column:
+    """Bits are counted from 1, as the bitmap functions do."""
+    return F.pmod(hashed, F.lit(BITS)) + 1
+
+
 def bitmap_of(hashes: DataFrame, column: str) -> DataFrame:
     """A bitmap with the bit of every hash (a long) in ``column`` set."""
-    bit = F.pmod(F.col(column), F.lit(BITS))
+    bit = _place(F.col(column))
     return hashes.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
 
 
 def with_membership(rows: DataFrame, hashed: Column, bitmap: DataFrame, out: str) -> DataFrame:
     """Add ``out``: whether the hash may be in the bitmap. A null hash is not."""
-    placed = rows.withColumn("_bit", F.pmod(hashed, F.lit(BITS))).withColumn("_part", F.bitmap_bucket_number("_bit"))
+    placed = rows.withColumn("_bit", _place(hashed)).withColumn("_part", F.bitmap_bucket_number("_bit"))
     placed = placed.withColumn("_at", F.bitmap_bit_position("_bit")).join(F.broadcast(bitmap), "_part", "left")  # at most PARTS rows
     byte = F.conv(F.hex(F.substring("_bits", (F.col("_at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.coalesce(F.getbit(byte, (F.col("_at") % 8).cast("int")) == 1, F.lit(False))
