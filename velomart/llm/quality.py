@@ -196,6 +196,23 @@ def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
     return rows.mapInArrow(score, f"id {kind}, score double")
 
 
+def accept_quality(docs: DataFrame, model: Model, text_col: str = "text", metadata: Sequence[str] = (), threshold: float = ACCEPT) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score reaches ``threshold``. Nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = [batch.column("_first"), *(batch.column(c) for c in ("_text", *(f"_meta{i}" for i in range(len(metadata)))))]
+            read = pa.RecordBatch.from_arrays(named, ["first", "text", *(f"meta{i}" for i in range(len(metadata)))])
+            scores = [probabilities(margins(shared.value, *rest)[0]) for _, *rest in features(read)]
+            if scores:
+                yield batch.select(range(width)).filter(pa.array(np.concatenate(scores) >= threshold))
+
+    width = len(docs.columns)
+    read = [F.lit(0).alias("_first"), F.col(text_col).alias("_text"), *(F.col(c).cast("double").alias(f"_meta{i}") for i, c in enumerate(metadata))]
+    return docs.select("*", *read).mapInArrow(accept, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept away from training: a quarter of all, by the CRC-32 of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
