@@ -9,9 +9,11 @@ so a lost or repeated task leaves no wrong data behind.
 
 from __future__ import annotations
 
+import gc
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +33,8 @@ NO_ID = -(1 << 63)  # stands for a null document id
 _FOOTER = "<QQQQ8s"  # ids, bytes per id, bytes of boundaries, documents, magic
 END_ID = 0
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Distinct words whose ids a worker remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+# Distinct words whose ids a worker remembers before it forgets those not met since the last time.
+REMEMBERED_WORDS = 600_000
 
 
 class ByteLevelEncoder(dict):
@@ -48,6 +50,7 @@ class ByteLevelEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -56,16 +59,25 @@ class ByteLevelEncoder(dict):
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
 
+    def word(self, word: str) -> bytes:
+        spelled = word.encode().decode("latin-1").translate(self.letters)
+        return array(self.dtype.char, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
     def words(self, text: str) -> bytes:
-        ids: list[int] = []
-        for word in self.split(text):
-            ids += [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, self.dtype).tobytes()
+        return b"".join(map(self.word, self.split(text)))
 
     def __missing__(self, part: str) -> bytes:
+        found = self.older.get(part)
+        if found is None:
+            if part.isalpha():
+                found = self.word(" " + part)
+            elif part[:-1].isalpha() and part[-1] in ",.":
+                found = self[part[:-1]] + self.word(part[-1])
+            else:
+                found = self.words(" " + part)
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        found = self.words(" " + part)
         if len(part) < 64:
             self[part] = found
         return found
@@ -95,6 +107,7 @@ def _write(folder: str, tokenizer_path: str):
         name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}.bin"
         fs, base = _file_system(folder)
         encoder = ByteLevelEncoder(tokenizer_path)
+        gc.disable()  # nothing here is cyclic, and collections would walk through all remembered words again and again
         end = np.array([END_ID], encoder.dtype).tobytes()
         sizes, docs = [], []
         with fs.open_output_stream(f"{base}/{name}") as out:
@@ -106,6 +119,7 @@ def _write(folder: str, tokenizer_path: str):
                     sizes.append(len(ids) // encoder.dtype.itemsize)
                     out.write(ids)
                 batch = next(batches, None)
+            gc.enable()
             ends = np.cumsum(sizes)
             boundaries = elias_fano.encode(ends)
             out.write(boundaries)
