@@ -17,7 +17,7 @@ from velomart.llm.stages import stored
 from velomart.sources.tables import read_table
 
 MIN_DOCUMENTS = 3
-LEADING_TOKENS = 3
+LEADING_TOKENS = 4
 # Shorter lines, and lines with a smaller share of constant tokens, are compared without further variable fields.
 MIN_TOKENS = 8
 CONSTANT_SHARE = 0.7
@@ -32,11 +32,11 @@ def masked_line(line: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(``id``, ``row``, ``place``, ``line``, ``key``, ``leaf``) of every line that isn't blank; ``line`` is masked."""
-    lines = docs.select("id", "row", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.withColumn("line", masked_line(F.col("line"))).where("line != ''")
-    tokens = F.regexp_count("line", F.lit(r"\s+")) + 1
-    leaf = F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.substring_index(F.regexp_replace("line", r"\s+", " "), " ", LEADING_TOKENS)))
-    return lines.withColumn("key", F.md5(F.col("line"))).withColumn("leaf", leaf)
+    # Lines are masked before they become rows, so that no later expression masks them again.
+    lines = docs.select("id", "row", F.posexplode(F.transform(F.split("text", "\n"), masked_line)).alias("place", "line")).where("line != ''")
+    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    leaf = F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.substring_index("line", " ", LEADING_TOKENS)))
+    return lines.withColumn("key", F.xxhash64("line")).withColumn("leaf", leaf)
 
 
 def _templates(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
@@ -45,16 +45,18 @@ def _templates(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFra
     leaves = stored(leaves.where(F.col("n") >= min_documents).select("leaf"), "line_templates")
     near = with_membership(_lines(docs), F.col("leaf"), bitmap_of(leaves, "leaf"), "near").where("near")
     near = stored(near.select("leaf", "key", "line").distinct().join(leaves, "leaf"), "line_templates")
-    tokens = near.select("leaf", "key", F.posexplode(F.split("line", r"\s+")).alias("place", "token"))
+    # Tokens travel as hashes; variable fields have the hash 0.
+    tokens = near.select("leaf", "key", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    tokens = tokens.withColumn("token", F.when(F.col("token") == VARIABLE, 0).otherwise(F.xxhash64("token")))
     shared = tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
     tokens = tokens.join(stored(shared, "line_templates"), ["leaf", "place", "token"], "left")
-    constant = F.when(F.col("n").isNotNull() & (F.col("token") != VARIABLE), F.col("token"))
+    constant = F.when(F.col("n").isNotNull() & (F.col("token") != 0), F.col("token"))
     rebuilt = tokens.groupBy("leaf", "key").agg(
-        F.sort_array(F.collect_list(F.struct("place", F.coalesce(constant, F.lit(VARIABLE)).alias("token")))).alias("tokens"),
+        # A sum over places names the template whatever the order of its tokens, and needs no list of them.
+        F.sum(F.shiftright(F.xxhash64("place", F.coalesce(constant, F.lit(0))), 16)).alias("places"),
         F.avg(constant.isNotNull().cast("int")).alias("share"),
     )
-    template = F.md5(F.concat_ws(" ", "tokens.token"))
-    return rebuilt.where(F.col("share") >= CONSTANT_SHARE).select("key", template.alias("template"))
+    return rebuilt.where(F.col("share") >= CONSTANT_SHARE).select("key", F.xxhash64("leaf", "places").alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -76,7 +78,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dropped = named.join(recurring, "template").where("id != first")
     dropped = stored(dropped.groupBy("row").agg(F.collect_set("place").alias("_places")), "line_templates")
 
-    joined = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("row", "_row"), "_row", "left")
+    joined = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("row", "_row").hint("merge"), "_row", "left")
     pieces = F.split(F.col(text_col), "\n")
     kept = F.filter(pieces, lambda _, i: ~F.array_contains("_places", i))
     result = joined.withColumn("_n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(pieces)).cast("long"))
