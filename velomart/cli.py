@@ -75,8 +75,28 @@ JOBS = {
 TIMED_JOBS = ("ingest_date", "dataset_freshness", "quality_gate", "validation_metric")
 
 
+def check_folders(argv: list[str]) -> int:
+    """Check published mart folders; exit status 1 when one fails."""
+    parser = argparse.ArgumentParser(prog="velomart check_folders")
+    parser.add_argument("folders", nargs="+")
+    parser.add_argument("--now", help="evaluation instant; the current time by default")
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("velomart-check_folders").config("spark.ui.enabled", "false")
+    report = monitoring.gate_folders(configure_session(builder.getOrCreate()), args.folders, now=args.now)
+    report.show(len(args.folders), truncate=False)
+    try:
+        monitoring.enforce(report)
+    except monitoring.GateFailed as failed:
+        print(failed, file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="velomart")
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["check_folders"]:
+        return check_folders(argv[1:])
+    parser = argparse.ArgumentParser(prog="velomart", epilog="To check mart folders on disk: velomart check_folders FOLDER...")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet here")

@@ -15,7 +15,7 @@ def envelope_text(producer_id: Column, size: Column, message_id: Column, ingesti
     """``{"metadata": {...}, "payload": BODY}`` with the metadata fields in their fixed order."""
     return F.concat(
         F.lit('{"metadata": {"producer_id": "'),
-        producer_id,
+        F.coalesce(producer_id, F.lit("")),  # a feed without a producer still delivers its body
         F.lit('", "size": '),
         size.cast("string"),
         F.lit(', "message_id": "'),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-DEFAULT_BUCKET = 1 << 20
+DEFAULT_BUCKET = 1 << 12
 
 
 def _bucket(order: str, bucket_size: int):

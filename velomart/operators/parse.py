@@ -40,6 +40,9 @@ REASONS = ("corrupt", "no_stations", "no_extra", "bad_type", "overflow")
 _INT_UPPER = 2147483648.0
 _INT_LOWER = -2147483649.0
 
+# Elements put after a record's text to see whether it is complete.
+_TRAILING = 7
+
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -48,9 +51,13 @@ def _out_of_int(x: Column) -> Column:
 
 
 def is_complete_json(text: Column) -> Column:
-    """True when the text is exactly one JSON value (no trailing content)."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    """True when the text is exactly one JSON value (no trailing content).
+
+    The parser stops at the end of the array around the text, so a text that closes this array itself would
+    hide what follows. Elements after the text are therefore counted as well.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(", 0" * _TRAILING), F.lit("]"))
+    return F.coalesce(F.json_array_length(wrapped) == 1 + _TRAILING, F.lit(False))
 
 
 def _variant_type(v: Column) -> Column:
@@ -136,6 +143,8 @@ def classify_records(records: DataFrame, payload: str = "raw_payload", dialect:
     are kept. Bad records keep their row, so nothing is lost silently. The JSON is parsed
     once per record, and the reason is computed once.
     """
+    # The typed parser takes the last of repeated keys; the second parse must accept them too.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(payload)
     parsed = evaluate_once(records, F.from_json(raw, DOCUMENT_SCHEMA, JSON_OPTIONS), "_doc")
     stations = F.col("_doc.payload.network.stations")

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.text import is_data_file
-from velomart.operators.checks import REQUIRED_COLUMNS
 from velomart.operators.checks import content_report as content_report_op
 from velomart.functions.timestamps import utc_instant
 from velomart.plans.snapshots import content_report as content_report_job
+from velomart.schemas import STATUS_COLUMNS
 from velomart.session import run_folder
 from velomart.sinks.parquet import append_parquet
 from velomart.sources.listing import list_data_files
@@ -26,6 +26,8 @@ from velomart.sources.snapshots import scan_snapshot
 from velomart.sources.tables import read_table
 
 FRESHNESS_LIMIT_MINUTES = 5
+# Failed datasets that an error message names; it also gives their total number.
+NAMED_FAILURES = 20
 METRIC_NAME = "output-file-validation-failed"
 # The evaluation instant these reports are specified for; pass now=None for the current clock.
 GATE_NOW = "2024-06-17T00:00:00Z"
@@ -88,10 +90,13 @@ def gate(expected: DataFrame, listing: DataFrame, content: DataFrame, now: Colum
 
 def enforce(gate_report: DataFrame) -> DataFrame:
     """Raise GateFailed when any dataset failed; return the report otherwise."""
-    failed = gate_report.where(~F.col("passed")).select("dataset", "reason").limit(20).collect()
-    if failed:
-        listed = ", ".join(f"{r['dataset']} ({r['reason']})" for r in failed)
-        raise GateFailed(f"quality gate failed: {listed}")
+    failures = gate_report.where(~F.col("passed")).select("dataset", "reason")
+    total = failures.count()
+    if total:
+        named = failures.orderBy("dataset").limit(NAMED_FAILURES).collect()
+        listed = ", ".join(f"{r['dataset']} ({r['reason']})" for r in named)
+        more = f", and {total - len(named)} more" if total > len(named) else ""
+        raise GateFailed(f"quality gate failed for {total} datasets: {listed}{more}")
     return gate_report
 
 
@@ -125,7 +130,11 @@ def dataset_freshness(spark: SparkSession, tables_dir: str, now: str | None = GA
 
 def quality_gate(spark: SparkSession, tables_dir: str, now: str | None = GATE_NOW) -> DataFrame:
     """The gate for every expected mart: existence, then freshness, then content."""
-    content = content_report_job(spark, tables_dir)
+    columns = read_table(spark, tables_dir, "snapshot_rows").columns
+    if all(c in columns for c in STATUS_COLUMNS):
+        content = content_report_job(spark, tables_dir)
+    else:
+        content = _expected(spark, tables_dir).distinct().select("dataset", F.lit(False).alias("is_valid"), F.lit(False).alias("schema_ok"))
     return gate(_expected(spark, tables_dir), _listing(spark, tables_dir), content, _clock(now))
 
 
@@ -134,10 +143,10 @@ def validation_metric(
 ) -> DataFrame:
     """Append the gate's verdict as metric rows to a metrics table; return the rows appended."""
     clock = _clock(now)
-    rows = metric_rows(quality_gate(spark, tables_dir, now), clock)
     path = metrics_path or f"{run_folder(spark, 'validation_metric')}/metrics"
+    rows = metric_rows(quality_gate(spark, tables_dir, now), clock).checkpoint()
     append_parquet(rows, path)
-    return spark.read.parquet(path)
+    return rows
 
 
 def archive_partition_report(spark: SparkSession, tables_dir: str, archive_root: str = "/data/raw") -> DataFrame:
@@ -169,7 +178,7 @@ def gate_folders(spark: SparkSession, marts: Sequence[str], now: str | None = No
         if mart not in present:
             continue
         text = scan_snapshot(spark, mart)
-        ok = all(c in text.columns for c in REQUIRED_COLUMNS)
+        ok = all(c in text.columns for c in STATUS_COLUMNS)
         schema_rows.append((mart, ok))
         if ok:
             reports.append(content_report_op(text.withColumn("dataset", F.lit(mart)), ("dataset",)))

@@ -2,9 +2,8 @@
 checks, the served typed table and its dashboard queries, and the progress canary.
 
 A mart's *current* content is its rows at its latest ``read_at``. The latest read per
-mart comes from a small aggregate (one row per mart) joined back by an ordinary join,
-which adaptive execution turns into a broadcast once it has measured the aggregate; no
-mart's rows are gathered into a single window task.
+mart comes from an aggregate with one row per mart, which is broadcast after its rows are
+counted, so the snapshots themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from velomart.operators.checks import content_report as content_report_op
 from velomart.operators.checks import duplicate_ids, invalid_count
+from velomart.operators.joins import broadcast_if_small
 from velomart.sources.snapshots import TYPED_COLUMNS, typed_snapshot, typed_value
 from velomart.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_content(snapshots: DataFrame) -> DataFrame:
     """Each mart's rows at its latest read, repeated rows kept."""
     latest = snapshots.groupBy("mart").agg(F.max("read_at").alias("read_at"))
-    return snapshots.join(latest, ["mart", "read_at"], "left_semi")
+    return snapshots.join(broadcast_if_small(latest), ["mart", "read_at"], "left_semi")
 
 
 def _expected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def availability(typed: DataFrame) -> DataFrame:
         "longitude",
         "name",
         "bikes_available",
-        F.date_trunc("second", F.col("last_updated")).cast("timestamp_ntz").alias("second"),
+        F.col("last_updated").alias("second"),  # the typed table holds whole seconds
     ).agg(F.sum("docks_available").cast("long").alias("docks"))
 
 
@@ -143,14 +143,14 @@ def snapshot_progress(spark: SparkSession, tables_dir: str, name_contains: str |
     are then folded per location in one aggregation, instead of joining the two reads.
     """
     snapshots = _snapshots(spark, tables_dir)
-    if name_contains is not None:
-        snapshots = snapshots.where(F.col("name").contains(name_contains))
     reads = snapshots.select("mart", "read_at").distinct()
     latest = reads.groupBy("mart").agg(F.max("read_at").alias("_after"))
     previous = reads.join(latest, "mart").where(F.col("read_at") < F.col("_after")).groupBy("mart").agg(
         F.max("read_at").alias("_before")
     )
-    pairs = latest.join(previous, "mart")
+    pairs = broadcast_if_small(latest.join(previous, "mart"))
+    if name_contains is not None:  # after the reads are chosen: a station may be gone from the latest one
+        snapshots = snapshots.where(F.col("name").contains(name_contains))
     tagged = snapshots.join(pairs, "mart").where((F.col("read_at") == F.col("_before")) | (F.col("read_at") == F.col("_after")))
     is_before = F.col("read_at") == F.col("_before")
     folded = tagged.groupBy("mart", "latitude", "longitude").agg(

@@ -55,10 +55,11 @@ def envelope_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Append every bad record, with its reason, to a quarantine table and return the table's new rows."""
+    """Append every bad record, with its reason, to a quarantine table and return the rows appended."""
     path = quarantine_path or f"{run_folder(spark, 'quarantine')}/bad_records"
-    append_parquet(quarantined(_classified(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    bad = quarantined(_classified(spark, tables_dir)).checkpoint()
+    append_parquet(bad, path)
+    return bad
 
 
 def flatten_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

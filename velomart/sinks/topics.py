@@ -13,6 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.session import make_folder
+
+
+
+# Where a record came from; only offline topics keep it.
+SOURCE_COLUMNS = {"feed": "string", "seq": "long"}
 
 
 @dataclass(frozen=True)
@@ -51,5 +57,9 @@ def read_published(spark: SparkSession, target: TopicTarget) -> DataFrame:
     """Every record published so far (batch read of all topics)."""
     if target.is_kafka:
         opts = {"subscribePattern": ".*", "startingOffsets": "earliest", **target.kafka_options}
-        return spark.read.format("kafka").options(**opts).load()
-    return spark.read.parquet(target.folder)
+        published = spark.read.format("kafka").options(**opts).load()
+        return published.withColumns({c: F.lit(None).cast(kind) for c, kind in SOURCE_COLUMNS.items()})
+    # Declared types keep a topic named 007 as text and let a folder without records be read.
+    schema = "key binary, value binary, topic string, " + ", ".join(f"{c} {kind}" for c, kind in SOURCE_COLUMNS.items())
+    make_folder(spark, target.folder)
+    return spark.read.schema(schema).parquet(target.folder)

@@ -7,6 +7,8 @@ The typed view parses each column strictly and shows text it cannot read as NULL
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +74,11 @@ def typed_snapshot(text_rows: DataFrame, keep: tuple[str, ...] = ("mart",)) -> D
 
 def _folder_of_file(prefix: str = "") -> Column:
     """The folder of the file a row came from, without a leading ``prefix``."""
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    folder = F.regexp_replace(path, r"/[^/]*$", "")
-    base = prefix.removeprefix("file:").rstrip("/")
-    return F.regexp_replace(folder, "^" + base.replace(".", r"\.") , "") if base else folder
+    # The path is percent-encoded; a plus sign in it stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_replace(F.regexp_replace(path, r"^file:(//)?", ""), r"/[^/]*$", "")
+    base = re.sub("^file:(//)?", "", prefix).rstrip("/")
+    return F.when(folder.startswith(base), F.substring(folder, len(base) + 1, 1 << 20)).otherwise(folder) if base else folder
 
 
 def declare_snapshot_table(spark: SparkSession, name: str, location: str, mart_prefix: str = "") -> DataFrame:

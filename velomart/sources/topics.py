@@ -68,14 +68,20 @@ def read_topic_stream(
     spark: SparkSession,
     log: TopicLog,
     topics: Sequence[str] | None = None,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     max_per_trigger: int | None = None,
     min_partitions: int | None = None,
 ) -> DataFrame:
-    """A stream of the records of ``topics`` (every topic when None), transport columns in order."""
+    """A stream of the records of ``topics`` (every topic when None), transport columns in order.
+
+    Kafka topics start from the latest offset unless told otherwise. A folder log has no offsets to skip to:
+    it starts from its first record, and asking for anything but ``earliest`` is an error.
+    """
     if log.is_kafka:
-        opts = {**kafka_stream_options(topics, starting_offsets, max_per_trigger, min_partitions), **log.kafka_options}
+        opts = {**kafka_stream_options(topics, starting_offsets or "latest", max_per_trigger, min_partitions), **log.kafka_options}
         return spark.readStream.format("kafka").options(**opts).load().select(*TRANSPORT_COLUMNS)
+    if starting_offsets not in (None, "earliest"):
+        raise ValueError("a folder log is always read from its earliest record")
     reader = spark.readStream.schema(_FOLDER_SCHEMA).option("ignoreMissingFiles", "true")
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))

@@ -10,6 +10,7 @@ none is skipped; duplicate deliveries stay separate rows. Nothing is parsed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def start_topic_archiver(
     root: str,
     checkpoint_root: str,
     trigger: dict | None = None,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Archive one topic: append each micro-batch to ``root/topic=<topic>/date=<day>/``."""
@@ -59,7 +60,7 @@ def start_archivers(
     root: str,
     checkpoint_root: str,
     trigger: dict | None = None,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     max_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """One archiver per topic, each with its own checkpoint."""
@@ -71,5 +72,16 @@ def start_archivers(
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every archived row: topic, raw_payload and date (as text), from all topic folders."""
-    df = spark.read.schema("raw_payload string, topic string, date string").option("basePath", root).parquet(root)
-    return df.select("topic", "raw_payload", "date")
+    # Each topic folder is read by itself, so that its stream's commit log decides which files count; a file
+    # left behind by an interrupted write is in no log.
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith("topic="))
+    archives = [
+        spark.read.schema("raw_payload string, date string")
+        .parquet(f"{root.rstrip('/')}/{name}")
+        .select(F.lit(name.removeprefix("topic=")).alias("topic"), "raw_payload", "date")
+        for name in names
+    ]
+    return reduce(DataFrame.union, archives) if archives else spark.createDataFrame([], "topic string, raw_payload string, date string")

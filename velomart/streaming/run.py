@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--max-per-trigger", type=int)
     parser.add_argument("--min-partitions", type=int)
     parser.add_argument("--spread-partitions", type=int, help="spread each micro-batch over this many tasks (mart)")
+    parser.add_argument("--topics", help="comma-separated topics to read; all topics of the feed registry by default")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
@@ -55,14 +56,16 @@ def main(argv: list[str] | None = None) -> int:
     feeds = spark.read.parquet(args.feeds)
     trigger = {"availableNow": True} if args.once else {"processingTime": "10 seconds"}
 
+    registered = [r["topic"] for r in feeds.where(F.col("topic").isNotNull()).select("topic").distinct().collect()]
+    topics = args.topics.split(",") if args.topics else registered
+
     if args.stream == "mart":
         out = args.out.rstrip("/")
         outputs = MartOutputs(f"{out}/snapshot", f"{out}/table", f"{out}/quarantine", f"{out}/verdicts" if args.validate else None)
-        records = read_topic_stream(spark, _log(args), max_per_trigger=args.max_per_trigger, min_partitions=args.min_partitions)
+        records = read_topic_stream(spark, _log(args), topics, max_per_trigger=args.max_per_trigger, min_partitions=args.min_partitions)
         queries = [start_station_mart_stream(records, feeds, outputs, args.checkpoint, trigger,
                                              spread_partitions=args.spread_partitions)]
     elif args.stream == "archive":
-        topics = [r["topic"] for r in feeds.where(F.col("topic").isNotNull()).select("topic").distinct().collect()]
         queries = start_archivers(spark, _log(args), topics, args.out, args.checkpoint, trigger,
                                   max_per_trigger=args.max_per_trigger)
     else:
