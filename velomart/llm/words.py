@@ -103,10 +103,15 @@ def byte_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def span_scales(starts: np.ndarray) -> np.ndarray:
+    """What the running sums over spans from ``starts`` on are multiplied by, so that equal spans are equal anywhere.
+    The text must have been passed to ``byte_sums``."""
+    return _inverses[starts]
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span."""
-    _, inverses = _power_tables(len(sums))
-    return mix64((sums[ends] - sums[starts]) * inverses[starts])
+    return mix64((sums[ends] - sums[starts]) * span_scales(starts))
 
 
 def word_hashes(words: Slice) -> np.ndarray:
