@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from velomart.llm import elias_fano, quality, segmentations
 from velomart.llm.components import connected_components
 from velomart.llm.exact_copies import exact_copies
-from velomart.llm.language_model import score_documents
+from velomart.llm.language_model import count_models, score_documents, vocabulary
 from velomart.llm.line_templates import drop_recurring_lines
 from velomart.llm.mixing import mix_sources
 from velomart.llm.near_copies import near_copies
 from velomart.llm.repeated_passages import remove_repeated_passages
 from velomart.llm.similar_vectors import similar_vectors
-from velomart.llm.token_files import TokenFile, read_token_index, write_token_files
+from velomart.llm.token_files import ByteLevelEncoder, TokenFile, read_token_index, write_token_files
 from velomart.llm.words import mix64, text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -179,6 +179,13 @@ def test_token_files(docs, empty, texts, scratch):
     assert write_token_files(empty, f"{scratch}/none", path).count() == 0
 
 
+def test_encoder_equals_the_tokenizers_library():
+    encoder = ByteLevelEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = ["a'b's don't  x", "'", " ", "a \n b\n", "x.\ny,z 3.5% \u00e9\u0301 R&D's it's'", "foo!?\u2026 bar...", "end <|endoftext|> of", "\u4e2d\u6587 \u4e2d\u6587,"]
+    for text in odd:
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_segmentations_restore_texts_and_repeat(docs, empty, texts):
     model = segmentations.default_model()
     pieces = segmentations.read_pieces(model)
@@ -227,3 +234,16 @@ def test_quality_and_language_scores(spark, empty):
     mean = lambda ids: sum(found[i].difference for i in ids) / len(ids)
     assert mean(range(300)) < mean(range(300, 400))
     assert score_documents(empty, labels).count() == 0
+
+
+def test_word_pairs_are_counted_exactly(spark, docs, texts):
+    marked = docs.selectExpr("cast(doc_id % 2 as int) half", "doc_id % 3 = 0 and doc_id < 30 wanted", "text")
+    models = count_models(marked, vocabulary(docs))
+    expected = collections.Counter()
+    for i, t in enumerate(texts):
+        for pair in itertools.pairwise(WORD.findall(lower(t))):
+            expected[(i * 3 % 2, 1, pair)] += 1
+            if i * 3 < 30:
+                expected[(i * 3 % 2, 0, pair)] += 1
+    found = [n for n in models.doubles.ravel().tolist() if n]
+    assert sorted(found) == sorted(expected.values())

@@ -6,8 +6,8 @@ target model minus that under the background model, so low scores read like the
 
 Documents are split in two halves by a hash of their id, and each is scored by models counted on the
 other half only; else a wanted document would look good just because its own words were counted.
-Bigrams are counted in ``PAIR_CELLS`` cells by hash. A task adds up its documents in arrays of that
-size, and Spark adds up the tasks, so the models' size does not depend on the input.
+Spark counts every word and every bigram of the corpus exactly. The models keep the most frequent of
+them, so they fit in each task; all other bigrams are judged by their words alone.
 """
 
 from __future__ import annotations
@@ -20,22 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.words import Slice, mix64, sums_by_row, text_slices, word_hashes
+from velomart.llm.stages import stored
+from velomart.llm.words import Slice, sums_by_row, text_slices, word_hashes
 from velomart.sources.tables import read_table
 
 VOCABULARY = 50_000
-PAIR_CELLS = 1 << 20
+PAIRS = 1_000_000
 PAIR_WEIGHT = 0.6
 # Words of a task that are counted together before they go out.
 FLUSH_WORDS = 4_000_000
 
 
 class Models(NamedTuple):
-    """``words`` are sorted hashes; counts have the axes (half, target or background, word or cell)."""
+    """``words`` are sorted hashes and ``pairs`` sorted numbers of two words; their counts, ``singles`` and ``doubles``,
+    have the axes (half, target or background, word or pair) and one more place for all others."""
 
     words: np.ndarray
     singles: np.ndarray
     pairs: np.ndarray
+    doubles: np.ndarray
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,10 +59,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The rows of ``counts`` with the highest ``n``: as many levels of frequency as fit in ``size`` rows.
+
+    Levels are a sixteenth of a doubling apart, so their list is short whatever the input.
+    """
+    level, rows, least = F.floor(F.log2("n") * 16), 0, 1 << 20
+    for one in counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).orderBy(F.desc("level")).collect():
+        rows += one.rows
+        if rows > size:
+            break
+        least = one.level
+    return counts.where(level >= least)
+
+
 def vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the ``size`` most frequent words of all documents, sorted."""
+    """Hashes of the most frequent words of all documents, at most ``size``, sorted."""
     counts = docs.select(text_col).mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found = counts.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()["word"].to_numpy()
+    found = most_frequent(stored(counts, "language_model"), size).select("word").toArrow()["word"].to_numpy()
     return np.sort(found.view(np.uint64))
 
 
@@ -70,58 +87,85 @@ def _numbered(part: Slice, words: np.ndarray) -> np.ndarray:
     return np.where(words[place] == hashes, place, len(words)) if len(words) else np.zeros(len(hashes), np.int64)
 
 
-def _pairs(numbers: np.ndarray, part: Slice) -> np.ndarray:
-    """Cell of each word with the one before it; the first word of a text follows a mark of its own."""
-    before = np.empty_like(numbers)
-    before[1:] = numbers[:-1]
-    before[part.bounds[:-1][np.diff(part.bounds) > 0]] = -1
-    return (mix64((before.astype(np.uint64) << np.uint64(32)) ^ numbers.astype(np.uint64)) % np.uint64(PAIR_CELLS)).astype(np.int64)
+def _pairs(numbers: np.ndarray, part: Slice, words: int) -> np.ndarray:
+    """A number for each word with the one before it; -1 for the first word of a text."""
+    pairs = numbers.astype(np.int64)
+    pairs[1:] += numbers[:-1] * (words + 1)
+    pairs[part.bounds[:-1][np.diff(part.bounds) > 0]] = -1
+    return pairs
+
+
+def _by_group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``keys // 4``, and how often each occurs with the remainders 0 to 3."""
+    found, times = np.unique(keys, return_counts=True)
+    fresh = np.diff(found >> 2, prepend=-1) > 0
+    counts = np.zeros((4, np.count_nonzero(fresh)), np.int64)
+    counts[found & 3, np.cumsum(fresh) - 1] = times
+    return found[fresh] >> 2, counts
 
 
-def count_models(docs: DataFrame, words: np.ndarray, text_col: str = "text") -> Models:
+def count_models(docs: DataFrame, words: np.ndarray, text_col: str = "text", size: int = PAIRS) -> Models:
     """Count both models. ``docs`` has the columns ``half`` (0 or 1) and ``wanted`` beside the text."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
+    names = ["t0", "b0", "t1", "b1"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = len(shared.value) + 1 + PAIR_CELLS
-        totals = np.zeros((4, cells), np.int64)
+        held, waiting = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            keys, counts = _by_group(np.concatenate(held))
+            # Background counts hold all documents, target counts the wanted ones.
+            columns = [keys, counts[1], counts[0] + counts[1], counts[3], counts[2] + counts[3]]
+            for at in range(0, len(keys), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["key", *names])
+
         for batch in batches:
             group = batch.column("half").to_numpy(zero_copy_only=False) * 2 + batch.column("wanted").to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column("text"), lower=True):
                 numbers = _numbered(part, shared.value)
-                pairs = _pairs(numbers, part) + len(shared.value) + 1
-                own = np.repeat(group[part.first : part.first + part.rows], np.diff(part.bounds))
-                for g in np.unique(own):
-                    totals[g] += np.bincount(np.concatenate((numbers[own == g], pairs[own == g])), minlength=cells)
-        used = np.flatnonzero(totals.any(axis=0))
-        for some in np.array_split(used, len(used) // 100_000 + 1):
-            # Background counts hold all documents, target counts the wanted ones.
-            counts = [totals[0] + totals[1], totals[1], totals[2] + totals[3], totals[3]]
-            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c[some]) for c in counts)], ["cell", "b0", "t0", "b1", "t1"])
+                pairs = _pairs(numbers, part, len(shared.value))
+                own = np.repeat(group[part.first : part.first + part.rows], np.diff(part.bounds)).astype(np.int64)
+                # Single words come first, then pairs.
+                held += [numbers * 4 + own, ((pairs + len(shared.value) + 1) * 4 + own)[pairs >= 0]]
+                waiting += len(numbers)
+                if waiting >= FLUSH_WORDS:
+                    yield from counted()
+                    held, waiting = [], 0
+        if held:
+            yield from counted()
 
     rows = docs.select(F.col("half").cast("int"), F.col("wanted").cast("int"), F.col(text_col).alias("text"))
-    counts = rows.mapInArrow(count, "cell long, b0 long, t0 long, b1 long, t1 long").groupBy("cell")
-    found = counts.agg(*(F.sum(c).cast("float").alias(c) for c in ("t0", "b0", "t1", "b1"))).toArrow()
-    totals = np.zeros((4, len(words) + 1 + PAIR_CELLS), np.float32)
-    totals[:, found["cell"].to_numpy()] = [found[c].to_numpy() for c in ("t0", "b0", "t1", "b1")]
-    totals = totals.reshape(2, 2, -1)
-    return Models(words, totals[:, :, : len(words) + 1].copy(), totals[:, :, len(words) + 1 :].copy())
+    counts = rows.mapInArrow(count, "key long, t0 long, b0 long, t1 long, b1 long").groupBy("key").agg(*(F.sum(c).alias(c) for c in names))
+    counts = stored(counts.withColumn("n", F.col("b0") + F.col("b1")), "language_model")
+
+    def table(found: pa.Table, keys: np.ndarray, places: int) -> np.ndarray:
+        totals = np.zeros((4, places), np.float32)
+        totals[:, keys] = [found[c].to_numpy() for c in names]
+        return totals.reshape(2, 2, places)
+
+    single = F.col("key") <= len(words)
+    singles = counts.where(single).toArrow()
+    doubles = most_frequent(counts.where(~single), size).toArrow().sort_by("key")
+    pairs = doubles["key"].to_numpy() - len(words) - 1
+    return Models(words, table(singles, singles["key"].to_numpy(), len(words) + 1), pairs, table(doubles, np.arange(len(pairs)), len(pairs) + 1))
 
 
 def losses(models: Models, part: Slice, half: np.ndarray) -> np.ndarray:
     """Summed loss in nats of each row (columns: target, background), by the models of the other half."""
     numbers = _numbered(part, models.words)
-    pairs, other = _pairs(numbers, part), 1 - np.repeat(half, np.diff(part.bounds))
+    pairs, other = _pairs(numbers, part, len(models.words)), 1 - np.repeat(half, np.diff(part.bounds))
+    place = np.searchsorted(models.pairs, pairs)
+    place[np.append(models.pairs, -2)[place] != pairs] = len(models.pairs)
     starts = part.bounds[:-1][np.diff(part.bounds) > 0]
     out = np.zeros((part.rows, 2))
     for m in range(2):
-        singles, cells = models.singles[:, m], models.pairs[:, m]
+        singles, doubles = models.singles[:, m], models.doubles[:, m]
         alone = singles[other, numbers] + 0.5
         alone /= (singles.sum(axis=1, dtype=np.float64) + 0.5 * singles.shape[1])[other]
         before = np.empty(len(numbers), np.float64)
         before[1:] = singles[other[1:], numbers[:-1]]
         before[starts] = 0  # the first word is judged alone
-        after = np.minimum(cells[other, pairs], before) / np.maximum(before, 1)
+        after = doubles[other, place] / np.maximum(before, 1)
         out[:, m] = sums_by_row(-np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone), part.bounds)
     return out
 

@@ -9,8 +9,10 @@ so a lost or repeated task leaves no wrong data behind.
 
 from __future__ import annotations
 
+import functools
 import gc
 import os
+import string
 import struct
 import zlib
 from array import array
@@ -35,6 +37,8 @@ END_ID = 0
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct words whose ids a worker remembers before it forgets those not met since the last time.
 REMEMBERED_WORDS = 600_000
+# The same for punctuation, numbers and words without a space before them.
+REMEMBERED_MARKS = 50_000
 
 
 class ByteLevelEncoder(dict):
@@ -51,28 +55,33 @@ class ByteLevelEncoder(dict):
 
         super().__init__()
         self.older: dict[str, bytes] = {}
+        self.short = functools.lru_cache(REMEMBERED_MARKS)(self.word)
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.split = regex.compile(_SPLIT).findall
         # Byte-level vocabularies write printable Latin-1 bytes as themselves and all others from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
+        self.blank = chr(self.letters[0x20])
 
     def word(self, word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(self.letters)
+        return self.spelled(word.encode().decode("latin-1").translate(self.letters))
+
+    def spelled(self, spelled: str) -> bytes:
         return array(self.dtype.char, [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
     def words(self, text: str) -> bytes:
-        return b"".join(map(self.word, self.split(text)))
+        return b"".join([self[w[1:]] if w[0] == " " and w[1:].isalpha() else self.short(w) for w in self.split(text)])
 
     def __missing__(self, part: str) -> bytes:
         found = self.older.get(part)
         if found is None:
             if part.isalpha():
-                found = self.word(" " + part)
-            elif part[:-1].isalpha() and part[-1] in ",.":
-                found = self[part[:-1]] + self.word(part[-1])
+                found = self.spelled(self.blank + part) if part.isascii() else self.word(" " + part)
+            elif (head := part.rstrip(string.punctuation)).isalpha():
+                found = self[head] + self.short(part[len(head) :])
             else:
                 found = self.words(" " + part)
         if len(self) >= REMEMBERED_WORDS:
@@ -83,6 +92,8 @@ class ByteLevelEncoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):  # the tokenizer finds these before it cuts words
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         if "  " in text:  # a run of spaces is one word, so parts between single spaces don't do
             return self.words(text)
         first, *rest = text.split(" ")
@@ -135,7 +146,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_col:
 
     Returns the list of files: ``number``, ``name``, ``documents``, ``ids`` and ``start``, the ids in all
     files before. A null text counts as empty; a null id comes first; special tokens written in a text
-    are ordinary text; rows that repeat an id are all written; an empty table writes no file.
+    get their own ids, as the tokenizers library does it; rows that repeat an id are all written; an
+    empty table writes no file.
     """
     make_folder(docs.sparkSession, folder)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
