@@ -59,24 +59,25 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def most_frequent(counts: DataFrame, size: int) -> DataFrame:
-    """The rows of ``counts`` with the highest ``n``: as many levels of frequency as fit in ``size`` rows.
+def most_frequent(counts: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of ``counts``, those with the highest ``n``.
 
-    Levels are a sixteenth of a doubling apart, so their list is short whatever the input.
+    Frequencies are compared by levels a sixteenth of a doubling apart, so their list is short whatever the
+    input. Of the last level that has room, a hash of ``key`` picks as large a share as fits.
     """
-    level, rows, least = F.floor(F.log2("n") * 16), 0, 1 << 20
+    level, left = F.floor(F.log2("n") * 16), size
     for one in counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).orderBy(F.desc("level")).collect():
-        rows += one.rows
-        if rows > size:
-            break
-        least = one.level
-    return counts.where(level >= least)
+        if one.rows > left:
+            picked = F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(left / one.rows * (1 << 30))
+            return counts.where((level > one.level) | ((level == one.level) & picked))
+        left -= one.rows
+    return counts
 
 
 def vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, at most ``size``, sorted."""
+    """Hashes of the most frequent words of all documents, about ``size``, sorted."""
     counts = docs.select(text_col).mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found = most_frequent(stored(counts, "language_model"), size).select("word").toArrow()["word"].to_numpy()
+    found = most_frequent(stored(counts, "language_model"), "word", size).select("word").toArrow()["word"].to_numpy()
     return np.sort(found.view(np.uint64))
 
 
@@ -95,15 +96,6 @@ def _pairs(numbers: np.ndarray, part: Slice, words: int) -> np.ndarray:
     return pairs
 
 
-def _by_group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``keys // 4``, and how often each occurs with the remainders 0 to 3."""
-    found, times = np.unique(keys, return_counts=True)
-    fresh = np.diff(found >> 2, prepend=-1) > 0
-    counts = np.zeros((4, np.count_nonzero(fresh)), np.int64)
-    counts[found & 3, np.cumsum(fresh) - 1] = times
-    return found[fresh] >> 2, counts
-
-
 def count_models(docs: DataFrame, words: np.ndarray, text_col: str = "text", size: int = PAIRS) -> Models:
     """Count both models. ``docs`` has the columns ``half`` (0 or 1) and ``wanted`` beside the text."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
@@ -113,11 +105,10 @@ def count_models(docs: DataFrame, words: np.ndarray, text_col: str = "text", siz
         held, waiting = [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            keys, counts = _by_group(np.concatenate(held))
-            # Background counts hold all documents, target counts the wanted ones.
-            columns = [keys, counts[1], counts[0] + counts[1], counts[3], counts[2] + counts[3]]
-            for at in range(0, len(keys), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["key", *names])
+            found, times = np.unique(np.concatenate(held), return_counts=True)
+            columns = [found >> 2, found & 3, times]
+            for at in range(0, len(found), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["key", "own", "times"])
 
         for batch in batches:
             group = batch.column("half").to_numpy(zero_copy_only=False) * 2 + batch.column("wanted").to_numpy(zero_copy_only=False)
@@ -135,7 +126,11 @@ def count_models(docs: DataFrame, words: np.ndarray, text_col: str = "text", siz
             yield from counted()
 
     rows = docs.select(F.col("half").cast("int"), F.col("wanted").cast("int"), F.col(text_col).alias("text"))
-    counts = rows.mapInArrow(count, "key long, t0 long, b0 long, t1 long, b1 long").groupBy("key").agg(*(F.sum(c).alias(c) for c in names))
+    # Tasks have added up their rows, which are narrower than those of a partial aggregate.
+    counts = rows.mapInArrow(count, "key long, own long, times long").repartition("key").groupBy("key")
+    # Background counts hold all documents, target counts the wanted ones.
+    groups = zip(names, ([1], [0, 1], [3], [2, 3]))
+    counts = counts.agg(*(F.sum(F.when(F.col("own").isin(own), F.col("times")).otherwise(0)).alias(name) for name, own in groups))
     counts = stored(counts.withColumn("n", F.col("b0") + F.col("b1")), "language_model")
 
     def table(found: pa.Table, keys: np.ndarray, places: int) -> np.ndarray:
@@ -145,7 +140,7 @@ def count_models(docs: DataFrame, words: np.ndarray, text_col: str = "text", siz
 
     single = F.col("key") <= len(words)
     singles = counts.where(single).toArrow()
-    doubles = most_frequent(counts.where(~single), size).toArrow().sort_by("key")
+    doubles = most_frequent(counts.where(~single), "key", size).toArrow().sort_by("key")
     pairs = doubles["key"].to_numpy() - len(words) - 1
     return Models(words, table(singles, singles["key"].to_numpy(), len(words) + 1), pairs, table(doubles, np.arange(len(pairs)), len(pairs) + 1))
 
