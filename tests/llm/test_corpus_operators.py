@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velomart.llm import elias_fano, quality, segmentations
+from velomart.llm.bitmaps import with_listed
 from velomart.llm.components import connected_components
 from velomart.llm.exact_copies import exact_copies
 from velomart.llm.language_model import count_models, score_documents, vocabulary
@@ -247,3 +248,12 @@ def test_word_pairs_are_counted_exactly(spark, docs, texts):
                 expected[(i * 3 % 2, 0, pair)] += 1
     found = [n for n in models.doubles.ravel().tolist() if n]
     assert sorted(found) == sorted(expected.values())
+
+
+def test_listed_ids_are_told_exactly(spark):
+    ids = [-(2**63), -32768, -1, 0, 1, 7, 32768, 32769, 2**62]
+    near = sorted({i + d for i in ids for d in (-1, 0, 1, 32768) if i + d >= -(2**63)})
+    rows = spark.createDataFrame([(i,) for i in [*near, None]], "doc_id long")
+    listed = spark.createDataFrame([(i,) for i in [*ids, 7, None]], "doc_id long")
+    found = with_listed(rows, "doc_id", listed, "listed").collect()
+    assert {r.doc_id for r in found if r.listed} == set(ids) and len(found) == len(near) + 1

@@ -1,7 +1,7 @@
 """Telling tasks which of many hashes another stage found, by a bitmap of fixed size.
 
-Answers are exact for hashes that were found and may be wrong for a few others, so a bitmap serves to
-leave out most rows before a shuffle or an expensive step, never to decide a result.
+Answers are exact for hashes that were found and may be wrong for a few others, so a bitmap of hashes serves
+to leave out most rows before a shuffle or an expensive step, never to decide a result. Bitmaps of integer ids are exact.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velomart.llm.stages import stored
+
 # Rows of 4 KiB, each for 32,768 bits: 4 MiB in all, whatever the input.
 PARTS = 1024
 BITS = PARTS * 32768
@@ -29,6 +31,22 @@ def with_membership(rows: DataFrame, hashed: Column, bitmap: DataFrame, out: str
     """Add ``out``: whether the hash may be in the bitmap. A null hash is not."""
     placed = rows.withColumn("_bit", _place(hashed)).withColumn("_part", F.bitmap_bucket_number("_bit"))
     placed = placed.withColumn("_at", F.bitmap_bit_position("_bit")).join(F.broadcast(bitmap), "_part", "left")  # at most PARTS rows
+    return placed.withColumn(out, _has_bit()).drop("_bit", "_part", "_at", "_bits")
+
+
+def _has_bit() -> Column:
+    """Whether the bitmap ``_bits`` has the bit ``_at``; false without a bitmap."""
     byte = F.conv(F.hex(F.substring("_bits", (F.col("_at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = F.coalesce(F.getbit(byte, (F.col("_at") % 8).cast("int")) == 1, F.lit(False))
-    return placed.withColumn(out, found).drop("_bit", "_part", "_at", "_bits")
+    return F.coalesce(F.getbit(byte, (F.col("_at") % 8).cast("int")) == 1, F.lit(False))
+
+
+def with_listed(rows: DataFrame, id_col: str, ids: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: whether the integer in ``id_col`` is among those of the same column of ``ids``. A null is not.
+
+    This is exact. Ids are listed as bitmaps, one bit each where they are dense, so Spark can broadcast the
+    list for far longer than the ids themselves and need not shuffle ``rows``; beyond that it joins by shuffle.
+    """
+    part, at = F.bitmap_bucket_number(F.col(id_col).cast("long")), F.bitmap_bit_position(F.col(id_col).cast("long"))
+    listed = ids.where(F.col(id_col).isNotNull()).groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    placed = rows.withColumn("_part", part).withColumn("_at", at).join(stored(listed, "listed_ids"), "_part", "left")
+    return placed.withColumn(out, _has_bit()).drop("_part", "_at", "_bits")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.bitmaps import with_listed
 from velomart.llm.stages import stored
 from velomart.llm.words import Slice, sums_by_row, text_slices, word_hashes
 from velomart.sources.tables import read_table
@@ -168,13 +169,12 @@ def losses(models: Models, part: Slice, half: np.ndarray) -> np.ndarray:
 def score_documents(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id``, ``n_words``, ``target_loss`` and ``background_loss`` per word, and their ``difference``.
 
-    ``wanted`` lists the ids of the target documents; ids that repeat there count once. Texts without words
+    ``wanted`` lists the ids, integers, of the target documents; ids that repeat there count once. Texts without words
     have null losses. Words outside the vocabulary count as one word. Other columns are ignored.
     """
-    ids = wanted.select(F.col(id_col).alias("_wanted")).where("_wanted is not null").distinct()
     half = F.pmod(F.xxhash64(id_col), F.lit(2))
-    marked = docs.select(id_col, text_col).join(ids, F.col(id_col) == F.col("_wanted"), "left")
-    marked = marked.select(half.alias("half"), F.col("_wanted").isNotNull().alias("wanted"), text_col)
+    marked = with_listed(docs.select(id_col, text_col), id_col, wanted, "_wanted")
+    marked = marked.select(half.alias("half"), F.col("_wanted").alias("wanted"), text_col)
     models = count_models(marked, vocabulary(docs, text_col), text_col)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
