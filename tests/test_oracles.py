@@ -6,8 +6,8 @@ import os
 import pytest
 
 from support import assert_same, duck_rows
-from velomart.plans import mart, mart_sql, monitoring, monitoring_sql, responses, responses_sql
-from velomart.plans import snapshots, snapshots_sql, status, status_sql, topics, topics_sql
+from velomart.plans import archive, archive_sql, mart, mart_sql, monitoring, monitoring_sql, responses, responses_sql
+from velomart.plans import snapshots, snapshots_sql, status, status_sql, timelines, timelines_sql, topics, topics_sql
 
 CASES = [
     (mart.station_mart, mart_sql.STATION_MART_SQL),
@@ -56,6 +56,13 @@ CASES = [
     (responses.feed_change_rate, responses_sql.FEED_CHANGE_RATE_SQL),
     (responses.wrap_envelope, responses_sql.WRAP_ENVELOPE_SQL),
     (responses.topic_sink, responses_sql.TOPIC_SINK_SQL),
+    (responses.feed_poll_gaps, responses_sql.FEED_POLL_GAPS_SQL),
+    (topics.feed_schema_report, topics_sql.FEED_SCHEMA_REPORT_SQL),
+    (timelines.station_versions, timelines_sql.STATION_VERSIONS_SQL),
+    (timelines.stockout_periods, timelines_sql.STOCKOUT_PERIODS_SQL),
+    (archive.archive_replay_window, archive_sql.ARCHIVE_REPLAY_WINDOW_SQL),
+    (archive.compact_archive, archive_sql.COMPACT_ARCHIVE_SQL),
+    (archive.reconcile_archive, archive_sql.RECONCILE_ARCHIVE_SQL),
 ]
 
 

@@ -77,3 +77,10 @@ def previous_in_order(
         .withColumn(f"{out}_order", F.when(first_in_range, F.col("_po_carry.o")).otherwise(F.col("_po_prev_order")))
         .drop("_po_b", "_po_prev", "_po_prev_order", "_po_carry", "_po_ord")
     )
+
+
+def next_in_order(df: DataFrame, group: Sequence[str], order: str, out: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``out`` = the next greater ``order`` within the group, NULL for the last row. Rows with
+    equal group and order are treated as copies of one row, as in ``previous_in_order``."""
+    backwards = df.withColumn("_no_back", -F.col(order))
+    return previous_in_order(backwards, group, "_no_back", order, out, bucket_size).drop("_no_back", f"{out}_order")

@@ -1,4 +1,5 @@
-"""Rebuilding the mart from the raw archive, for recovery or backfill.
+"""Jobs over the raw archive: rebuilding the mart for recovery or backfill, compaction, and an
+audit against the topics.
 
 The archive keeps ``(topic, raw_payload, date)`` and no log positions, so ties between
 rows of one location at the same instant go to the greatest (bikes, docks, renting,
@@ -12,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.operators.decode import decode_payload
 from velomart.operators.joins import spread_for_cpu
 from velomart.operators.parse import classify_records
 from velomart.plans.mart import mart_with_quarantine, split_mart, with_dialect
 from velomart.session import run_folder
 from velomart.sinks.parquet import append_parquet
 from velomart.sinks.snapshot import write_snapshot
+from velomart.sources.tables import read_table
 from velomart.streaming.archive import read_archive
 
 ARCHIVE_TIEBREAK = (
@@ -70,10 +73,59 @@ def rebuild_mart_from_archive(
 ) -> DataFrame:
     """Replay the archived rows (every date, or the dates of a window), publish the mart as a
     CSV snapshot, set bad payloads aside, and return the mart."""
-    folder = run_folder(spark, "rebuild_mart")
     archive = archive_window(read_archive(spark, archive_root), first_date, last_date)
+    return _publish_mart(spark, archive, feeds, snapshot_path, quarantine_path)
+
+
+def _publish_mart(spark: SparkSession, archive: DataFrame, feeds: DataFrame, snapshot_path: str | None, quarantine_path: str | None) -> DataFrame:
+    folder = run_folder(spark, "rebuild_mart")
     state = archive_mart_state(archive, feeds).checkpoint(eager=True)
     mart, bad = split_mart(state, ARCHIVE_RECORD_KEY)
     write_snapshot(mart, snapshot_path or f"{folder}/snapshot")
     append_parquet(bad, quarantine_path or f"{folder}/quarantine")
     return mart
+
+
+def archive_replay_window(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = "2024-06-07",
+    last_date: str = "2024-06-10",
+    snapshot_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """The mart as the archive rows written from ``first_date`` to ``last_date`` (both included) give it,
+    to recover or inspect a period. Rows written on other days are not read."""
+    archive = archive_window(read_table(spark, tables_dir, "archive_rows"), first_date, last_date)
+    return _publish_mart(spark, archive, read_table(spark, tables_dir, "feeds"), snapshot_path, quarantine_path)
+
+
+def compact_archive(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the archive's many small files as few large ones per topic and date, and read it back.
+
+    The compacted archive is a new folder, and the old one is left as it is: a run that stops midway
+    leaves a folder without ``_SUCCESS`` and loses or doubles nothing. Adaptive execution merges small
+    partitions and splits a busy topic's, so file sizes follow
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    path = target or f"{run_folder(spark, 'compact_archive')}/archive"
+    rows = read_table(spark, tables_dir, "archive_rows").select("topic", "date", "raw_payload")
+    rows.hint("rebalance", "topic", "date").write.mode("errorifexists").partitionBy("topic", "date").parquet(path)
+    # Declared types keep dates, and topics named like numbers, as text.
+    return spark.read.schema(rows.schema).parquet(path).select("topic", "date", "raw_payload")
+
+
+def reconcile_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads that the archive holds more or less often than the topics delivered them.
+
+    Payloads are compared by SHA-256 digest, and both sides are counted in one partial
+    aggregation, so payloads are not shuffled.
+    """
+    delivered = decode_payload(read_table(spark, tables_dir, "feed_messages"), ("topic",))
+    archived = read_table(spark, tables_dir, "archive_rows").select("topic", "raw_payload")
+    digest = F.sha2(F.col("raw_payload"), 256).alias("payload_sha256")
+    both = delivered.select("topic", digest, F.lit(1).alias("_d"), F.lit(0).alias("_a")).unionAll(
+        archived.select("topic", digest, F.lit(0).alias("_d"), F.lit(1).alias("_a"))
+    )
+    counts = both.groupBy("topic", "payload_sha256").agg(F.sum("_d").alias("delivered"), F.sum("_a").alias("archived"))
+    return counts.where(F.col("delivered") != F.col("archived"))

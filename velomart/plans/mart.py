@@ -22,6 +22,7 @@ from velomart.functions.timestamps import instant_rank, normalize_timestamp, utc
 from velomart.operators.decode import decode_payload
 from velomart.operators.joins import broadcast_if_small, spread_for_cpu
 from velomart.operators.latest import LOCATION, latest_per_key, publish_latest
+from velomart.operators.marks import past_marks
 from velomart.operators.normalize import normalize_by_dialect
 from velomart.operators.parse import classify_records, flatten_stations
 from velomart.schemas import SOURCE_COLUMNS, STATION_SCHEMA, STATUS_COLUMNS
@@ -235,9 +236,7 @@ def station_mart_update(
     previous_rows = None
     if previous_state:
         marks = spark.read.parquet(f"{previous_state}/marks")
-        messages = messages.join(marks, ["topic", "partition"], "left").where(
-            F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
-        ).drop("_done")
+        messages = past_marks(messages, marks)
         previous_rows = spark.read.parquet(f"{previous_state}/rows")
     fresh = mart_with_quarantine(classified_records(messages, read_table(spark, tables_dir, "feeds")))
     rows = fresh if previous_rows is None else _reduce_state(previous_rows.unionByName(fresh))

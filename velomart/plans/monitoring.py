@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions.text import is_data_file
-from velomart.operators.checks import content_report as content_report_op
+from velomart.operators.checks import REQUIRED_COLUMNS, content_report as content_report_op
 from velomart.functions.timestamps import utc_instant
 from velomart.plans.snapshots import content_report as content_report_job
 from velomart.schemas import STATUS_COLUMNS
@@ -189,3 +189,47 @@ def gate_folders(spark: SparkSession, marts: Sequence[str], now: str | None = No
         content = schema.withColumn("is_valid", F.lit(False))
     expected = spark.createDataFrame([(m,) for m in marts], "dataset string")
     return gate(expected, listing, content, _clock(now))
+
+
+# A record of CSV text: line breaks inside double quotes belong to it.
+_CSV_RECORD = r'(?:[^"\n]++|"(?:[^"\\]++|\\.)*+"?)++'
+# A field and the comma before it; the record is given a leading comma.
+_CSV_FIELD = r',("(?:[^"\\]++|\\.)*+"|[^,]*+)'
+
+
+def _csv_fields(record: Column) -> Column:
+    """The fields of one CSV record, unquoted; an empty field is NULL."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", "")), F.lit(_CSV_FIELD), F.lit(1))
+
+    def plain(field: Column) -> Column:
+        inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+        return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+    return F.transform(fields, plain)
+
+
+def gate_files(files: DataFrame, now: Column, limit_minutes: int = FRESHNESS_LIMIT_MINUTES) -> DataFrame:
+    """The gate over mart files given with their text: ``folder``, ``path``, ``modification_time``, ``content``.
+
+    Each file's columns are found by its own header, whatever their order and case, so files of
+    one folder may differ. One row per folder: folder, passed, reason.
+    """
+    listing = files.select(F.col("folder").alias("dataset"), "path", "modification_time")
+    records = files.where(is_data_file("path")).select(
+        F.col("folder").alias("dataset"), F.regexp_extract_all("content", F.lit(_CSV_RECORD), F.lit(0)).alias("_records")
+    )
+    header = F.transform(_csv_fields(F.coalesce(F.get("_records", F.lit(0)), F.lit(""))), lambda c: F.lower(c))
+    parsed = records.withColumn("_header", header)
+    complete = F.size(F.array_except(F.array(*[F.lit(c) for c in STATUS_COLUMNS]), "_header")) == 0
+    schema = parsed.groupBy("dataset").agg(F.bool_and(complete).alias("schema_ok"))
+    rows = parsed.select("dataset", "_header", F.explode(F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1)))).alias("_record"))
+    rows = rows.withColumn("_fields", _csv_fields(F.col("_record")))
+    checked = rows.select("dataset", *[F.get("_fields", F.array_position("_header", c).cast("int") - 1).alias(c) for c in REQUIRED_COLUMNS])
+    content = schema.join(content_report_op(checked, ("dataset",)), "dataset", "left")
+    return gate(listing, listing, content, now, limit_minutes).withColumnRenamed("dataset", "folder")
+
+
+def check_mart_folders(spark: SparkSession, tables_dir: str, now: str | None = GATE_NOW) -> DataFrame:
+    """The first failed check of every mart folder in ``mart_files``."""
+    files = read_table(spark, tables_dir, "mart_files").select("folder", "path", "modification_time", "content")
+    return gate_files(files, _clock(now))

@@ -125,3 +125,36 @@ def ingest_responses(spark: SparkSession, tables_dir: str, target: TopicTarget |
     publish(envelopes.select("topic", "key", "value", "feed", "seq"), target)
     return read_published(spark, target).select("feed", "seq", "topic", "key", "value")
 
+
+POLL_RANGE = 1 << 10
+
+
+def feed_poll_gaps(spark: SparkSession, tables_dir: str, range_size: int = POLL_RANGE) -> DataFrame:
+    """Per planned polling window: its poll slots, how many no response answers, and the longest
+    run of unanswered slots.
+
+    Windows meet responses by feed and range of ``range_size`` slots, so a busy feed is
+    spread over its ranges; only answered slots are compared, missing ones are never listed.
+    """
+    windows = read_table(spark, tables_dir, "poll_windows").select("window_id", "feed", "first_seq", "last_seq").dropDuplicates(["window_id"])
+    span = F.col("last_seq") - F.col("first_seq") + 1
+    windows = windows.withColumn("slots", F.greatest(span, F.lit(0)).cast("long"))
+
+    def slot_range(c: str) -> Column:
+        return F.floor(F.col(c) / F.lit(range_size)).cast("long")
+
+    planned = windows.where("slots > 0").withColumn("_range", F.explode(F.sequence(slot_range("first_seq"), slot_range("last_seq"))))
+    polls = read_table(spark, tables_dir, "feed_responses").select("feed", "seq").distinct().withColumn("_range", slot_range("seq"))
+    answered = planned.join(polls, ["feed", "_range"]).where(F.col("seq").between(F.col("first_seq"), F.col("last_seq")))
+    compared = previous_in_order(answered.select("window_id", "first_seq", "last_seq", "seq"), ("window_id",), "seq", "seq", "_before", range_size)
+    gap = F.col("seq") - F.coalesce(F.col("_before"), F.col("first_seq") - 1) - 1
+    found = compared.groupBy("window_id").agg(
+        F.count(F.lit(1)).alias("_answered"), F.max(gap).alias("_gap"), (F.max("last_seq") - F.max("seq")).alias("_tail")
+    )
+    return windows.join(found, "window_id", "left").select(
+        "window_id",
+        "feed",
+        "slots",
+        (F.col("slots") - F.coalesce("_answered", F.lit(0))).alias("missing"),
+        F.coalesce(F.greatest("_gap", "_tail"), F.col("slots")).alias("longest_gap"),
+    )

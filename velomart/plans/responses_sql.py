@@ -36,3 +36,17 @@ JOIN (SELECT feed, any_value(producer_id) AS producer_id, any_value(topic) AS to
   USING (feed)
 WHERE r.body IS NOT NULL
 """
+
+FEED_POLL_GAPS_SQL = """
+WITH windows AS (SELECT DISTINCT window_id, feed, first_seq, last_seq FROM poll_windows),
+slots AS (SELECT window_id, feed, unnest(range(first_seq, last_seq + 1)) AS seq FROM windows),
+lost AS (
+  SELECT window_id, seq, seq - row_number() OVER (PARTITION BY window_id ORDER BY seq) AS run
+  FROM slots ANTI JOIN feed_responses USING (feed, seq)
+),
+runs AS (SELECT window_id, run, count(*) AS n FROM lost GROUP BY window_id, run),
+gaps AS (SELECT window_id, sum(n)::BIGINT AS missing, max(n) AS longest_gap FROM runs GROUP BY window_id)
+SELECT window_id, feed, greatest(last_seq - first_seq + 1, 0) AS slots,
+  coalesce(missing, 0) AS missing, coalesce(longest_gap, 0) AS longest_gap
+FROM windows LEFT JOIN gaps USING (window_id)
+"""

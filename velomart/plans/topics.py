@@ -14,9 +14,10 @@ from velomart.operators.decode import ingest_date as ingest_date_op
 from velomart.operators.normalize import normalize_boolean_flags as normalize_boolean_op
 from velomart.operators.normalize import normalize_by_dialect
 from velomart.operators.normalize import normalize_numeric_flags as normalize_numeric_op
+from velomart.operators.marks import past_marks
 from velomart.operators.ordered import running_max_before
 from velomart.operators.parse import flatten_stations as flatten_op
-from velomart.operators.parse import quarantined
+from velomart.operators.parse import evaluate_once, is_complete_json, quarantined
 from velomart.plans.mart import classified_records
 from velomart.schemas import BOOLEAN, NUMERIC, SOURCE_COLUMNS, STATUS_COLUMNS
 from velomart.session import path_exists, run_folder
@@ -105,15 +106,13 @@ def station_history(spark: SparkSession, tables_dir: str, history_path: str | No
     Runs are incremental: per topic partition, only records after the highest offset
     already in the history are appended, so a re-run adds nothing twice. The high-water
     marks (one row per topic partition) are read from the history itself, so they can
-    never disagree with it; adaptive execution broadcasts them once measured.
+    never disagree with it, and filter the scan of the log.
     """
     path = history_path or f"{run_folder(spark, 'station_history')}/history"
     messages = _messages(spark, tables_dir, "value", "topic", "partition", "offset")
     if path_exists(spark, path):
         done = spark.read.parquet(path).groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
-        messages = messages.join(done, ["topic", "partition"], "left").where(
-            F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
-        ).drop("_done")
+        messages = past_marks(messages, done)
     status = normalize_by_dialect(flatten_op(classified_records(messages, read_table(spark, tables_dir, "feeds"))))
     append_parquet(history_rows(status), path, ("event_date",))
     return spark.read.parquet(path).select(*STATUS_COLUMNS, *SOURCE_COLUMNS, "event_date")
@@ -188,3 +187,29 @@ def payload_lag(spark: SparkSession, tables_dir: str, limit_ms: int = LAG_LIMIT_
             F.max("_lag").alias("max_lag_ms"),
         )
     )
+
+
+def feed_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields, of which JSON types, each topic's stations carry, on how many stations and since when.
+
+    Covers every record that is one complete JSON object with a station array, also those
+    set aside for another reason. Fields of a station's ``extra`` object are named ``extra.<key>``.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    records = _messages(spark, tables_dir, "topic", "timestamp", "value").withColumn("_raw", F.col("value").cast("string"))
+    document = F.when(is_complete_json(F.col("_raw")), F.try_parse_json("_raw"))
+    listed = evaluate_once(records.select("topic", "timestamp", "_raw"), F.try_variant_get(document, "$.payload.network.stations", "array<variant>"), "_stations")
+    stations = listed.select("topic", "timestamp", F.explode("_stations").alias("_station"))
+    fields = evaluate_once(stations, F.try_variant_get("_station", "$", "map<string,variant>"), "_fields")
+    extra = F.transform_keys(F.try_variant_get(F.col("_fields")["extra"], "$", "map<string,variant>"), lambda k, _: F.concat(F.lit("extra."), k))
+    entries = F.concat(F.map_entries("_fields"), F.coalesce(F.map_entries(extra), F.array()))
+    found = fields.select("topic", "timestamp", F.explode(entries).alias("_entry"))
+    kind = F.regexp_extract(F.schema_of_variant("_entry.value"), "^[A-Z]+", 0)
+    named = (
+        F.when(F.col("_entry.value").isNull() | (kind == "VOID"), "null")
+        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+        .otherwise("number")
+    )
+    return found.groupBy("topic", F.col("_entry.key").alias("field"), named.alias("type")).agg(
+        F.count(F.lit(1)).alias("stations"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )

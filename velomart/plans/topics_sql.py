@@ -53,3 +53,18 @@ SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(*) AS re
        count(DISTINCT key) AS message_ids, coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes
 FROM feed_messages GROUP BY ALL
 """
+
+FEED_SCHEMA_REPORT_SQL = """
+WITH docs AS (
+  SELECT topic, "timestamp" AS ts, CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS doc FROM feed_messages
+), stations AS (
+  SELECT topic, ts, unnest(json_extract(doc, '$.payload.network.stations[*]')) AS station
+  FROM docs WHERE json_type(doc, '$.payload.network.stations') = 'ARRAY'
+), objects AS (
+  SELECT topic, ts, '' AS prefix, station AS o FROM stations WHERE json_type(station) = 'OBJECT'
+  UNION ALL SELECT topic, ts, 'extra.', station->'extra' FROM stations WHERE json_type(station, '$.extra') = 'OBJECT'
+), fields AS (SELECT o.topic, o.ts, o.prefix || e.key AS field, e.type AS t FROM objects o, json_each(o.o) e)
+SELECT topic, field, CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(t) ELSE 'number' END AS type,
+  count(*) AS stations, min(ts) AS first_seen, max(ts) AS last_seen
+FROM fields GROUP BY ALL
+"""
