@@ -18,12 +18,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velomart.operators.checks import content_report
 from velomart.plans.mart import classified_records, mart_with_quarantine, split_mart
+from velomart.schemas import STATUS_COLUMNS, STATUS_SCHEMA
 from velomart.sinks.snapshot import replace_parquet, write_snapshot
 from velomart.sources.snapshots import scan_snapshot
+from velomart.sources.topics import TopicLog, read_topic_stream
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,34 @@ def start_station_mart_stream(
     return writer.start()
 
 
+def start_country_marts(
+    spark: SparkSession, log: TopicLog, feeds: DataFrame, root: str, checkpoint_root: str, trigger: dict | None = None,
+    starting_offsets: str | None = None, max_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """One streaming mart per country of the registry, subscribed only to the topics of that country's feeds.
+
+    Each has its own checkpoint, CSV snapshot (``root/snapshots/<country>``), quarantine list and typed table, so
+    countries stop, resume and fail on their own. Feeds without a dialect are not subscribed. The registry
+    is configuration: it is read on the driver.
+    """
+    topics: dict[str, list[str]] = {}
+    subscribed = feeds.where("country_code is not null and topic is not null and dialect is not null")
+    for row in subscribed.select("country_code", "topic").distinct().orderBy("country_code", "topic").collect():
+        topics.setdefault(row["country_code"], []).append(row["topic"])
+    queries = []
+    for country, names in topics.items():
+        outputs = MartOutputs(f"{root}/snapshots/{country}", f"{root}/marts/country_code={country}", f"{root}/quarantine/{country}")
+        records = read_topic_stream(spark, log, names, starting_offsets, max_per_trigger)
+        queries.append(start_station_mart_stream(records, feeds, outputs, f"{checkpoint_root}/{country}", trigger))
+    return queries
+
+
+def read_country_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest published mart of every country: country_code, then the nine status columns."""
+    schema = T.StructType([*STATUS_SCHEMA.fields, T.StructField("country_code", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{root}/marts").select("country_code", *STATUS_COLUMNS)
+
+
 def read_mart_table(spark: SparkSession, outputs: MartOutputs) -> DataFrame:
     """The latest published mart, typed, from the Parquet copy."""
     return spark.read.parquet(outputs.table)
