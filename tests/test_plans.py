@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velomart.operators.checks import content_report
 from velomart.operators.joins import broadcast_if_small
+from velomart.operators.marks import past_marks
 from velomart.plans import mart
 
 
@@ -65,3 +66,16 @@ def test_each_record_is_parsed_once(spark, sf001):
     feeds = spark.read.parquet(os.path.join(sf001, "feeds.parquet"))
     optimized = mart.build_mart(messages, feeds)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json") == 1
+
+
+def test_marks_filter_the_scan(spark, sf001):
+    messages = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).select("topic", "partition", "offset")
+    marks = messages.groupBy("topic", "partition").agg((F.max("offset") - 1).alias("_done"))
+    new = past_marks(messages, marks)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = plan_text(new)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThan(offset" in pushed and "Join" not in plan
+    assert new.count() == marks.count()
+    assert past_marks(messages, marks.where("false")).count() == messages.count()

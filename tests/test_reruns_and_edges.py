@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velomart import cli
 from velomart.functions.envelope import envelope_text
 from velomart.operators.parse import is_complete_json
-from velomart.plans import monitoring, snapshots, topics
+from velomart.plans import mart, monitoring, snapshots, topics
 from velomart.sinks.topics import TopicTarget, publish, read_published
 from velomart.sources.snapshots import scan_snapshot_reads
 from velomart.sources.topics import TopicLog, read_topic_stream
@@ -90,3 +90,11 @@ def test_folder_log_refuses_the_latest_offset(spark, scratch):
 
 def test_check_folders_command_fails_on_a_missing_mart(spark, scratch):
     assert cli.main(["check_folders", f"{scratch}/none"]) == 1
+
+
+def test_reruns_list_each_bad_record_once(spark, sf001, scratch):
+    listed = []
+    for run in (1, 2):
+        mart.station_mart(spark, sf001, f"{scratch}/snapshot", f"{scratch}/bad")
+        listed.append(spark.read.parquet(f"{scratch}/bad").count())
+    assert listed[0] == listed[1] == topics.quarantine_bad_messages(spark, sf001).count() > 0

@@ -18,7 +18,7 @@ from velomart.operators.joins import spread_for_cpu
 from velomart.operators.parse import classify_records
 from velomart.plans.mart import mart_with_quarantine, split_mart, with_dialect
 from velomart.session import run_folder
-from velomart.sinks.parquet import append_parquet
+from velomart.sinks.parquet import append_new_parquet
 from velomart.sinks.snapshot import write_snapshot
 from velomart.sources.tables import read_table
 from velomart.streaming.archive import read_archive
@@ -82,7 +82,7 @@ def _publish_mart(spark: SparkSession, archive: DataFrame, feeds: DataFrame, sna
     state = archive_mart_state(archive, feeds).checkpoint(eager=True)
     mart, bad = split_mart(state, ARCHIVE_RECORD_KEY)
     write_snapshot(mart, snapshot_path or f"{folder}/snapshot")
-    append_parquet(bad, quarantine_path or f"{folder}/quarantine")
+    append_new_parquet(bad, quarantine_path or f"{folder}/quarantine", ARCHIVE_RECORD_KEY)
     return mart
 
 

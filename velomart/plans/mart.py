@@ -26,7 +26,7 @@ from velomart.operators.marks import past_marks
 from velomart.operators.normalize import normalize_by_dialect
 from velomart.operators.parse import classify_records, flatten_stations
 from velomart.schemas import SOURCE_COLUMNS, STATION_SCHEMA, STATUS_COLUMNS
-from velomart.sinks.parquet import append_parquet
+from velomart.sinks.parquet import append_new_parquet
 from velomart.sinks.snapshot import write_snapshot
 from velomart.session import run_folder
 from velomart.sources.tables import read_table
@@ -147,7 +147,7 @@ def station_mart(
     single_file: bool = False,
 ) -> DataFrame:
     """Batch job: build the mart from every feed topic, publish it as a CSV snapshot and
-    append the bad records to a quarantine table. Returns the mart.
+    add the bad records that the quarantine table does not list yet. Returns the mart.
 
     The combined result (one row per location plus one per bad record) is checkpointed
     once, so the snapshot, the quarantine table and the returned rows come from a single
@@ -158,7 +158,7 @@ def station_mart(
     combined = combined.checkpoint(eager=True)
     mart, bad = split_mart(combined)
     write_snapshot(mart, snapshot_path or f"{folder}/snapshot", single_file=single_file)
-    append_parquet(bad, quarantine_path or f"{folder}/quarantine")
+    append_new_parquet(bad, quarantine_path or f"{folder}/quarantine", ("topic", "partition", "offset"))
     return mart
 
 

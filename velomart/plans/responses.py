@@ -30,11 +30,12 @@ def suppress(
     body: str = "body",
 ) -> DataFrame:
     """Rows whose ``body`` differs from the previous remaining body of their ``key``, in
-    ``order`` (a numeric column); NULL bodies are discarded first."""
-    bodies = responses.where(F.col(body).isNotNull())
-    with_prev = previous_in_order(bodies, (key,), order, body, "_prev", bucket_size)
-    kept = with_prev.where(F.col(body) != F.coalesce(F.col("_prev"), F.lit("")))
-    return kept.drop("_prev", "_prev_order")
+    ``order`` (a numeric column); NULL bodies are discarded first. Bodies are compared by their
+    SHA-256 digest, so each body is shuffled once, with its own row."""
+    bodies = responses.where(F.col(body).isNotNull()).withColumn("_digest", F.sha2(F.col(body), 256))
+    with_prev = previous_in_order(bodies, (key,), order, "_digest", "_prev", bucket_size)
+    kept = with_prev.where(F.col("_digest") != F.coalesce(F.col("_prev"), F.sha2(F.lit(""), 256)))
+    return kept.drop("_digest", "_prev", "_prev_order")
 
 
 def stamp(responses: DataFrame, registry: DataFrame, message_id: Column | None = None, now: Column | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet outputs: quarantine lists, histories, metric tables and the raw archive."""
+"""Parquet outputs: quarantine lists, histories and metric tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from velomart.session import path_exists
+
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Append the rows as new Parquet files, partitioned by the given columns."""
@@ -16,9 +18,8 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return path
 
 
-def write_archive(records: DataFrame, root: str) -> str:
-    """Append ``(topic, raw_payload, date)`` rows to the archive: ``root/topic=T/date=D/``.
-
-    Each topic has its own folder, and each processing date its own partition within it.
-    """
-    return append_parquet(records.select("topic", "date", "raw_payload"), root, ("topic", "date"))
+def append_new_parquet(df: DataFrame, path: str, keys: Sequence[str]) -> str:
+    """Append the rows whose ``keys`` (never NULL) the table does not hold yet, so that a rerun adds nothing twice."""
+    if path_exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.schema(df.schema).parquet(path).select(*keys), list(keys), "left_anti")
+    return append_parquet(df, path)
