@@ -19,6 +19,10 @@ from velomart.llm.stages import stored
 from velomart.sources.tables import read_table
 
 
+# Documents that share this percentage of their word shingles are near duplicates.
+NEAR_PERCENT = 80
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
@@ -35,7 +39,7 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_copies(docs).where("not kept").select(F.col("id").alias("doc_id")).distinct()
+    dropped = near_copies(docs, NEAR_PERCENT).where("not kept").select(F.col("id").alias("doc_id")).distinct()
     return docs.join(stored(dropped, "pipeline"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from velomart.llm import elias_fano, quality, segmentations
 from velomart.llm.bitmaps import with_listed
 from velomart.llm.components import connected_components
@@ -94,6 +95,16 @@ def test_near_copies(docs, empty, texts, limit):
     assert near_copies(empty).count() == 0
 
 
+def test_pipeline_drops_near_duplicates_from_80_percent_on(spark):
+    """One changed word in 54 leaves a similarity of 45/55, one in 40 leaves 31/41."""
+    rng, rows = random.Random(6), []
+    for i, n in enumerate([54, 40]):
+        text = words(rng, n).split()
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join([*text[:20], "other", *text[21:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def test_repeated_passages(docs, empty, texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts):
