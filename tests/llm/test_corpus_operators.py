@@ -151,6 +151,16 @@ def test_recurring_lines(spark):
     assert (found[9].text, found[10].text, found[11].text) == (None, "", rows[-1][1])
 
 
+@pytest.mark.parametrize("count", [100, 1000, 20_000])
+def test_fields_with_recurring_values_stay_variable(spark, count):
+    """One template with two fields of 200 values each, and a rarer one that starts alike."""
+    value = lambda salt: F.translate(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(200)).cast("string"), "0123456789", "abcdefghij")
+    usual = F.concat(F.lit("The northern office has signed in user "), value(1), F.lit(" from host "), value(2), F.lit(" at last"))
+    rare = F.concat(F.lit("The northern office has sent one more letter to "), value(1), F.lit(" this very week"))
+    docs = spark.range(count).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 20 == 1, rare).otherwise(usual).alias("text"))
+    assert drop_recurring_lines(docs).agg(F.sum("_n_dropped")).first()[0] == count - 2
+
+
 def test_source_mix(spark, empty):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 60), "a" if i % 3 else rng.choice(["b", "c", None])) for i in range(900)]

@@ -1,9 +1,10 @@
 """Dropping lines that follow a template recurring across documents.
 
 Lines are parsed by a tree of fixed depth: number of tokens, then the leading tokens. Tokens with digits
-are variable fields. Among the lines of one leaf, a token that few lines share at its place is variable
-as well, provided that most of the line stays constant. Lines with equal constants and equal places of
-variable fields follow one template. A template found in ``min_documents`` documents or more is dropped
+are variable fields. Most of a line must be constant, so the tokens that the most lines of its leaf share
+at their places tell how common its template is. Tokens far less common than those are variable as well,
+however many lines share them: the values of a field recur too when there are many lines. Lines with equal
+constants and equal places of variable fields follow one template. A template found in ``min_documents`` documents or more is dropped
 from all of them except the one with the smallest id, so nothing is lost that copies have in common.
 """
 
@@ -21,6 +22,8 @@ LEADING_TOKENS = 4
 # Shorter lines, and lines with a smaller share of constant tokens, are compared without further variable fields.
 MIN_TOKENS = 8
 CONSTANT_SHARE = 0.7
+# A constant token is in at least this share of the lines that have the rarest token of that constant part.
+COMMON_SHARE = 0.5
 VARIABLE = "<*>"
 
 
@@ -45,18 +48,20 @@ def _templates(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFra
     leaves = stored(leaves.where(F.col("n") >= min_documents).select("leaf"), "line_templates")
     near = with_membership(_lines(docs), F.col("leaf"), bitmap_of(leaves, "leaf"), "near").where("near")
     near = stored(near.select("leaf", "key", "line").distinct().join(leaves, "leaf"), "line_templates")
-    # Tokens travel as hashes; variable fields have the hash 0.
-    tokens = near.select("leaf", "key", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    tokens = tokens.withColumn("token", F.when(F.col("token") == VARIABLE, 0).otherwise(F.xxhash64("token")))
+    # Tokens travel as hashes; variable fields stay behind.
+    words = F.split("line", " ")
+    tokens = near.select("leaf", "key", F.size(words).alias("size"), F.posexplode(words).alias("place", "token"))
+    tokens = tokens.where(F.col("token") != VARIABLE).withColumn("token", F.xxhash64("token"))
     shared = tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
-    tokens = tokens.join(stored(shared, "line_templates"), ["leaf", "place", "token"], "left")
-    constant = F.when(F.col("n").isNotNull() & (F.col("token") != 0), F.col("token"))
-    rebuilt = tokens.groupBy("leaf", "key").agg(
-        # A sum over places names the template whatever the order of its tokens, and needs no list of them.
-        F.sum(F.shiftright(F.xxhash64("place", F.coalesce(constant, F.lit(0))), 16)).alias("places"),
-        F.avg(constant.isNotNull().cast("int")).alias("share"),
-    )
-    return rebuilt.where(F.col("share") >= CONSTANT_SHARE).select("key", F.xxhash64("leaf", "places").alias("template"))
+    tokens = tokens.join(stored(shared, "line_templates"), ["leaf", "place", "token"])
+    # A sum over places names the template whatever the order of its tokens.
+    name = F.shiftright(F.xxhash64("place", "token"), 16).alias("name")
+    rebuilt = tokens.groupBy("leaf", "key").agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("n", name)), asc=False).alias("tokens"))
+    rebuilt = rebuilt.withColumn("least", F.ceil(F.col("size") * F.lit(CONSTANT_SHARE)).cast("int")).where(F.size("tokens") >= F.col("least"))
+    usual = F.element_at("tokens", F.col("least"))["n"]
+    constant = F.filter("tokens", lambda t: t["n"] >= usual * F.lit(COMMON_SHARE))
+    places = F.aggregate(constant, F.lit(0).cast("long"), lambda total, t: total + t["name"])
+    return rebuilt.select("key", F.xxhash64("leaf", places).alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
