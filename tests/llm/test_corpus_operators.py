@@ -161,6 +161,13 @@ def test_fields_with_recurring_values_stay_variable(spark, count):
     assert drop_recurring_lines(docs).agg(F.sum("_n_dropped")).first()[0] == count - 2
 
 
+@pytest.mark.parametrize("line", ["Posted by {} in Sports", "Filed under news {} by the northern office desk", "Sent\tover to {}\tat  the\tnorthern office\tthis week"])
+def test_short_and_tabbed_lines_and_early_fields_recur(spark, line):
+    rows = [(i, line.format(name)) for i, name in enumerate(["Anna", "Bert", "Cleo", "Dora"])]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r._n_dropped for r in found} == {0: 0, 1: 1, 2: 1, 3: 1}
+
+
 def test_source_mix(spark, empty):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 60), "a" if i % 3 else rng.choice(["b", "c", None])) for i in range(900)]

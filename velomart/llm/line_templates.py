@@ -18,18 +18,21 @@ from velomart.llm.stages import stored
 from velomart.sources.tables import read_table
 
 MIN_DOCUMENTS = 3
-LEADING_TOKENS = 4
-# Shorter lines, and lines with a smaller share of constant tokens, are compared without further variable fields.
-MIN_TOKENS = 8
+# Lines are told apart by their first 3 tokens, those under 8 tokens by 2.
+LEADING_TOKENS, SHORT_LEADING_TOKENS, SHORT_LINE = 3, 2, 8
+# Lines with a smaller share of constant tokens are compared without further variable fields.
 CONSTANT_SHARE = 0.7
+# With fewer tokens, one variable field would exceed what that share leaves.
+MIN_TOKENS = 4
 # A constant token is in at least this share of the lines that have the rarest token of that constant part.
 COMMON_SHARE = 0.5
 VARIABLE = "<*>"
 
 
 def masked_line(line: Column) -> Column:
-    """The line without outer blanks and with every token that has a digit replaced."""
+    """The line without outer blanks, with one space between tokens and every token that has a digit replaced."""
     line = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+    line = F.when(line.rlike(r"[\t\r\x0b\x0c]|  "), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^\s])[^\s0-9]*+[0-9][^\s]*+", VARIABLE)).otherwise(line)
 
 
@@ -38,7 +41,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     # Lines are masked before they become rows, so that no later expression masks them again.
     lines = docs.select("id", "row", F.posexplode(F.transform(F.split("text", "\n"), masked_line)).alias("place", "line")).where("line != ''")
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    leaf = F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.substring_index("line", " ", LEADING_TOKENS)))
+    short, long = (F.substring_index("line", " ", n) for n in (SHORT_LEADING_TOKENS, LEADING_TOKENS))
+    leaf = F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.when(tokens < SHORT_LINE, short).otherwise(long)))
     return lines.withColumn("key", F.xxhash64("line")).withColumn("leaf", leaf)
 
 
