@@ -243,6 +243,25 @@ def test_segmentations_are_drawn_without_replacement():
     assert len(common) == 56 and max(abs(n - count / 56) for n in common) < 6 * (count / 56) ** 0.5
 
 
+@pytest.mark.parametrize("text", ["\u4e2d\u6587\u7684\u4eba" * 400, "https://example.org/" + "station/status" * 300, "=" * 5000, "\U00010380" * 300])
+def test_pieces_cross_any_place_of_a_long_word(text):
+    """Chances of all steps equal those of a plain sum over the whole text, in logarithms."""
+    pieces = segmentations.read_pieces(segmentations.default_model())
+    (part,) = text_slices(pa.array([text]))
+    data, offsets = segmentations.with_leading_blank(part)
+    lattices = segmentations.build_lattices(data, offsets, pieces)
+    raw, weights = data.tobytes(), {pieces.texts[i]: w for i, w in zip(pieces.ids, pieces.weights)}
+    total = np.zeros(len(raw) + 1)
+    for i in range(len(raw) - 1, -1, -1):
+        steps = {n: weights[raw[i : i + n]] for n in range(1, min(pieces.longest, len(raw) - i) + 1) if raw[i : i + n] in weights}
+        steps.setdefault(1, segmentations.BYTE_WEIGHT)
+        logs = {n: np.log(w) + total[i + n] for n, w in steps.items()}
+        total[i] = np.logaddexp.reduce(list(logs.values()))
+        row = lattices.row[i]
+        found = {int(n): c for n, c in zip(lattices.sizes[row], lattices.chances[row]) if n}
+        assert found == pytest.approx({n: np.exp(x - total[i]) for n, x in logs.items()}, rel=1e-4, abs=1e-30)
+
+
 def test_quality_and_language_scores(spark, empty):
     rng = random.Random(8)
     good = [words(rng, rng.randint(5, 80)) for _ in range(300)]
