@@ -15,6 +15,7 @@ from __future__ import annotations
 import gc
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +30,15 @@ from velomart.llm.words import sums_by_row
 from velomart.sources.tables import read_table
 
 # Bytes of text that are aligned together.
-BLOCK_BYTES = 1 << 20
-# Every so many ends, one is looked for from the start of its text; the others start at the one before them.
-STRIDE = 64
-# Pairs of ids that a task gathers before it sends their counts on.
-FLUSH_PAIRS = 2_000_000
+BLOCK_BYTES = 1 << 19
+# Every 512th end is looked for first, from the start. Then every 64th, from the one before it that was found, and so on.
+STRIDES = (512, 64, 8, 1)
+# Pairs of ids that a task gathers before it sends their counts on, and different ones in a row of counts.
+FLUSH_PAIRS, PAIRS_PER_ROW = 2_000_000, 10_000
+# Words that an encoder remembers before it forgets those not met since the last time.
+REMEMBERED_WORDS = 300_000
+# Documents whose links are looked up together.
+LOOK_UP_ROWS = 500
 # Pairs of ids whose counts each task holds.
 COMMON_PAIRS = 500_000
 
@@ -67,25 +72,49 @@ class ByteTokenizer:
         self.spellings = Spellings(tokens)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.encoder) >= REMEMBERED_WORDS:
+            self.encoder.older = dict(self.encoder)
+            self.encoder.clear()
         return [np.frombuffer(self.encoder.encode(" " + text), self.encoder.dtype) for text in texts]
 
 
-class PieceTokenizer:
-    """A SentencePiece model, which puts a space before the text by itself."""
+class PieceTokenizer(dict):
+    """A SentencePiece model, which puts a space before the text by itself.
+
+    Where no piece has a space after another character, pieces never reach from one word into the next. Words are
+    then encoded on their own and remembered, as packed ids.
+    """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
+        super().__init__()
         self.model = SentencePieceProcessor(model_file=path)
         ids = range(self.model.get_piece_size())
+        self.by_word = not any("▁" in self.model.id_to_piece(i).lstrip("▁") for i in ids)
         self.spellings = Spellings([self._bytes(i) for i in ids])
 
     def _bytes(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _packed(self, texts: list[str]) -> Iterator[bytes]:
+        return (array("i", ids).tobytes() for ids in self.model.encode(texts, num_threads=1))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
+        words = [text.split(" ") for text in texts]
+        # An empty word stands for a space too many. Such texts are encoded whole.
+        whole = [not self.by_word or "" in own for own in words]
+        new = list({w for own, odd in zip(words, whole) if not odd for w in own}.difference(self))
+        self.update(zip(new, self._packed(new)))
+        odd = self._packed([text for text, odd in zip(texts, whole) if odd])
+        found = [np.frombuffer(next(odd) if o else b"".join(map(self.__getitem__, own)), np.int32) for own, o in zip(words, whole)]
+        for word in new:
+            if len(word) >= 64:
+                del self[word]
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        return found
 
 
 def gallop(longer: np.ndarray, wanted: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -115,8 +144,10 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(a) or not len(b):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     shorter, longer = (a, b) if len(a) <= len(b) else (b, a)
-    leaders = gallop(longer, shorter[::STRIDE], np.zeros(-(-len(shorter) // STRIDE), np.int64))
-    place = gallop(longer, shorter, np.repeat(leaders, STRIDE)[: len(shorter)])
+    place = np.zeros(len(shorter), np.int64)
+    for stride in STRIDES:
+        wanted = shorter[::stride]
+        place = gallop(longer, wanted, np.repeat(place, 8)[: len(wanted)])
     found = np.flatnonzero(longer[place] == shorter)
     return (found, place[found]) if len(a) <= len(b) else (place[found], found)
 
@@ -173,42 +204,47 @@ def _aligned(a_path: str, b_path: str):
             text, ends = text.tobytes(), np.concatenate(([0], ends))[bounds].tolist()
             digests = [hashlib.sha256(text[s : e - 1]).hexdigest() if e > s else "" for s, e in zip(ends[:-1], ends[1:])]
             lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x.astype(np.int32))) for x in (a[at_a], b[at_b])]
-            return pa.RecordBatch.from_arrays([ids, pa.array(n_a), pa.array(n_b), *lists, pa.array(digests)], ["id", "n_a", "n_b", "a", "b", "groups"])
+            return pa.RecordBatch.from_arrays([ids, pa.array(n_a), pa.array(n_b), pa.array(np.diff(bounds)), *lists, pa.array(digests)], ["id", "n_a", "n_b", "n_links", "a", "b", "groups"])
 
+        held, waiting = [], 0
         for batch in batches:
             texts, size, start = [], 0, 0
             for i, text in enumerate(batch.column(1)):
                 texts.append(text.as_py() or "")
                 size += len(texts[-1])
-                if size >= BLOCK_BYTES:
-                    yield block(batch.column(0).slice(start, len(texts)), texts)
-                    texts, size, start = [], 0, i + 1
-            if texts:
-                yield block(batch.column(0).slice(start, len(texts)), texts)
+                if size < BLOCK_BYTES and i + 1 < batch.num_rows:
+                    continue
+                documents = block(batch.column(0).slice(start, len(texts)), texts)
+                yield _with_counts(documents)
+                held.append(_pairs(documents))
+                waiting += len(held[-1])
+                if waiting >= FLUSH_PAIRS:
+                    yield _pair_counts(held, documents.schema)
+                    held, waiting = [], 0
+                texts, size, start = [], 0, i + 1
+        if held:
+            yield _pair_counts(held, documents.schema)
         gc.enable()
 
     return align
 
 
-def _pairs(a: pa.Array, b: pa.Array) -> np.ndarray:
-    return (a.flatten().to_numpy().astype(np.int64) << 32) | b.flatten().to_numpy()
+def _pairs(documents: pa.RecordBatch) -> np.ndarray:
+    """The two ids of every link as one number."""
+    return (documents.column("a").flatten().to_numpy().astype(np.int64) << 32) | documents.column("b").flatten().to_numpy()
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+def _with_counts(documents: pa.RecordBatch) -> pa.RecordBatch:
+    none = pa.nulls(documents.num_rows, pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([*documents.columns, none, none], [*documents.schema.names, "pairs", "times"])
 
-    def counted() -> pa.RecordBatch:
-        found, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["pair", "n"])
 
-    for batch in batches:
-        held.append(_pairs(*batch.columns))
-        size += len(held[-1])
-        if size >= FLUSH_PAIRS:
-            yield counted()
-            held, size = [], 0
-    if held:
-        yield counted()
+def _pair_counts(held: list[np.ndarray], documents: pa.Schema) -> pa.RecordBatch:
+    """Rows that aren't documents but hold different pairs and how often each was met."""
+    found = np.unique(np.concatenate(held), return_counts=True)
+    bounds = pa.array(np.append(np.arange(0, len(found[0]), PAIRS_PER_ROW), len(found[0])), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in found]
+    return pa.RecordBatch.from_arrays([*(pa.nulls(len(bounds) - 1, kind) for kind in documents.types), *lists], [*documents.names, "pairs", "times"])
 
 
 def _looked_up(shared):
@@ -216,8 +252,8 @@ def _looked_up(shared):
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, best = shared.value
-        for batch in batches:
-            pairs, sizes = _pairs(batch.column("a"), batch.column("b")), batch.column("a").value_lengths().to_numpy(zero_copy_only=False)
+        for batch in (whole.slice(at, LOOK_UP_ROWS) for whole in batches for at in range(0, whole.num_rows, LOOK_UP_ROWS)):
+            pairs, sizes = _pairs(batch), batch.column("a").value_lengths().to_numpy(zero_copy_only=False)
             bounds = np.concatenate(([0], np.cumsum(sizes)))
             place = np.searchsorted(known[:-1], pairs)
             other = known[place] != pairs
@@ -243,12 +279,13 @@ def align_tokens(
     """
     context, kind = docs.sparkSession.sparkContext, dict(docs.dtypes)[id_col]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {kind}, n_a long, n_b long, a array<int>, b array<int>, groups string"
+    schema = f"id {kind}, n_a long, n_b long, n_links long, a array<int>, b array<int>, groups string, pairs array<long>, times array<long>"
     aligned = rows.mapInArrow(_aligned(byte_bpe_path, piece_path), schema).withColumn("row", F.monotonically_increasing_id())
     aligned = stored(aligned, "alignment")
 
-    counts = aligned.select("a", "b").mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "alignment").withColumn("b", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
+    counts = aligned.where("pairs is not null").select(F.inline(F.arrays_zip("pairs", "times")))
+    aligned = aligned.where("pairs is null").drop("pairs", "times")
+    counts = stored(counts.groupBy(F.col("pairs").alias("pair")).agg(F.sum("times").alias("n")), "alignment").withColumn("b", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
     highest = counts.groupBy("b").agg(F.max("n").alias("highest"))  # a row for each id of the vocabulary at most
     counts = stored(counts.join(highest, "b").select("pair", "n", (F.col("n") == F.col("highest")).alias("best")), "alignment")
 
@@ -260,9 +297,8 @@ def align_tokens(
     rest = looked_up.select("row", F.explode("rest").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("times")).join(counts, "pair")
     more = rest.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("times") * F.col("n")).alias("more_sum"))
     sums = looked_up.drop("rest").join(more, "row", "left")
-    links = F.size("a").cast("long")
     return aligned.join(sums, "row").select(
-        "id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"),
+        "id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",
         (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"),
         "a", "b", "groups",

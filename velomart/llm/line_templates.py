@@ -46,11 +46,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("key", F.xxhash64("line")).withColumn("leaf", leaf)
 
 
-def _templates(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
+def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
     """(``key``, ``template``) of lines with variable fields beyond those with digits."""
     leaves = lines.where("leaf is not null").select("leaf", "key").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
     leaves = stored(leaves.where(F.col("n") >= min_documents).select("leaf"), "line_templates")
-    near = with_membership(_lines(docs), F.col("leaf"), bitmap_of(leaves, "leaf"), "near").where("near")
+    near = with_membership(lines.select("leaf", "key", "line"), F.col("leaf"), bitmap_of(leaves, "leaf"), "near").where("near")
     near = stored(near.select("leaf", "key", "line").distinct().join(leaves, "leaf"), "line_templates")
     # Tokens travel as hashes; variable fields stay behind.
     words = F.split("line", " ")
@@ -77,23 +77,30 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     numbered = numbered.withColumn("row", F.xxhash64("id", "text"))
-    lines = stored(_lines(numbered).select("id", "row", "place", "key", "leaf"), "line_templates")
-    templates = stored(_templates(numbered, lines, min_documents), "line_templates")
+    lines = stored(_lines(numbered), "line_templates")
+    templates = stored(_templates(lines, min_documents), "line_templates")
     named = lines.join(templates, "key", "left").select("id", "row", "place", F.coalesce("template", "key").alias("template"))
     named = stored(named, "line_templates")
 
     recurring = named.select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("id").alias("first"))
     recurring = stored(recurring.where(F.col("n") >= min_documents).select("template", "first"), "line_templates")
     dropped = named.join(recurring, "template").where("id != first")
-    dropped = stored(dropped.groupBy("row").agg(F.collect_set("place").alias("_places")), "line_templates")
-
-    joined = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(dropped.withColumnRenamed("row", "_row").hint("merge"), "_row", "left")
-    pieces = F.split(F.col(text_col), "\n")
-    kept = F.filter(pieces, lambda _, i: ~F.array_contains("_places", i))
-    result = joined.withColumn("_n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(pieces)).cast("long"))
-    result = result.withColumn("_n_dropped", F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("long"))
-    text = F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return result.withColumn(text_col, text).select(*docs.columns, "_n_lines", "_n_dropped")
+    # One character for each line up to the last dropped one, so that a line is looked up without a search.
+    places = F.col("places")
+    marks = F.transform(places, lambda p, i: F.concat(F.repeat(F.lit("-"), p - F.coalesce(F.get(places, i - 1), F.lit(-1)) - 1), F.lit("x")))
+    dropped = dropped.groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    dropped = stored(dropped.select("row", F.size("places").alias("n"), F.encode(F.array_join(marks, ""), "UTF-8").alias("marks")), "line_templates")
+
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("row")).join(dropped.hint("merge"), "row", "left")
+    text = F.col("doc")[text_col]
+    pieces = F.split(text, "\n")
+    kept = F.filter(pieces, lambda _, i: F.substring("marks", i + 1, F.lit(1)) != F.encode(F.lit("x"), "UTF-8"))
+    text = F.when(F.col("marks").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return whole.select(
+        *[(text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns],
+        F.when(F.col("doc")[text_col].isNull(), 0).otherwise(F.size(pieces)).cast("long").alias("_n_lines"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("_n_dropped"),
+    )
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ SCALE = 1_000_000
 # Words with small numbers. Each task holds their list.
 NUMBERED_WORDS = 1_000_000
 # Words or occurrences that a task counts together before it sends the counts on.
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 # Parts of a language that are ranked on their own first.
 RANKED_PARTS = 256
 
