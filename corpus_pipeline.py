@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.bitmaps import with_listed
 from velomart.llm.line_templates import drop_recurring_lines
 from velomart.llm.mixing import mix_sources
 from velomart.llm.near_copies import near_copies
@@ -38,17 +39,22 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_copies(docs, NEAR_PERCENT).where("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(stored(dropped, "pipeline"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id. Rows that repeat an id stay or go
+    together, and a document without an id stays."""
+    dropped = near_copies(docs, NEAR_PERCENT).where("not kept").select(F.col("id").alias("doc_id"))
+    return with_listed(docs, "doc_id", dropped, "_dropped").where("not _dropped").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice. A document at the edge of the last
-    block counts when at least half of it is taken."""
-    taken = mix_sources(docs).where("size > 0").select(F.col("id").alias("doc_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    taken = stored(taken.where("_times > 0").dropDuplicates(["doc_id"]), "pipeline")
-    return docs.join(taken, "doc_id").withColumn("_n", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    block counts when at least half of it is taken. Texts without words go, rows that repeat an id are taken as
+    often as the one taken most, and a document without an id stays once."""
+    taken = mix_sources(docs).where("size > 0").select(F.col("id").alias("doc_id"), F.round(F.col("taken") / F.col("size")).alias("times"))
+    taken = stored(taken.where("times > 0"), "pipeline")
+    # Lists of ids are narrow enough to be sent to all tasks, so no text is shuffled.
+    marked = with_listed(with_listed(docs, "doc_id", taken, "_once"), "doc_id", taken.where("times > 1"), "_twice")
+    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("_once").cast("int") + F.col("_twice").cast("int"))
+    return marked.withColumn("_n", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
 
 
 def segmentations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
