@@ -6,7 +6,7 @@ import os
 import pytest
 
 from support import assert_same, duck_rows
-from velomart.plans import archive, archive_sql, mart, mart_sql, monitoring, monitoring_sql, responses, responses_sql
+from velomart.plans import archive, archive_sql, availability, availability_sql, mart, mart_sql, monitoring, monitoring_sql, responses, responses_sql
 from velomart.plans import snapshots, snapshots_sql, status, status_sql, timelines, timelines_sql, topics, topics_sql
 
 CASES = [
@@ -60,6 +60,10 @@ CASES = [
     (topics.feed_schema_report, topics_sql.FEED_SCHEMA_REPORT_SQL),
     (timelines.station_versions, timelines_sql.STATION_VERSIONS_SQL),
     (timelines.stockout_periods, timelines_sql.STOCKOUT_PERIODS_SQL),
+    (availability.daily_availability_profile, availability_sql.DAILY_AVAILABILITY_PROFILE_SQL),
+    (availability.feed_inventory_timeline, availability_sql.FEED_INVENTORY_TIMELINE_SQL),
+    (availability.stockout_peaks, availability_sql.STOCKOUT_PEAKS_SQL),
+    (availability.location_demand, availability_sql.LOCATION_DEMAND_SQL),
     (archive.archive_replay_window, archive_sql.ARCHIVE_REPLAY_WINDOW_SQL),
     (archive.compact_archive, archive_sql.COMPACT_ARCHIVE_SQL),
     (archive.reconcile_archive, archive_sql.RECONCILE_ARCHIVE_SQL),

@@ -27,6 +27,9 @@ SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 # Rank of a time that is NULL, empty or not a valid instant: below every real instant.
 INVALID_RANK = -(2**63)
 
+# Epoch seconds of the first and last second of the years 1 to 9999.
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -84,8 +87,10 @@ def normalize_timestamp(c: Column | str) -> Column:
 
 
 def epoch_to_iso(c: Column | str) -> Column:
-    """Epoch seconds as UTC text ``yyyy-MM-ddTHH:mm:ssZ``; NULL stays NULL."""
+    """Epoch seconds as UTC text ``yyyy-MM-ddTHH:mm:ssZ``; NULL stays NULL, and a number that names no instant of
+    the years 1 to 9999 gives NULL."""
     seconds = _col(c).cast("long")
+    seconds = F.when(seconds.between(*EPOCH_SECONDS), seconds)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.date_format(F.timestamp_add("SECOND", seconds, epoch), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 

@@ -40,8 +40,9 @@ REASONS = ("corrupt", "no_stations", "no_extra", "bad_type", "overflow")
 _INT_UPPER = 2147483648.0
 _INT_LOWER = -2147483649.0
 
-# Elements put after a record's text to see whether it is complete.
-_TRAILING = 7
+# Elements put after a record's text to see whether it is complete. A text that closes the array itself holds one
+# fixed number of elements, so it cannot fit both.
+_TRAILING = (2, 7)
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -56,8 +57,8 @@ def is_complete_json(text: Column) -> Column:
     The parser stops at the end of the array around the text, so a text that closes this array itself would
     hide what follows. Elements after the text are therefore counted as well.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(", 0" * _TRAILING), F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1 + _TRAILING, F.lit(False))
+    few, many = (F.json_array_length(F.concat(F.lit("["), text, F.lit(", 0" * n), F.lit("]"))) == 1 + n for n in _TRAILING)
+    return F.coalesce(few & many, F.lit(False))
 
 
 def _variant_type(v: Column) -> Column:

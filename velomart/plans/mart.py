@@ -23,10 +23,11 @@ from velomart.operators.decode import decode_payload
 from velomart.operators.joins import broadcast_if_small, spread_for_cpu
 from velomart.operators.latest import LOCATION, latest_per_key, publish_latest
 from velomart.operators.marks import past_marks
+from velomart.operators.nearest import nearest_points
 from velomart.operators.normalize import normalize_by_dialect
 from velomart.operators.parse import classify_records, flatten_stations
 from velomart.schemas import SOURCE_COLUMNS, STATION_SCHEMA, STATUS_COLUMNS
-from velomart.sinks.parquet import append_new_parquet
+from velomart.sinks.parquet import append_new_parquet, materialized
 from velomart.sinks.snapshot import write_snapshot
 from velomart.session import run_folder
 from velomart.sources.tables import read_table
@@ -188,6 +189,22 @@ def empty_full_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_available_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every mart location without bikes, the nearest location of any feed where one can be taken.
+
+    Locations whose coordinates are no place on earth take no part. Without any bikes the distance and the columns
+    of the near location are NULL.
+    """
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    mart = materialized(station_mart_rows(spark, tables_dir).where(on_earth), "nearest_available_bikes")
+    empty = mart.where("bikes_available = 0")
+    near = nearest_points(empty, mart.where("bikes_available > 0").select("latitude", "longitude", "bikes_available"))
+    return empty.join(near, ["latitude", "longitude"], "left").select(
+        "latitude", "longitude", "station_id", "name", "distance_m",
+        F.col("near.latitude").alias("near_latitude"), F.col("near.longitude").alias("near_longitude"), F.col("near.bikes_available").alias("near_bikes"),
+    )
+
+
 def mart_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed topic: locations whose newest row came from it, how many of them the mart
     publishes, and how many it loses because that newest time cannot be formatted."""

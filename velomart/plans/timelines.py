@@ -46,27 +46,36 @@ def station_versions(spark: SparkSession, tables_dir: str, range_micros: int = D
     )
 
 
-def stockout_periods(spark: SparkSession, tables_dir: str, range_micros: int = DAY_MICROS) -> DataFrame:
-    """Per exact location, each unbroken run of observations without bikes ('empty') or without
-    free docks ('full'), until the location's next observation after the run.
+def exact_location() -> Column:
+    """A station's exact coordinates, with -0.0 as 0.0."""
+    return F.struct((F.col("latitude") + 0.0).alias("latitude"), (F.col("longitude") + 0.0).alias("longitude"))
+
+
+def stockouts(seen: DataFrame, range_micros: int = DAY_MICROS) -> DataFrame:
+    """(``_key``, ``kind``, ``_start``, ``_end``, ``observations``) of each unbroken run of observations without bikes
+    ('empty') or without free docks ('full'). ``seen`` comes from ``observations`` with bikes and docks as values.
 
     All observations of a run share the last earlier instant at which the location was
     neither, so a run is a plain group and is added up partially before its shuffle.
     """
-    location = F.struct((F.col("latitude") + 0.0).alias("latitude"), (F.col("longitude") + 0.0).alias("longitude"))
-    seen = observations(read_table(spark, tables_dir, "status_rows"), location, F.col("bikes_available"), F.col("docks_available"))
     followed = next_in_order(seen, ("_key",), "_instant", "_next", range_micros)
     kinds = F.create_map(F.lit("empty"), F.coalesce(F.col("bikes_available") == 0, F.lit(False)),
                          F.lit("full"), F.coalesce(F.col("docks_available") == 0, F.lit(False)))
     by_kind = followed.select("_key", "_instant", "_next", F.explode(kinds).alias("kind", "_out"))
     by_kind = by_kind.withColumn("_stocked", F.when(~F.col("_out"), F.col("_instant")))
     runs = running_max_before(by_kind, ("_key", "kind"), "_instant", "_stocked", "_run", range_micros).where("_out")
-    periods = runs.groupBy("_key", "kind", "_run").agg(
+    return runs.groupBy("_key", "kind", "_run").agg(
         F.min("_instant").alias("_start"),
         F.max(F.struct("_instant", "_next"))["_next"].alias("_end"),
         F.count(F.lit(1)).alias("observations"),
-    )
-    return periods.select(
+    ).drop("_run")
+
+
+def stockout_periods(spark: SparkSession, tables_dir: str, range_micros: int = DAY_MICROS) -> DataFrame:
+    """Per exact location, each unbroken run of observations without bikes ('empty') or without
+    free docks ('full'), until the location's next observation after the run."""
+    seen = observations(read_table(spark, tables_dir, "status_rows"), exact_location(), F.col("bikes_available"), F.col("docks_available"))
+    return stockouts(seen, range_micros).select(
         "_key.*",
         "kind",
         F.timestamp_micros("_start").alias("started_at"),

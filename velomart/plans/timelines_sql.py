@@ -1,6 +1,6 @@
 """DuckDB statements of the timeline jobs, for comparing results."""
 
-_OBSERVED = """
+OBSERVED_SQL = """
 WITH timed AS (
   SELECT *, CASE WHEN regexp_full_match(last_updated, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?Z')
     THEN try_cast(left(last_updated, 19) AS TIMESTAMP)
@@ -8,7 +8,7 @@ WITH timed AS (
   FROM status_rows
 )"""
 
-STATION_VERSIONS_SQL = _OBSERVED + """, seen AS (
+STATION_VERSIONS_SQL = OBSERVED_SQL + """, seen AS (
   SELECT station_id, name, latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, instant FROM timed
   WHERE station_id IS NOT NULL AND instant IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY station_id, instant ORDER BY source_offset DESC, source_pos DESC) = 1
@@ -22,7 +22,7 @@ FROM compared
 WHERE n = 1 OR name IS DISTINCT FROM n0 OR latitude <> lat0 OR longitude <> lon0
 """
 
-STOCKOUT_PERIODS_SQL = _OBSERVED + """, seen AS (
+STOCKOUT_PERIODS_SQL = OBSERVED_SQL + """, seen AS (
   SELECT latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, bikes_available, docks_available, instant FROM timed
   WHERE instant IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY latitude + 0.0, longitude + 0.0, instant ORDER BY source_offset DESC, source_pos DESC) = 1

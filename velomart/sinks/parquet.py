@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from velomart.session import path_exists
+from velomart.session import path_exists, run_folder
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
@@ -23,3 +23,11 @@ def append_new_parquet(df: DataFrame, path: str, keys: Sequence[str]) -> str:
     if path_exists(df.sparkSession, path):
         df = df.join(df.sparkSession.read.schema(df.schema).parquet(path).select(*keys), list(keys), "left_anti")
     return append_parquet(df, path)
+
+
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """The rows written to the shared work folder and read back, so that later steps start from a table of known size
+    that outlives lost executors."""
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velomart.operators.checks import content_report
+from velomart.operators.latest import rejected_timestamps
 from velomart.plans.mart import classified_records, mart_with_quarantine, split_mart
 from velomart.schemas import STATUS_COLUMNS, STATUS_SCHEMA
 from velomart.sinks.snapshot import replace_parquet, write_snapshot
@@ -32,12 +33,14 @@ from velomart.sources.topics import TopicLog, read_topic_stream
 @dataclass(frozen=True)
 class MartOutputs:
     """Where the streaming mart writes: the CSV snapshot, its typed copy, the quarantine list
-    and (optionally) the per-batch verdicts of the content check."""
+    and (optionally) the per-batch verdicts of the content check and the list of lost locations, those
+    that the mart leaves out because the time of their newest status cannot be formatted."""
 
     snapshot: str
     table: str
     quarantine: str
     verdicts: str | None = None
+    lost: str | None = None
 
 
 def _trigger_kwargs(trigger: dict | None) -> dict:
@@ -54,6 +57,8 @@ def mart_batch_writer(outputs: MartOutputs, single_file: bool = False, on_publis
             write_snapshot(mart, outputs.snapshot, single_file=single_file)
             replace_parquet(mart, outputs.table)
             replace_parquet(bad, outputs.quarantine)
+            if outputs.lost:
+                replace_parquet(rejected_timestamps(state.where(F.col("reason").isNull())), outputs.lost)
             if outputs.verdicts:
                 written = scan_snapshot(state.sparkSession, outputs.snapshot)
                 # One folder per batch: a retried batch replaces its own verdict.

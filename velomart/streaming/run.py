@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--kafka")
     parser.add_argument("--responses", help="folder of poll responses (producer)")
     parser.add_argument("--topics-folder", help="offline topic folder to publish to (producer)")
-    parser.add_argument("--out", help="mart folder (snapshot, table, quarantine) or archive root")
+    parser.add_argument("--out", help="mart folder (snapshot, table, quarantine, lost) or archive root")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--validate", action="store_true", help="check every written snapshot (mart)")
     parser.add_argument("--max-per-trigger", type=int)
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.stream == "mart":
         out = args.out.rstrip("/")
-        outputs = MartOutputs(f"{out}/snapshot", f"{out}/table", f"{out}/quarantine", f"{out}/verdicts" if args.validate else None)
+        outputs = MartOutputs(f"{out}/snapshot", f"{out}/table", f"{out}/quarantine", f"{out}/verdicts" if args.validate else None, f"{out}/lost")
         records = read_topic_stream(spark, _log(args), topics, max_per_trigger=args.max_per_trigger, min_partitions=args.min_partitions)
         queries = [start_station_mart_stream(records, feeds, outputs, args.checkpoint, trigger,
                                              spread_partitions=args.spread_partitions)]
