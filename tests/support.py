@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("feeds", "feed_responses", "feed_messages", "status_rows", "snapshot_rows", "file_listing", "expected_outputs",
-          "poll_windows", "archive_rows", "mart_files")
+          "poll_windows", "archive_rows", "mart_files", "mart_versions", "send_log", "append_log")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from support import assert_same, duck_rows
-from velomart.plans import archive, archive_sql, availability, availability_sql, mart, mart_sql, monitoring, monitoring_sql, responses, responses_sql
+from velomart.plans import archive, archive_sql, availability, availability_sql, changes, changes_sql, mart, mart_sql, monitoring, monitoring_sql, responses, responses_sql
 from velomart.plans import snapshots, snapshots_sql, status, status_sql, timelines, timelines_sql, topics, topics_sql
 
 CASES = [
@@ -64,6 +64,8 @@ CASES = [
     (availability.feed_inventory_timeline, availability_sql.FEED_INVENTORY_TIMELINE_SQL),
     (availability.stockout_peaks, availability_sql.STOCKOUT_PEAKS_SQL),
     (availability.location_demand, availability_sql.LOCATION_DEMAND_SQL),
+    (changes.snapshot_changes, changes_sql.SNAPSHOT_CHANGES_SQL),
+    (archive.repair_archive, archive_sql.REPAIR_ARCHIVE_SQL),
     (archive.archive_replay_window, archive_sql.ARCHIVE_REPLAY_WINDOW_SQL),
     (archive.compact_archive, archive_sql.COMPACT_ARCHIVE_SQL),
     (archive.reconcile_archive, archive_sql.RECONCILE_ARCHIVE_SQL),

@@ -33,3 +33,17 @@ SELECT topic, payload_sha256, coalesce(d.n, 0) AS delivered, coalesce(a.n, 0) AS
 FROM d FULL JOIN a USING (topic, payload_sha256)
 WHERE coalesce(d.n, 0) <> coalesce(a.n, 0)
 """
+
+REPAIR_ARCHIVE_SQL = """
+WITH delivered AS (
+  SELECT topic, decode(value) AS raw_payload, count(*) AS wanted FROM feed_messages GROUP BY ALL
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, raw_payload ORDER BY date) AS i, count(*) OVER (PARTITION BY topic, raw_payload) AS held FROM archive_rows
+)
+SELECT n.topic, n.date, n.raw_payload FROM numbered n LEFT JOIN delivered d USING (topic, raw_payload) WHERE wanted IS NULL OR i <= wanted
+UNION ALL
+SELECT topic, '2024-06-17', raw_payload FROM (
+  SELECT d.topic, d.raw_payload, unnest(range(wanted - coalesce(held, 0))) FROM delivered d
+  LEFT JOIN (SELECT DISTINCT topic, raw_payload, held FROM numbered) h USING (topic, raw_payload) WHERE wanted > coalesce(held, 0)
+)
+"""
