@@ -109,3 +109,17 @@ def test_dashboard_over_the_catalog_view(spark, scratch):
     by_mart = measures(spark.table("dash_snapshots_typed"), by=("mart",)).collect()
     assert [(r["mart"], r["records"]) for r in by_mart] == [("/m", 6)]
     assert availability(typed).count() == 6
+
+
+def test_all_marts_are_written_in_one_job(spark, scratch):
+    from velomart.sinks.snapshot import write_snapshots
+
+    marts = ["/data/marts/a b", "/data/marts/50%+é", "c=d"]
+    rows = status(spark).crossJoin(spark.createDataFrame([(m, 1718000000000000 + i) for i, m in enumerate(marts)], "mart string, at long"))
+    rows = rows.withColumn("read_at", F.timestamp_micros("at"))
+    write_snapshots(rows, f"{scratch}/reads", reads=True)
+    got = scan_snapshot_reads(spark, f"{scratch}/reads").groupBy("mart", F.unix_micros("read_at").alias("u")).count().collect()
+    assert sorted(tuple(r) for r in got) == sorted((m, 1718000000000000 + i, 6) for i, m in enumerate(marts))
+    write_snapshots(rows, f"{scratch}/marts")
+    typed = declare_snapshot_table(spark, "all_marts", f"{scratch}/marts", mart_prefix=f"{scratch}/marts")
+    assert {r["mart"]: r["count"] for r in typed.groupBy("mart").count().collect()} == dict.fromkeys(marts, 6)

@@ -17,7 +17,7 @@ from velomart.sinks.topics import TopicTarget, read_published
 from velomart.sources.topics import TopicLog, read_topic_stream
 from velomart.streaming.archive import read_archive, start_archivers
 from velomart.streaming.latest_state import start_latest_state_stream
-from velomart.streaming.mart import MartOutputs, read_latest_verdict, read_mart_table, start_station_mart_stream
+from velomart.streaming.mart import MartOutputs, read_latest_verdict, read_mart_table, read_quarantine, start_station_mart_stream
 from velomart.streaming.suppress import start_producer, start_suppression
 
 NOW = {"availableNow": True}
@@ -112,7 +112,7 @@ def test_mart_stream_equals_batch_after_restart(spark, scratch):
         start_station_mart_stream(stream, feeds, outputs, os.path.join(scratch, "ck"), NOW).awaitTermination()
     expected = sorted(map(tuple, build_mart(records.select("value", "topic", "partition", "offset"), feeds).collect()))
     assert sorted(map(tuple, read_mart_table(spark, outputs).collect())) == expected
-    assert spark.read.parquet(outputs.quarantine).count() == 2
+    assert sorted((r["topic"], r["offset"], r["reason"]) for r in read_quarantine(spark, outputs).collect()) == [("topic_a", 4, "corrupt"), ("topic_b", 4, "corrupt")]
     verdict = read_latest_verdict(spark, outputs).collect()[0]
     assert verdict["row_count"] == len(expected)
 

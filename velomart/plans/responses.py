@@ -28,14 +28,22 @@ def suppress(
     key: str = "feed",
     order: str = "seq",
     body: str = "body",
+    remembered: DataFrame | None = None,
 ) -> DataFrame:
     """Rows whose ``body`` differs from the previous remaining body of their ``key``, in
     ``order`` (a numeric column); NULL bodies are discarded first. Bodies are compared by their
-    SHA-256 digest, so each body is shuffled once, with its own row."""
+    SHA-256 digest, so each body is shuffled once, with its own row.
+
+    The first body of a key is compared with '', or with that of which ``remembered`` (the key and a
+    ``digest``) has the digest."""
     bodies = responses.where(F.col(body).isNotNull()).withColumn("_digest", F.sha2(F.col(body), 256))
     with_prev = previous_in_order(bodies, (key,), order, "_digest", "_prev", bucket_size)
-    kept = with_prev.where(F.col("_digest") != F.coalesce(F.col("_prev"), F.sha2(F.lit(""), 256)))
-    return kept.drop("_digest", "_prev", "_prev_order")
+    before = [F.col("_prev"), F.sha2(F.lit(""), 256)]
+    if remembered is not None:
+        with_prev = with_prev.join(broadcast_if_small(remembered.select(key, F.col("digest").alias("_remembered"))), key, "left")
+        before.insert(1, F.col("_remembered"))
+    kept = with_prev.where(F.col("_digest") != F.coalesce(*before))
+    return kept.drop("_digest", "_prev", "_prev_order", "_remembered")
 
 
 def stamp(responses: DataFrame, registry: DataFrame, message_id: Column | None = None, now: Column | None = None) -> DataFrame:

@@ -44,13 +44,13 @@ def scan_marts(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def scan_snapshot_reads(spark: SparkSession, root: str) -> DataFrame:
-    """Kept snapshot reads under ``root``: a file in ``root/<mart>/read_at=<epoch micros>/``
-    holds the mart as read at that instant. Returns mart, read_at and the text columns."""
+    """Kept snapshot reads under ``root``: a file in ``root/<mart>/read_at=<epoch micros>/``, or with ``mart=<mart>``
+    as ``write_snapshots`` names the folder, holds the mart as read at that instant. Returns mart, read_at and the text columns."""
     df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("recursiveFileLookup", "true").csv(root)
     folder = _folder_of_file(root)
     mart = F.regexp_extract(folder, r"^(.*)/read_at=[0-9]+$", 1)
     micros = F.regexp_extract(folder, r"/read_at=([0-9]+)$", 1).cast("long")
-    return df.select(mart.alias("mart"), F.timestamp_micros(micros).alias("read_at"), *STATUS_COLUMNS)
+    return df.select(_mart_of_folder(mart).alias("mart"), F.timestamp_micros(micros).alias("read_at"), *STATUS_COLUMNS)
 
 
 def typed_value(column: str, text: Column) -> Column:
@@ -81,6 +81,12 @@ def _folder_of_file(prefix: str = "") -> Column:
     return F.when(folder.startswith(base), F.substring(folder, len(base) + 1, 1 << 20)).otherwise(folder) if base else folder
 
 
+def _mart_of_folder(folder: Column) -> Column:
+    """The mart that a folder stands for: its path, or what follows ``mart=`` with escaped characters put back."""
+    named = F.url_decode(F.replace(F.regexp_extract(folder, "^/?mart=(.*)$", 1), F.lit("+"), F.lit("%2B")))
+    return F.when(folder.rlike("^/?mart="), named).otherwise(folder)
+
+
 def declare_snapshot_table(spark: SparkSession, name: str, location: str, mart_prefix: str = "") -> DataFrame:
     """Register ``name`` as an external CSV table over the snapshot files under ``location``
     (header, every column declared as text, nested mart folders read recursively) and
@@ -94,7 +100,7 @@ def declare_snapshot_table(spark: SparkSession, name: str, location: str, mart_p
         f"CREATE TABLE {name} ({columns}) USING csv "
         f"OPTIONS ({rendered}, 'quote' '\"', 'escape' '\"') LOCATION '{location}'"
     )
-    text = spark.table(name).select(_folder_of_file(mart_prefix).alias("mart"), *STATUS_COLUMNS)
+    text = spark.table(name).select(_mart_of_folder(_folder_of_file(mart_prefix)).alias("mart"), *STATUS_COLUMNS)
     typed = typed_snapshot(text)
     typed.createOrReplaceTempView(f"{name}_typed")
     return typed

@@ -1,19 +1,18 @@
 """The mart as a long-running stream, and the same stream with a content check per batch.
 
-The query holds one state row per location (and one per bad record) in Spark's state
-store and emits all of it after every micro-batch (complete output mode); there is no
-watermark, so late records are accepted at any lateness, an older row never replaces
-a newer one, and nothing expires. Each micro-batch rewrites the whole CSV snapshot, a
-typed Parquet copy of the mart and the quarantine list. The checkpoint holds the
-offsets and the state, so a restart resumes where the last completed batch ended.
-
-Complete mode re-emits every location on every batch, so the cost per batch grows
-with the number of locations (thousands to millions), not with the records.
+Each micro-batch is reduced to the newest row of its locations and its bad records, in one pass. The newest rows are
+folded into those kept from the batch before, one row per location; there is no watermark, so late records are
+accepted at any lateness, an older row never replaces a newer one, and nothing expires. Then the batch rewrites the
+whole CSV snapshot and a typed Parquet copy of the mart. Bad records are listed once, in a folder for their batch, and
+are not carried along. The checkpoint holds the offsets and the kept rows, so a restart resumes where the last
+completed batch ended, and a repeated batch replaces its own output.
+
+Every batch rewrites all locations, so its cost grows with the number of locations (thousands to millions), not with
+the records seen so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +21,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velomart.operators.checks import content_report
-from velomart.operators.latest import rejected_timestamps
-from velomart.plans.mart import classified_records, mart_with_quarantine, split_mart
-from velomart.schemas import STATUS_COLUMNS, STATUS_SCHEMA
+from velomart.operators.latest import LOCATION, latest_per_key, publish_latest, rejected_timestamps
+from velomart.plans.mart import MART_TIEBREAK, classified_records, mart_with_quarantine
+from velomart.schemas import SOURCE_COLUMNS, STATUS_COLUMNS, STATUS_SCHEMA
 from velomart.sinks.snapshot import replace_parquet, write_snapshot
 from velomart.sources.snapshots import scan_snapshot
 from velomart.sources.topics import TopicLog, read_topic_stream
+from velomart.streaming.kept import KeptTable
 
 
 @dataclass(frozen=True)
@@ -47,26 +47,31 @@ def _trigger_kwargs(trigger: dict | None) -> dict:
     return trigger if trigger is not None else {"processingTime": "10 seconds"}
 
 
-def mart_batch_writer(outputs: MartOutputs, single_file: bool = False, on_published: Callable | None = None):
-    """The function run on every micro-batch of the complete mart state."""
+def mart_batch_writer(outputs: MartOutputs, feeds: DataFrame, checkpoint: str, single_file: bool = False, spread_partitions: int | None = None):
+    """The function run on every micro-batch of topic records."""
+    kept = KeptTable(f"{checkpoint}/locations", f"{STATUS_SCHEMA.toDDL()}, topic string, partition int, offset long, pos int")
 
-    def write(state: DataFrame, batch_id: int) -> None:
-        state = state.persist()
+    def write(records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        if spread_partitions:
+            records = records.repartition(spread_partitions)
+        fresh = mart_with_quarantine(classified_records(records, feeds)).persist()
         try:
-            mart, bad = split_mart(state)
-            write_snapshot(mart, outputs.snapshot, single_file=single_file)
-            replace_parquet(mart, outputs.table)
-            replace_parquet(bad, outputs.quarantine)
-            if outputs.lost:
-                replace_parquet(rejected_timestamps(state.where(F.col("reason").isNull())), outputs.lost)
-            if outputs.verdicts:
-                written = scan_snapshot(state.sparkSession, outputs.snapshot)
-                # One folder per batch: a retried batch replaces its own verdict.
-                replace_parquet(content_report(written), f"{outputs.verdicts.rstrip('/')}/batch_id={batch_id}")
-            if on_published:
-                on_published(batch_id)
+            bad = fresh.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+            bad.write.mode("overwrite").parquet(f"{outputs.quarantine}/batch={batch_id}")
+            known = fresh.where(F.col("reason").isNull()).select(*STATUS_COLUMNS, *SOURCE_COLUMNS).unionByName(kept.after(spark, batch_id - 1))
+            newest = kept.replace(latest_per_key(known, LOCATION, "last_updated", MART_TIEBREAK), batch_id)
         finally:
-            state.unpersist()
+            fresh.unpersist()
+        mart = publish_latest(newest)
+        write_snapshot(mart, outputs.snapshot, single_file=single_file)
+        replace_parquet(mart, outputs.table)
+        if outputs.lost:
+            replace_parquet(rejected_timestamps(newest), outputs.lost)
+        if outputs.verdicts:
+            written = scan_snapshot(spark, outputs.snapshot)
+            # One folder per batch: a retried batch replaces its own verdict.
+            replace_parquet(content_report(written), f"{outputs.verdicts.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
@@ -88,10 +93,7 @@ def start_station_mart_stream(
     one file per topic); with Kafka, prefer the source's ``minPartitions``.
     """
     messages = records.select("value", "topic", "partition", "offset")
-    if spread_partitions:
-        messages = messages.repartition(spread_partitions)
-    state = mart_with_quarantine(classified_records(messages, feeds))
-    writer = state.writeStream.outputMode("complete").foreachBatch(mart_batch_writer(outputs, single_file))
+    writer = messages.writeStream.foreachBatch(mart_batch_writer(outputs, feeds, checkpoint, single_file, spread_partitions))
     writer = writer.option("checkpointLocation", checkpoint).trigger(**_trigger_kwargs(trigger))
     if query_name:
         writer = writer.queryName(query_name)
@@ -131,6 +133,11 @@ def read_mart_table(spark: SparkSession, outputs: MartOutputs) -> DataFrame:
     return spark.read.parquet(outputs.table)
 
 
+def read_quarantine(spark: SparkSession, outputs: MartOutputs) -> DataFrame:
+    """Every bad record so far with its reason."""
+    return spark.read.schema("topic string, partition int, offset long, reason string").parquet(outputs.quarantine).drop("batch")
+
+
 def read_latest_verdict(spark: SparkSession, outputs: MartOutputs) -> DataFrame:
     """The content check of the snapshot written by the latest batch."""
     verdicts = spark.read.parquet(outputs.verdicts)

@@ -4,9 +4,6 @@ Each topic's arrivals are kept as spans of activity, between which it was silent
 is first narrowed to the first and last arrival of each topic and stretch of the limit's length, within which no
 silence fits, and then merged into the spans. A late record that falls into a silence becomes a span or joins one, so
 it shortens, splits or removes the alarm however late it comes. What is kept grows with silences, not with records.
-
-Spans are written by turns to two folders. A batch that is repeated after a failure starts from the spans of the batch
-before it, so no restart loses or doubles an alarm.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from velomart.functions.timestamps import utc_instant
 from velomart.session import path_exists
 from velomart.sinks.snapshot import replace_parquet
+from velomart.streaming.kept import KeptTable
 
 # A mart counts as stale from this age on.
 SILENCE_MINUTES = 6
@@ -47,30 +45,22 @@ def start_silence_stream(
 ) -> StreamingQuery:
     """Watch a stream of topic records. After every micro-batch ``output/alarms`` holds all silences up to then, each
     once; ``read_silences`` tells them for any moment, also when no topic sends anything."""
-    limit = minutes * 60_000_000
+    limit, kept = minutes * 60_000_000, KeptTable(f"{output}/spans", SPANS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         at = F.unix_micros("timestamp")
         fresh = batch.groupBy("topic", F.floor(at / limit).alias("stretch")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-        fresh = fresh.select("topic", "first", "last")
-        if batch_id:
-            fresh = fresh.unionAll(spark.read.schema(SPANS).parquet(_spans_path(output, batch_id - 1)))
-        replace_parquet(merge_spans(fresh, limit), _spans_path(output, batch_id))
-        replace_parquet(silences(spark.read.schema(SPANS).parquet(_spans_path(output, batch_id)), now, minutes), f"{output}/alarms")
+        fresh = fresh.select("topic", "first", "last").unionAll(kept.after(spark, batch_id - 1))
+        spans = kept.replace(merge_spans(fresh, limit), batch_id)
+        replace_parquet(silences(spans, now, minutes), f"{output}/alarms")
         replace_parquet(spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")), f"{output}/latest")
 
     writer = records.select("topic", "timestamp").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger if trigger is not None else {"processingTime": "1 minute"})).start()
 
 
-def _spans_path(output: str, batch_id: int) -> str:
-    return f"{output}/spans/{'even' if batch_id % 2 == 0 else 'odd'}"
-
-
 def read_silences(spark: SparkSession, output: str, now: str | None = None, minutes: int = SILENCE_MINUTES) -> DataFrame:
     """All silences up to ``now`` from what the stream has seen so far; empty before its first batch."""
-    if not path_exists(spark, f"{output}/latest"):
-        return silences(spark.createDataFrame([], SPANS), now, minutes)
-    latest = spark.read.parquet(f"{output}/latest").first()["batch"]
-    return silences(spark.read.schema(SPANS).parquet(_spans_path(output, latest)), now, minutes)
+    latest = spark.read.parquet(f"{output}/latest").first()["batch"] if path_exists(spark, f"{output}/latest") else -1
+    return silences(KeptTable(f"{output}/spans", SPANS).after(spark, latest), now, minutes)

@@ -1,71 +1,60 @@
 """Change suppression across micro-batches, and the producer stream built on it.
 
-Per feed, the state holds the SHA-256 digest of the last body let through (initially
-the digest of '', so a leading empty body is dropped). Within a micro-batch a feed's
-rows are taken in poll order; across batches, in arrival order. A body equal to the
-remembered one is dropped; any other body is emitted and becomes the remembered one.
-
-State is checkpointed with the query, so after a restart the first body equal to the
-last one sent before the stop is not sent again. When writing a batch fails, the batch
-is retried from the state of the previous batch, so the remembered body only moves
-with a successful publish.
-
-Each feed's rows of one micro-batch are processed together in one task, so batches are
-bounded with ``max_per_trigger`` on the source.
+Each micro-batch runs the comparison of ``plans.responses.suppress``, over bounded ranges of poll numbers, so that a
+feed with very many responses is spread over tasks and no body leaves the JVM. From one batch to the next only the
+SHA-256 digest of each feed's last body is kept (at first that of '', so a leading empty body is dropped). Within a
+batch a feed's rows are taken in poll order; across batches, in arrival order.
+
+A dropped body equals the one before it, so comparing with the last body seen is the same as comparing with the last
+one let through. The digests move on only after a batch was written: when that fails, or after a stop, the batch is
+repeated from the digests of the batch before it.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from velomart.functions.envelope import envelope_text
-from velomart.operators.joins import broadcast_if_small
+from velomart.plans.responses import stamp, suppress, wrap
 from velomart.sinks.topics import TopicTarget, publish
+from velomart.streaming.kept import KeptTable
 
-EMPTY_DIGEST = hashlib.sha256(b"").hexdigest()
-OUTPUT_SCHEMA = "feed string, seq long, fetched_at timestamp, body string, content_length long"
-STATE_SCHEMA = "digest string"
+COLUMNS = "feed string, seq long, fetched_at timestamp, body string"
 
 
-def suppress_stream(responses: DataFrame) -> DataFrame:
-    """A stream of the responses that change suppression lets through (append mode)."""
-    rows = responses.where(F.col("body").isNotNull()).withColumn("_digest", F.sha2(F.col("body"), 256))
-    empty_digest = EMPTY_DIGEST
+def start_suppression_stream(responses: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Call ``write`` with the responses that each micro-batch lets through, and the batch's number. A repeated batch has
+    the same number."""
+    kept = KeptTable(f"{checkpoint}/last_bodies", "feed string, digest string")
 
-    # Defined here so that it ships to the executors by value, without this package.
-    def suppress_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks), ignore_index=True)
-        batch = batch.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-        remembered = state.get[0] if state.exists else empty_digest
-        # A dropped row equals the one before it, so comparing each row with its predecessor
-        # (the first with the remembered digest) is the same as comparing with the last kept.
-        digests = batch["_digest"].reset_index(drop=True)
-        previous = digests.shift(1)
-        if len(digests):
-            previous.iloc[0] = remembered
-            state.update((digests.iloc[-1],))
-        kept = batch.reset_index(drop=True)[(digests != previous).to_numpy()]
-        yield kept[["feed", "seq", "fetched_at", "body", "content_length"]]
+    def run(batch: DataFrame, batch_id: int) -> None:
+        before = kept.after(batch.sparkSession, batch_id - 1)
+        write(suppress(batch, remembered=before), batch_id)
+        bodies = batch.where(F.col("body").isNotNull())
+        last = bodies.groupBy("feed").agg(F.max_by(F.sha2("body", 256), "seq").alias("digest"))
+        kept.replace(last.unionByName(before.join(last, "feed", "left_anti")), batch_id)
 
-    return rows.groupBy("feed").applyInPandasWithState(
-        suppress_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    writer = responses.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger if trigger is not None else {"processingTime": "10 seconds"})).start()
 
 
 def start_suppression(
     responses: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append the rows let through to a Parquet table, checkpointing offsets and state."""
-    kept = suppress_stream(responses).select("feed", "seq", "fetched_at", "body")
-    writer = kept.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger if trigger is not None else {"processingTime": "10 seconds"})).start(output)
+    """Add the rows let through to a Parquet table with a folder for each batch, which a repeated batch replaces."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.select("feed", "seq", "fetched_at", "body").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return start_suppression_stream(responses, write, checkpoint, trigger)
+
+
+def read_suppressed(spark: SparkSession, output: str) -> DataFrame:
+    """All rows let through so far."""
+    return spark.read.schema(COLUMNS).parquet(output).drop("batch")
 
 
 def start_producer(
@@ -78,21 +67,8 @@ def start_producer(
     """Suppress unchanged responses, stamp each kept one with its producer id, declared size, a
     fresh message id and the publish time, wrap it in the envelope and publish it to its
     feed's topic. ``registry`` maps feed to producer_id and topic (a small static table)."""
-    registry = broadcast_if_small(registry.select("feed", "producer_id", "topic"))
-
-    def publish_batch(kept: DataFrame, batch_id: int) -> None:
-        stamped = kept.join(registry, "feed", "left").select(
-            "*",
-            F.coalesce(F.col("content_length"), F.lit(-1)).cast("long").alias("size"),
-            F.expr("uuid()").alias("message_id"),
-            F.unix_millis(F.current_timestamp()).alias("ingestion_time"),
-        )
-        text = envelope_text(F.col("producer_id"), F.col("size"), F.col("message_id"), F.col("ingestion_time"), F.col("body"))
-        envelopes = stamped.select(
-            "topic", F.encode("message_id", "UTF-8").alias("key"), F.encode(text, "UTF-8").alias("value"), "feed", "seq"
-        )
-        publish(envelopes, target, batch_id)
-
-    writer = suppress_stream(responses).writeStream.outputMode("append").foreachBatch(publish_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger if trigger is not None else {"processingTime": "10 seconds"})).start()
+
+    def publish_batch(rows: DataFrame, batch_id: int) -> None:
+        publish(wrap(stamp(rows, registry)).select("topic", "key", "value", "feed", "seq"), target, batch_id)
+
+    return start_suppression_stream(responses, publish_batch, checkpoint, trigger)
