@@ -26,9 +26,10 @@ from velomart.llm.words import mix64, shingle_sets, sums_by_row, text_slices
 from velomart.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# 5 coordinates per band and 16 bands: a pair at similarity 0.85 is missed once in 11,000 times, at 0.8 once in 600.
-BAND_ROWS = 5
-BANDS = 16
+# 8 coordinates per band and 32 bands: a pair at similarity 0.85 is missed once in 26,000 times, at 0.8 once in 360.
+# At 0.5, where links would chain unrelated texts into large groups of candidates, one pair in eight becomes a candidate.
+BAND_ROWS = 8
+BANDS = 32
 # Shingles that one verification task holds; larger groups are cut into parts.
 GROUP_SHINGLES = 2_000_000
 
