@@ -31,3 +31,25 @@ def test_stream_launcher_archives_every_record(spark, sf001, scratch):
     subprocess.run(command, check=True, cwd=repo, env=env, capture_output=True, timeout=600)
     archived = spark.read.parquet(root).count()
     assert archived == spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).count()
+
+
+def test_stream_launcher_lists_silences_and_missed_messages(spark, sf001, scratch):
+    from velomart.streaming import run
+    from velomart.streaming.silence import read_silences
+
+    spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).write.partitionBy("topic").parquet(f"{scratch}/log")
+    common = ["--once", "--checkpoint"]
+    assert run.main(["silence", "--feeds", os.path.join(sf001, "feeds.parquet"), "--log-folder", f"{scratch}/log", "--out", f"{scratch}/silences", *common, f"{scratch}/c1"]) == 0
+    assert read_silences(spark, f"{scratch}/silences").count() > 0
+    for name, folder in (("send_log", "sent"), ("append_log", "appended")):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(f"{scratch}/{folder}")
+    assert run.main(["audit", "--sent", f"{scratch}/sent", "--appended", f"{scratch}/appended", "--out", f"{scratch}/missed", *common, f"{scratch}/c2"]) == 0
+
+
+def test_declared_table_is_in_the_catalog(spark, sf001, scratch):
+    from velomart.plans import status
+    from velomart.sinks.snapshot import write_snapshot
+
+    write_snapshot(status.latest_per_location(spark, sf001).drop("feed", "source_offset", "source_pos"), f"{scratch}/marts/one")
+    assert cli.main(["declare_table", "declared_marts", f"{scratch}/marts"]) == 0
+    assert spark.table("declared_marts_typed").where("mart = '/one'").count() > 0

@@ -2,8 +2,10 @@
 (nulls, repeated rows, repeated keys)."""
 
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import assert_same, duck_rows
 from velomart.plans import archive, archive_sql, availability, availability_sql, changes, changes_sql, mart, mart_sql, monitoring, monitoring_sql, responses, responses_sql
@@ -122,10 +124,15 @@ def test_stamp_metadata(spark, sf001):
     assert len(rows) == raw[0][0]
     assert len({r["message_id"] for r in rows}) == len(rows)
     assert all(r["size"] == -1 or r["size"] >= 0 for r in rows)
+    _, producers = duck_rows("SELECT feed, producer_id FROM feeds", sf001)
+    assert all(r["producer_id"] == dict(producers)[r["feed"]] for r in rows)
+    assert len({r["ingestion_time"] for r in rows}) == 1 and abs(rows[0]["ingestion_time"] / 1000 - time.time()) < 600
 
 
 def test_snapshot_sink_round_trip(spark, sf001):
     back = status.snapshot_sink(spark, sf001)
     latest = status.latest_per_location(spark, sf001)
-    assert back.count() == latest.count()
     assert all(t == "string" for _, t in back.dtypes)
+    # An empty text and NULL are both read back as NULL.
+    texts = latest.select([F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in back.columns])
+    assert back.exceptAll(texts).isEmpty() and texts.exceptAll(back).isEmpty()

@@ -13,8 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from velomart.plans import mart, monitoring, responses, snapshots, status, topics
+from velomart.plans import activity, archive, availability, changes, mart, monitoring, responses, snapshots, status, timelines, topics
 from velomart.session import configure_session
+from velomart.sources.snapshots import declare_snapshot_table
 
 JOBS = {
     "station_mart": mart.station_mart,
@@ -68,6 +69,22 @@ JOBS = {
     "wrap_envelope": responses.wrap_envelope,
     "topic_sink": responses.topic_sink,
     "ingest_responses": responses.ingest_responses,
+    "feed_poll_gaps": responses.feed_poll_gaps,
+    "feed_schema_report": topics.feed_schema_report,
+    "nearest_available_bikes": mart.nearest_available_bikes,
+    "station_versions": timelines.station_versions,
+    "stockout_periods": timelines.stockout_periods,
+    "daily_availability_profile": availability.daily_availability_profile,
+    "feed_inventory_timeline": availability.feed_inventory_timeline,
+    "stockout_peaks": availability.stockout_peaks,
+    "location_demand": availability.location_demand,
+    "weekly_active_locations": activity.weekly_active_locations,
+    "snapshot_changes": changes.snapshot_changes,
+    "archive_replay_window": archive.archive_replay_window,
+    "compact_archive": archive.compact_archive,
+    "reconcile_archive": archive.reconcile_archive,
+    "repair_archive": archive.repair_archive,
+    "check_mart_folders": monitoring.check_mart_folders,
 }
 
 
@@ -92,11 +109,25 @@ def check_folders(argv: list[str]) -> int:
     return 0
 
 
+def declare_table(argv: list[str]) -> int:
+    """Register the served table over published mart folders in the session's catalog and show its first rows."""
+    parser = argparse.ArgumentParser(prog="velomart declare_table")
+    parser.add_argument("name")
+    parser.add_argument("location", help="folder with the mart folders")
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("velomart-declare_table").config("spark.ui.enabled", "false")
+    declare_snapshot_table(configure_session(builder.getOrCreate()), args.name, args.location, mart_prefix=args.location).show(20, truncate=False)
+    return 0
+
+
+COMMANDS = {"check_folders": check_folders, "declare_table": declare_table}
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
-    if argv[:1] == ["check_folders"]:
-        return check_folders(argv[1:])
-    parser = argparse.ArgumentParser(prog="velomart", epilog="To check mart folders on disk: velomart check_folders FOLDER...")
+    if argv and argv[0] in COMMANDS:
+        return COMMANDS[argv[0]](argv[1:])
+    parser = argparse.ArgumentParser(prog="velomart", epilog="Also: velomart check_folders FOLDER... and velomart declare_table NAME LOCATION")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet here")
