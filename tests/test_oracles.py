@@ -66,6 +66,7 @@ CASES = [
     (availability.feed_inventory_timeline, availability_sql.FEED_INVENTORY_TIMELINE_SQL),
     (availability.stockout_peaks, availability_sql.STOCKOUT_PEAKS_SQL),
     (availability.location_demand, availability_sql.LOCATION_DEMAND_SQL),
+    (availability.status_at_reads, availability_sql.STATUS_AT_READS_SQL),
     (changes.snapshot_changes, changes_sql.SNAPSHOT_CHANGES_SQL),
     (archive.repair_archive, archive_sql.REPAIR_ARCHIVE_SQL),
     (archive.archive_replay_window, archive_sql.ARCHIVE_REPLAY_WINDOW_SQL),

@@ -78,6 +78,7 @@ JOBS = {
     "feed_inventory_timeline": availability.feed_inventory_timeline,
     "stockout_peaks": availability.stockout_peaks,
     "location_demand": availability.location_demand,
+    "status_at_reads": availability.status_at_reads,
     "weekly_active_locations": activity.weekly_active_locations,
     "snapshot_changes": changes.snapshot_changes,
     "archive_replay_window": archive.archive_replay_window,

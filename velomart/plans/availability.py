@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart.functions.timestamps import utc_instant
+from velomart.operators.joins import broadcast_if_small
 from velomart.operators.ordered import next_in_order, previous_in_order
 from velomart.plans.timelines import DAY_MICROS, exact_location, observations, stockouts
 from velomart.sources.tables import read_table
@@ -131,3 +132,33 @@ def location_demand(spark: SparkSession, tables_dir: str, smoothing: float = SMO
     # The first hour has no level before it and counts in full.
     expected = total * smoothing + aged(F.col("first.x"), F.col("first.hour")) * left
     return found.select("_key.*", F.timestamp_micros(F.col("last") * HOUR_MICROS).alias("last_hour"), expected.alias("expected_taken"))
+
+
+def states_at(seen: DataFrame, moments: DataFrame, range_micros: int = DAY_MICROS) -> DataFrame:
+    """For every ``moment`` (microseconds) the newest row of ``seen`` of each location at or before it, in one pass.
+
+    ``seen`` comes from ``observations``. A row holds until the location's next one. Rows and moments meet by ranges of
+    time, in which each row stands for as long as it holds, so no moment is compared with the whole history.
+    """
+    part = F.floor(F.col("moment") / range_micros).cast("long")
+    moments = moments.select("moment").distinct().withColumn("part", part)
+    first, last = moments.agg(F.min("part"), F.max("part")).first()
+    if first is None:
+        return next_in_order(seen, ("_key",), "_instant", "_next", range_micros).limit(0).withColumn("moment", F.lit(None).cast("long"))
+    spans = next_in_order(seen, ("_key",), "_instant", "_next", range_micros)
+    begin = F.greatest(F.floor(F.col("_instant") / range_micros).cast("long"), F.lit(first))
+    end = F.least(F.coalesce(F.floor(F.col("_next") / range_micros).cast("long"), F.lit(last)), F.lit(last))
+    spans = spans.where(begin <= end).withColumn("part", F.explode(F.sequence(begin, end)))
+    held = (F.col("moment") >= F.col("_instant")) & (F.col("_next").isNull() | (F.col("moment") < F.col("_next")))
+    return spans.join(broadcast_if_small(moments), "part").where(held).drop("part")
+
+
+def status_at_reads(spark: SparkSession, tables_dir: str, range_micros: int = DAY_MICROS) -> DataFrame:
+    """For every instant at which a snapshot was read, what each location's newest observation said at that instant, to
+    compare published marts with what was known."""
+    reads = read_table(spark, tables_dir, "snapshot_rows").select(F.unix_micros("read_at").alias("moment"))
+    seen = _observed(spark, tables_dir, F.col("feed"), F.col("station_id"), F.col("bikes_available"), F.col("docks_available"))
+    return states_at(seen, reads, range_micros).select(
+        F.timestamp_micros("moment").alias("read_at"), "_key.*", "feed", "station_id", "bikes_available", "docks_available",
+        F.timestamp_micros("_instant").alias("observed_at"),
+    )

@@ -3,7 +3,7 @@
 from velomart.plans.timelines_sql import OBSERVED_SQL
 
 _SEEN = OBSERVED_SQL + """, seen AS (
-  SELECT latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, feed, bikes_available, docks_available, instant FROM timed
+  SELECT latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, feed, bikes_available, docks_available, station_id, instant FROM timed
   WHERE instant IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY latitude + 0.0, longitude + 0.0, instant ORDER BY source_offset DESC, source_pos DESC) = 1
 ), spans AS (
@@ -60,3 +60,9 @@ STOCKOUT_PEAKS_SQL = OBSERVED_SQL + """, seen AS (
 SELECT feed, kind, CAST(level AS BIGINT) AS peak, t AS peak_from, following AS peak_until
 FROM levels QUALIFY row_number() OVER (PARTITION BY feed, kind ORDER BY level DESC, t) = 1
 """
+
+STATUS_AT_READS_SQL = _SEEN + """
+SELECT read_at, latitude, longitude, feed, station_id, bikes_available, docks_available, instant AS observed_at
+FROM (SELECT DISTINCT read_at FROM snapshot_rows) JOIN spans
+  ON instant <= timezone('UTC', read_at) AND (following IS NULL OR following > timezone('UTC', read_at))
+"""
