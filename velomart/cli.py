@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from velomart.plans import activity, archive, availability, changes, mart, monitoring, responses, snapshots, status, timelines, topics
+from velomart.plans import activity, archive, areas, availability, changes, mart, monitoring, responses, snapshots, status, timelines, topics
 from velomart.session import configure_session
 from velomart.sources.snapshots import declare_snapshot_table
 
@@ -79,6 +79,7 @@ JOBS = {
     "stockout_peaks": availability.stockout_peaks,
     "location_demand": availability.location_demand,
     "status_at_reads": availability.status_at_reads,
+    "history_by_area": areas.history_by_area,
     "weekly_active_locations": activity.weekly_active_locations,
     "snapshot_changes": changes.snapshot_changes,
     "archive_replay_window": archive.archive_replay_window,
