@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from velomart.llm import elias_fano, quality, segmentations
-from velomart.llm.bitmaps import with_listed
+from velomart.llm.bitmaps import hash_bits, may_hold, with_listed
 from velomart.llm.components import connected_components
 from velomart.llm.exact_copies import exact_copies
-from velomart.llm.language_model import count_models, score_documents, vocabulary
+from velomart.llm.language_model import score_documents
 from velomart.llm.line_templates import drop_recurring_lines
 from velomart.llm.mixing import mix_sources
 from velomart.llm.near_copies import near_copies
@@ -284,17 +284,53 @@ def test_quality_and_language_scores(spark, empty):
     assert score_documents(empty, labels).count() == 0
 
 
-def test_word_pairs_are_counted_exactly(spark, docs, texts):
-    marked = docs.selectExpr("cast(doc_id % 2 as int) half", "doc_id % 3 = 0 and doc_id < 30 wanted", "text")
-    models = count_models(marked, vocabulary(docs))
-    expected = collections.Counter()
-    for i, t in enumerate(texts):
-        for pair in itertools.pairwise(WORD.findall(lower(t))):
-            expected[(i * 3 % 2, 1, pair)] += 1
-            if i * 3 < 30:
-                expected[(i * 3 % 2, 0, pair)] += 1
-    found = [n for n in models.doubles.ravel().tolist() if n]
-    assert sorted(found) == sorted(expected.values())
+@pytest.mark.parametrize("frequent", [0, 40, 1_000_000])
+def test_language_model_losses_equal_brute_force(spark, docs, texts, frequent):
+    """However many counts the tasks hold, each document is scored by all words of all others."""
+    split = [WORD.findall(lower(t)) for t in texts]
+    wanted = {i for i in range(len(texts)) if i % 3 == 0}
+    distinct = len({w for found in split for w in found})
+
+    def loss(i, members):
+        single, double = collections.Counter(), collections.Counter()
+        for j in members - {i}:
+            single.update(split[j])
+            double.update(itertools.pairwise(split[j]))
+        total, size = 0, max(single.total(), 1)
+        for before, word in zip([None, *split[i]], split[i]):
+            total -= np.log(0.6 * double[before, word] / max(single[before], 1) + 0.39 * single[word] / size + 0.01 / distinct)
+        return total / len(split[i])
+
+    ids = spark.createDataFrame([(i * 3,) for i in [*wanted, 0]], "doc_id long")
+    found = {r.id // 3: r for r in score_documents(docs, ids, frequent=frequent).collect()}
+    assert len(found) == len(texts)
+    for i, row in found.items():
+        assert row.n_words == len(split[i])
+        if not split[i]:
+            assert row.target_loss is row.background_loss is row.difference is None
+            continue
+        target, background = loss(i, wanted), loss(i, set(range(len(texts))))
+        assert (row.target_loss, row.background_loss, row.difference) == pytest.approx((target, background, target - background), abs=1e-9)
+
+
+def test_language_scores_of_repeated_and_null_rows(spark):
+    """Rows that repeat an id and text see each other's words; null ids are scored like others."""
+    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None), (2, "x y z"), (2, "q")]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1,)], "doc_id long")).collect()
+    assert len(found) == len(rows)
+    same = [r for r in found if r.id == 1]
+    assert same[0] == same[1]
+    [alone] = [r for r in found if r.id == 2 and r.n_words == 3]
+    assert same[0].background_loss < alone.background_loss
+
+
+def test_bitmap_grows_with_its_hashes(spark):
+    few, many = (spark.range(n).selectExpr("xxhash64(id) h") for n in (10, 3_000_000))
+    assert len(hash_bits(few, "h")) < len(hash_bits(many, "h"))
+    bits = hash_bits(many, "h")
+    inside = many.limit(1000).toArrow()["h"].to_numpy()
+    outside = spark.range(4_000_000, 4_100_000).selectExpr("xxhash64(id) h").toArrow()["h"].to_numpy()
+    assert may_hold(bits, inside).all() and may_hold(bits, outside).mean() < 0.07
 
 
 def test_listed_ids_are_told_exactly(spark):

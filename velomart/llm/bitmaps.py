@@ -1,4 +1,4 @@
-"""Telling tasks which of many hashes another stage found, by a bitmap of fixed size.
+"""Telling tasks which of many hashes another stage found, by a bitmap of bounded size.
 
 Answers are exact for hashes that were found and may be wrong for a few others, so a bitmap of hashes serves
 to leave out most rows before a shuffle or an expensive step, never to decide a result. Bitmaps of integer ids are exact.
@@ -6,6 +6,7 @@ to leave out most rows before a shuffle or an expensive step, never to decide a
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +15,39 @@ from velomart.llm.stages import stored
 # Rows of 4 KiB, each for 32,768 bits: 4 MiB in all, whatever the input.
 PARTS = 1024
 BITS = PARTS * 32768
+# A bitmap for numpy grows with the hashes, up to 64 MiB.
+MOST_BITS = 1 << 29
 
 
-def _place(hashed: Column) -> Column:
+def _place(hashed: Column, bits: int = BITS) -> Column:
     """Bits are counted from 1, as the bitmap functions do."""
-    return F.pmod(hashed, F.lit(BITS)) + 1
+    return F.pmod(hashed, F.lit(bits)) + 1
 
 
-def bitmap_of(hashes: DataFrame, column: str) -> DataFrame:
+def bitmap_of(hashes: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     """A bitmap with the bit of every hash (a long) in ``column`` set."""
-    bit = _place(F.col(column))
+    bit = _place(F.col(column), bits)
     return hashes.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
 
 
+def hash_bits(hashes: DataFrame, column: str) -> np.ndarray:
+    """The same as packed bytes for ``may_hold``, with 16 bits or more for each row of ``hashes`` as far as
+    ``MOST_BITS`` allows. ``hashes`` is read twice, so it should be stored."""
+    bits = min(max(1 << (16 * hashes.count()).bit_length(), BITS), MOST_BITS)
+    packed = np.zeros(bits // 8, np.uint8)
+    for part in bitmap_of(hashes, column, bits).toLocalIterator():
+        start = (part["_part"] - 1) * 4096
+        packed[start : start + 4096] = np.frombuffer(part["_bits"], np.uint8)
+    return packed
+
+
+def may_hold(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the bitmap."""
+    # pmod of a signed long and of the same unsigned bits agree, since the number of bits is a power of two.
+    bit = hashes.view(np.uint64) & np.uint64(len(packed) * 8 - 1)
+    return (packed[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def with_membership(rows: DataFrame, hashed: Column, bitmap: DataFrame, out: str) -> DataFrame:
     """Add ``out``: whether the hash may be in the bitmap. A null hash is not."""
     placed = rows.withColumn("_bit", _place(hashed)).withColumn("_part", F.bitmap_bucket_number("_bit"))

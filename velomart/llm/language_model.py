@@ -1,13 +1,16 @@
 """Scoring documents by cross-entropy difference between a target and a background language model.
 
-Both are bigram models backed off to unigrams, counted over the same vocabulary: the background over
-all documents, the target over the wanted ones. A document's score is its mean loss per word under the
-target model minus that under the background model, so low scores read like the target.
-
-Documents are split in two halves by a hash of their id, and each is scored by models counted on the
-other half only; else a wanted document would look good just because its own words were counted.
-Spark counts every word and every bigram of the corpus exactly. The models keep the most frequent of
-them, so they fit in each task; all other bigrams are judged by their words alone.
+Both are bigram models mixed with unigrams over the same vocabulary, which is every word of the corpus: the
+background is counted over all documents, the target over the wanted ones. A document's score is its mean
+loss per word under the target model minus that under the background model, so low scores read like the
+target.
+
+Each document is scored by models without its own words; else a wanted document would look good just because
+it was counted. Its words are simply taken off the counts, so both models use the whole rest of the corpus.
+
+Spark counts every word and every bigram exactly. The most frequent counts are sent to all tasks. The others
+occur too rarely to make hot keys, and are joined to the documents that hold them. Counts of one need no join:
+without the document's own words nothing is left of them.
 """
 
 from __future__ import annotations
@@ -20,44 +23,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.bitmaps import with_listed
+from velomart.llm.bitmaps import hash_bits, may_hold, with_listed
 from velomart.llm.stages import stored
-from velomart.llm.words import Slice, sums_by_row, text_slices, word_hashes
+from velomart.llm.words import Slice, mix64, run_hashes, sums_by_row, text_slices, word_hashes
 from velomart.sources.tables import read_table
 
-VOCABULARY = 50_000
-PAIRS = 1_000_000
-PAIR_WEIGHT = 0.6
-# Words of a task that are counted together before they go out.
-FLUSH_WORDS = 4_000_000
+# Counts that every task holds; all others are joined.
+FREQUENT = 1_000_000
+# Shares of a word's chance that follow from the word before it, from the word alone, and from being any word.
+PAIR_WEIGHT, WORD_WEIGHT, ANY_WEIGHT = 0.6, 0.39, 0.01
+# Words and pairs of a task that are counted together before they go out.
+FLUSH = 8_000_000
+# Keys are hashes of 61 bits; those of pairs have this bit set as well.
+PAIR = 1 << 61
 
 
 class Models(NamedTuple):
-    """``words`` are sorted hashes and ``pairs`` sorted numbers of two words; their counts, ``singles`` and ``doubles``,
-    have the axes (half, target or background, word or pair) and one more place for all others."""
+    """``keys`` are sorted; ``counts`` and ``totals``, the number of all words, have the rows target and background."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    distinct: int
+
 
-    words: np.ndarray
-    singles: np.ndarray
-    pairs: np.ndarray
-    doubles: np.ndarray
+def _keys(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each word, and of each word with the one before it; -1 for the first word of a text."""
+    hashes = word_hashes(part)
+    pairs = np.full(len(hashes), -1, np.int64)
+    pairs[1:] = (run_hashes(hashes, 2) >> np.uint64(3)).view(np.int64) | PAIR
+    pairs[part.bounds[:-1][np.diff(part.bounds) > 0]] = -1
+    return (hashes >> np.uint64(3)).view(np.int64), pairs
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count words and pairs of texts: in wanted ones, and in all."""
     held, size = [], 0
 
-    def counted() -> pa.RecordBatch:
+    def counted() -> Iterator[pa.RecordBatch]:
         found, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "n"])
+        keys = found >> 1
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        columns = [keys[first], np.add.reduceat(times * (found & 1), first), np.add.reduceat(times, first)]
+        for at in range(0, len(first), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["key", "target", "n"])
 
     for batch in batches:
-        for part in text_slices(batch.column(0), lower=True):
-            held.append(word_hashes(part))
-            size += len(held[-1])
-            if size >= FLUSH_WORDS:
-                yield counted()
+        wanted = batch.column("wanted").to_numpy(zero_copy_only=False).astype(np.int64)
+        for part in text_slices(batch.column("text"), lower=True):
+            words, pairs = _keys(part)
+            own = np.repeat(wanted[part.first : part.first + part.rows], np.diff(part.bounds))
+            held += [words * 2 + own, (pairs * 2 + own)[pairs >= 0]]
+            size += 2 * len(words)
+            if size >= FLUSH:
+                yield from counted()
                 held, size = [], 0
-    if held:
-        yield counted()
+    if size:
+        yield from counted()
+
+
+def count_words_and_pairs(docs: DataFrame) -> DataFrame:
+    """(``key``, ``target``, ``n``) for every word and pair of ``docs`` (``text``, ``wanted``): how often wanted texts and all
+    texts have it."""
+    # Tasks have added up their rows, which are narrower than those of a partial aggregate.
+    counts = docs.select("text", "wanted").mapInArrow(_count, "key long, target long, n long").repartition("key")
+    return counts.groupBy("key").agg(F.sum("target").alias("target"), F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, key: str, size: int) -> DataFrame:
@@ -75,124 +105,105 @@ def most_frequent(counts: DataFrame, key: str, size: int) -> DataFrame:
     return counts
 
 
-def vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, about ``size``, sorted."""
-    counts = docs.select(text_col).mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found = most_frequent(stored(counts, "language_model"), "word", size).select("word").toArrow()["word"].to_numpy()
-    return np.sort(found.view(np.uint64))
-
+def _places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted ``table`` has each key, and whether it does."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
 
-def _numbered(part: Slice, words: np.ndarray) -> np.ndarray:
-    """Position of each word in the vocabulary; all other words share the number after the last."""
-    hashes = word_hashes(part)
-    place = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-    return np.where(words[place] == hashes, place, len(words)) if len(words) else np.zeros(len(hashes), np.int64)
 
+def _rare_keys(frequent, repeated):
+    """The keys of each document that occur again somewhere and are not among the frequent ones."""
 
-def _pairs(numbers: np.ndarray, part: Slice, words: int) -> np.ndarray:
-    """A number for each word with the one before it; -1 for the first word of a text."""
-    pairs = numbers.astype(np.int64)
-    pairs[1:] += numbers[:-1] * (words + 1)
-    pairs[part.bounds[:-1][np.diff(part.bounds) > 0]] = -1
-    return pairs
-
-
-def count_models(docs: DataFrame, words: np.ndarray, text_col: str = "text", size: int = PAIRS) -> Models:
-    """Count both models. ``docs`` has the columns ``half`` (0 or 1) and ``wanted`` beside the text."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-    names = ["t0", "b0", "t1", "b1"]
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc").to_numpy()
+            for part in text_slices(batch.column("text"), lower=True):
+                row = np.repeat(np.arange(part.first, part.first + part.rows), np.diff(part.bounds))
+                keys, row = np.concatenate(_keys(part)), np.concatenate((row, row))
+                near = (keys >= 0) & may_hold(repeated.value, keys)
+                keys, row = keys[near], row[near]
+                near = ~_places(frequent.value.keys, keys)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[near]), pa.array(ids[row[near]])], ["key", "doc"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = [], 0
+    return rare
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            found, times = np.unique(np.concatenate(held), return_counts=True)
-            columns = [found >> 2, found & 3, times]
-            for at in range(0, len(found), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["key", "own", "times"])
 
-        for batch in batches:
-            group = batch.column("half").to_numpy(zero_copy_only=False) * 2 + batch.column("wanted").to_numpy(zero_copy_only=False)
-            for part in text_slices(batch.column("text"), lower=True):
-                numbers = _numbered(part, shared.value)
-                pairs = _pairs(numbers, part, len(shared.value))
-                own = np.repeat(group[part.first : part.first + part.rows], np.diff(part.bounds)).astype(np.int64)
-                # Single words come first, then pairs.
-                held += [numbers * 4 + own, ((pairs + len(shared.value) + 1) * 4 + own)[pairs >= 0]]
-                waiting += len(numbers)
-                if waiting >= FLUSH_WORDS:
-                    yield from counted()
-                    held, waiting = [], 0
-        if held:
-            yield from counted()
-
-    rows = docs.select(F.col("half").cast("int"), F.col("wanted").cast("int"), F.col(text_col).alias("text"))
-    # Tasks have added up their rows, which are narrower than those of a partial aggregate.
-    counts = rows.mapInArrow(count, "key long, own long, times long").repartition("key").groupBy("key")
-    # Background counts hold all documents, target counts the wanted ones.
-    groups = zip(names, ([1], [0, 1], [3], [2, 3]))
-    counts = counts.agg(*(F.sum(F.when(F.col("own").isin(own), F.col("times")).otherwise(0)).alias(name) for name, own in groups))
-    counts = stored(counts.withColumn("n", F.col("b0") + F.col("b1")), "language_model")
-
-    def table(found: pa.Table, keys: np.ndarray, places: int) -> np.ndarray:
-        totals = np.zeros((4, places), np.float32)
-        totals[:, keys] = [found[c].to_numpy() for c in names]
-        return totals.reshape(2, 2, places)
-
-    single = F.col("key") <= len(words)
-    singles = counts.where(single).toArrow()
-    doubles = most_frequent(counts.where(~single), "key", size).toArrow().sort_by("key")
-    pairs = doubles["key"].to_numpy() - len(words) - 1
-    return Models(words, table(singles, singles["key"].to_numpy(), len(words) + 1), pairs, table(doubles, np.arange(len(pairs)), len(pairs) + 1))
-
-
-def losses(models: Models, part: Slice, half: np.ndarray) -> np.ndarray:
-    """Summed loss in nats of each row (columns: target, background), by the models of the other half."""
-    numbers = _numbered(part, models.words)
-    pairs, other = _pairs(numbers, part, len(models.words)), 1 - np.repeat(half, np.diff(part.bounds))
-    place = np.searchsorted(models.pairs, pairs)
-    place[np.append(models.pairs, -2)[place] != pairs] = len(models.pairs)
-    starts = part.bounds[:-1][np.diff(part.bounds) > 0]
-    out = np.zeros((part.rows, 2))
-    for m in range(2):
-        singles, doubles = models.singles[:, m], models.doubles[:, m]
-        alone = singles[other, numbers] + 0.5
-        alone /= (singles.sum(axis=1, dtype=np.float64) + 0.5 * singles.shape[1])[other]
-        before = np.empty(len(numbers), np.float64)
-        before[1:] = singles[other[1:], numbers[:-1]]
-        before[starts] = 0  # the first word is judged alone
-        after = doubles[other, place] / np.maximum(before, 1)
-        out[:, m] = sums_by_row(-np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone), part.bounds)
-    return out
-
-
-def score_documents(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``id``, ``n_words``, ``target_loss`` and ``background_loss`` per word, and their ``difference``.
+def losses(models: Models, part: Slice, wanted: np.ndarray, rare: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
+    """Summed loss in nats of each row (columns: target, background) under models without that row.
 
-    ``wanted`` lists the ids, integers, of the target documents; ids that repeat there count once. Texts without words
-    have null losses. Words outside the vocabulary count as one word. Other columns are ignored.
+    ``rare`` are sorted keys that ``models`` lacks, ``rare_counts`` their counts.
     """
-    half = F.pmod(F.xxhash64(id_col), F.lit(2))
-    marked = with_listed(docs.select(id_col, text_col), id_col, wanted, "_wanted")
-    marked = marked.select(half.alias("half"), F.col("_wanted").alias("wanted"), text_col)
-    models = count_models(marked, vocabulary(docs, text_col), text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sizes = np.diff(part.bounds)
+    row = np.repeat(np.arange(part.rows), sizes)
+    own = np.stack((wanted, np.ones(part.rows))).astype(np.float64)  # how much of a row each model has counted
+
+    def elsewhere(keys: np.ndarray) -> np.ndarray:
+        _, which, times = np.unique(mix64(keys.view(np.uint64) + mix64(row.astype(np.uint64))), return_inverse=True, return_counts=True)
+        counts = np.zeros((2, len(keys)))
+        place, hit = _places(models.keys, keys)
+        counts[:, hit] = models.counts[:, place[hit]]
+        left = np.flatnonzero(~hit)
+        place, hit = _places(rare, keys[left])
+        counts[:, left[hit]] = rare_counts[:, place[hit]]
+        return np.maximum(counts - times[which] * own[:, row], 0)
+
+    words, pairs = _keys(part)
+    alone, after = elsewhere(words), elsewhere(pairs)
+    before = np.ones_like(alone)
+    before[:, 1:] = np.maximum(alone[:, :-1], 1)
+    totals = np.maximum(models.totals[:, None] - sizes * own, 1)[:, row]
+    loss = -np.log(PAIR_WEIGHT * after / before + WORD_WEIGHT * alone / totals + ANY_WEIGHT / max(models.distinct, 1))
+    return np.stack([sums_by_row(one, part.bounds) for one in loss], axis=1)
+
+
+def _scores(frequent):
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            halves = batch.column("half").to_numpy(zero_copy_only=False)
+            wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column("text"), lower=True):
+                entries = batch.column("rare").slice(part.first, part.rows).flatten()
+                keys, target, n = (c.to_numpy(zero_copy_only=False) for c in entries.flatten())
+                rare, first = np.unique(keys, return_index=True)
                 counts = np.diff(part.bounds)
-                with np.errstate(invalid="ignore"):
-                    loss = losses(shared.value, part, halves[part.first : part.first + part.rows]) / counts[:, None]
+                total = losses(frequent.value, part, wanted[part.first : part.first + part.rows], rare, np.stack((target, n))[:, first])
                 none = counts == 0
-                values = [pa.array(x, mask=none) for x in (loss[:, 0], loss[:, 1], loss[:, 0] - loss[:, 1])]
+                mean = total / np.maximum(counts, 1)[:, None]
+                values = [pa.array(x, mask=none) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1])]
                 columns = [batch.column("id").slice(part.first, part.rows), pa.array(counts), *values]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "target_loss", "background_loss", "difference"])
 
-    rows = docs.select(F.col(id_col).alias("id"), half.cast("int").alias("half"), F.col(text_col).alias("text"))
-    kind = dict(rows.dtypes)["id"]
-    return rows.mapInArrow(score, f"id {kind}, n_words long, target_loss double, background_loss double, difference double")
+    return scores
+
+
+def score_documents(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
+    """One row per input row: ``id``, ``n_words``, ``target_loss`` and ``background_loss`` per word, and their ``difference``.
+
+    ``wanted`` lists the ids, integers, of the target documents; ids that repeat there count once. Texts without words
+    have null losses. Rows that repeat an id or a text are documents of their own, and each sees the others' words.
+    An empty table gives an empty result, and other columns are ignored. ``frequent`` bounds the memory of a task and
+    changes no result.
+    """
+    context = docs.sparkSession.sparkContext
+    marked = with_listed(docs.select(id_col, text_col), id_col, wanted, "_wanted")
+    marked = marked.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col("_wanted").cast("int").alias("wanted"))
+    marked = marked.withColumn("doc", F.xxhash64("id", "text"))
+
+    counts = stored(count_words_and_pairs(marked), "language_model")
+    sizes = counts.where(F.col("key") < PAIR).agg(F.sum("target").alias("target"), F.sum("n").alias("n"), F.count("*").alias("words")).first()
+    repeated = counts.where("n > 1")
+    table = most_frequent(repeated, "key", frequent).toArrow().sort_by("key")
+    totals = np.array([sizes.target or 0, sizes.n or 0], np.float64)
+    models = Models(table["key"].to_numpy(), np.stack([table[c].to_numpy().astype(np.float64) for c in ("target", "n")]), totals, sizes.words)
+    shared = context.broadcast(models)
+
+    rare = marked.select("text", "doc").mapInArrow(_rare_keys(shared, context.broadcast(hash_bits(repeated, "key"))), "key long, doc long")
+    # A set, since a text may hold a key several times and a document may be there several times.
+    rare = rare.join(repeated, "key").groupBy("doc").agg(F.collect_set(F.struct("key", "target", "n")).alias("rare"))
+    kind = dict(marked.dtypes)["id"]
+    schema = f"id {kind}, n_words long, target_loss double, background_loss double, difference double"
+    return marked.join(stored(rare, "language_model"), "doc", "left").select("id", "text", "wanted", "rare").mapInArrow(_scores(shared), schema)
 
 
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

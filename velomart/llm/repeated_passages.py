@@ -7,8 +7,8 @@ Counting all windows would shuffle many times the input. Instead, each window is
 anchor, the phrase inside it with the smallest hash; equal windows have equal anchors, and neighbouring
 windows mostly share one. First the anchors are counted. Then only windows whose anchor occurs more than
 once are compared, and of each distinct one the first occurrence is kept. Which anchors recur reaches the
-tasks as a bitmap of fixed size: an anchor set there by chance adds windows to compare, and changes no
-result.
+tasks as a bitmap that grows with their number: an anchor set there by chance adds windows to compare, and
+changes no result.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.bitmaps import BITS, bitmap_of
+from velomart.llm.bitmaps import hash_bits, may_hold
 from velomart.llm.stages import stored
 from velomart.llm.words import Slice, run_hashes, text_slices, word_hashes
 from velomart.sources.tables import read_table
@@ -81,8 +81,7 @@ def _anchors(size: int, phrase: int):
 
 def _marked(anchors: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Which windows have an anchor in the bitmap."""
-    bit = anchors % np.uint64(BITS)
-    return (anchors != 0) & ((bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+    return (anchors != 0) & may_hold(bitmap, anchors)
 
 
 def _first_of_each(columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -189,12 +188,7 @@ def remove_repeated_passages(
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("key"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     anchors = rows.select("text").mapInArrow(_anchors(window_words, phrase), "anchor long, n long")
     recurring = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    bits = np.zeros(BITS // 8, np.uint8)
-    # pmod of a signed long and of the same unsigned bits agree, since the number of bits is a power of two.
-    for part in bitmap_of(recurring, "anchor").toLocalIterator():
-        start = (part["_part"] - 1) * 4096
-        bits[start : start + 4096] = np.frombuffer(part["_bits"], np.uint8)
-    shared = context.broadcast(bits)
+    shared = context.broadcast(hash_bits(stored(recurring.select("anchor"), "repeated_passages"), "anchor"))
 
     found = rows.select("key", "text").mapInArrow(_candidates(shared, window_words, phrase), "window long, id long, place int")
     firsts = found.repartition("window").mapInArrow(_firsts, "id long, place int")
