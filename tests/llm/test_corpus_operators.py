@@ -284,9 +284,9 @@ def test_quality_and_language_scores(spark, empty):
     assert score_documents(empty, labels).count() == 0
 
 
-@pytest.mark.parametrize("frequent", [0, 40, 1_000_000])
-def test_language_model_losses_equal_brute_force(spark, docs, texts, frequent):
-    """However many counts the tasks hold, each document is scored by all words of all others."""
+@pytest.mark.parametrize("chunk_bytes", [1, 3000, 4 << 20])
+def test_language_model_losses_equal_brute_force(spark, docs, texts, chunk_bytes):
+    """However small the chunks are, each document is scored by all words of all others."""
     split = [WORD.findall(lower(t)) for t in texts]
     wanted = {i for i in range(len(texts)) if i % 3 == 0}
     distinct = len({w for found in split for w in found})
@@ -302,7 +302,7 @@ def test_language_model_losses_equal_brute_force(spark, docs, texts, frequent):
         return total / len(split[i])
 
     ids = spark.createDataFrame([(i * 3,) for i in [*wanted, 0]], "doc_id long")
-    found = {r.id // 3: r for r in score_documents(docs, ids, frequent=frequent).collect()}
+    found = {r.id // 3: r for r in score_documents(docs, ids, chunk_bytes=chunk_bytes).collect()}
     assert len(found) == len(texts)
     for i, row in found.items():
         assert row.n_words == len(split[i])

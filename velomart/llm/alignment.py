@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.language_model import most_frequent
+from velomart.llm.frequencies import most_frequent
 from velomart.llm.stages import stored
 from velomart.llm.token_files import ByteLevelEncoder
 from velomart.llm.words import sums_by_row

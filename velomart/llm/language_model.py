@@ -8,9 +8,10 @@ target.
 Each document is scored by models without its own words; else a wanted document would look good just because
 it was counted. Its words are simply taken off the counts, so both models use the whole rest of the corpus.
 
-Spark counts every word and every bigram exactly. The most frequent counts are sent to all tasks. The others
-occur too rarely to make hot keys, and are joined to the documents that hold them. Counts of one need no join:
-without the document's own words nothing is left of them.
+The models grow with the corpus, so no task holds them. Texts are cut into chunks of a few megabytes. Each
+chunk lists its distinct words and pairs once, sorted by hash, and sends every range of hashes to the task that
+adds up that range. The totals come back in the same order, so a chunk gets just the counts that its own texts
+need. As a chunk names a word only once, frequent words make no hot key.
 """
 
 from __future__ import annotations
@@ -20,22 +21,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.bitmaps import hash_bits, may_hold, with_listed
+from velomart.llm.bitmaps import with_listed
 from velomart.llm.stages import stored
 from velomart.llm.words import Slice, mix64, run_hashes, sums_by_row, text_slices, word_hashes
 from velomart.sources.tables import read_table
 
-# Counts that every task holds; all others are joined.
-FREQUENT = 1_000_000
+# Text of a chunk; a longer text is a chunk of its own.
+CHUNK_BYTES = 4 << 20
 # Shares of a word's chance that follow from the word before it, from the word alone, and from being any word.
 PAIR_WEIGHT, WORD_WEIGHT, ANY_WEIGHT = 0.6, 0.39, 0.01
-# Words and pairs of a task that are counted together before they go out.
-FLUSH = 8_000_000
-# Keys are hashes of 61 bits; those of pairs have this bit set as well.
-PAIR = 1 << 61
 
 
 class Models(NamedTuple):
@@ -48,109 +46,113 @@ class Models(NamedTuple):
 
 
 def _keys(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each word, and of each word with the one before it; -1 for the first word of a text."""
+    """A key for each word, an even hash of 63 bits, and one for it with the word before, which is odd; -1 for the first
+    word of a text."""
     hashes = word_hashes(part)
     pairs = np.full(len(hashes), -1, np.int64)
-    pairs[1:] = (run_hashes(hashes, 2) >> np.uint64(3)).view(np.int64) | PAIR
+    pairs[1:] = (run_hashes(hashes, 2) >> np.uint64(1)).view(np.int64) | 1
     pairs[part.bounds[:-1][np.diff(part.bounds) > 0]] = -1
-    return (hashes >> np.uint64(3)).view(np.int64), pairs
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words and pairs of texts: in wanted ones, and in all."""
-    held, size = [], 0
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        found, times = np.unique(np.concatenate(held), return_counts=True)
-        keys = found >> 1
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        columns = [keys[first], np.add.reduceat(times * (found & 1), first), np.add.reduceat(times, first)]
-        for at in range(0, len(first), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["key", "target", "n"])
-
-    for batch in batches:
-        wanted = batch.column("wanted").to_numpy(zero_copy_only=False).astype(np.int64)
-        for part in text_slices(batch.column("text"), lower=True):
-            words, pairs = _keys(part)
-            own = np.repeat(wanted[part.first : part.first + part.rows], np.diff(part.bounds))
-            held += [words * 2 + own, (pairs * 2 + own)[pairs >= 0]]
-            size += 2 * len(words)
-            if size >= FLUSH:
-                yield from counted()
-                held, size = [], 0
-    if size:
-        yield from counted()
-
-
-def count_words_and_pairs(docs: DataFrame) -> DataFrame:
-    """(``key``, ``target``, ``n``) for every word and pair of ``docs`` (``text``, ``wanted``): how often wanted texts and all
-    texts have it."""
-    # Tasks have added up their rows, which are narrower than those of a partial aggregate.
-    counts = docs.select("text", "wanted").mapInArrow(_count, "key long, target long, n long").repartition("key")
-    return counts.groupBy("key").agg(F.sum("target").alias("target"), F.sum("n").alias("n"))
-
-
-def most_frequent(counts: DataFrame, key: str, size: int) -> DataFrame:
-    """About ``size`` rows of ``counts``, those with the highest ``n``.
-
-    Frequencies are compared by levels a sixteenth of a doubling apart, so their list is short whatever the
-    input. Of the last level that has room, a hash of ``key`` picks as large a share as fits.
-    """
-    level, left = F.floor(F.log2("n") * 16), size
-    for one in counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).orderBy(F.desc("level")).collect():
-        if one.rows > left:
-            picked = F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(left / one.rows * (1 << 30))
-            return counts.where((level > one.level) | ((level == one.level) & picked))
-        left -= one.rows
-    return counts
-
-
-def _places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where sorted ``table`` has each key, and whether it does."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return place, table[place] == keys
+    return (hashes >> np.uint64(2)).view(np.int64) << 1, pairs
 
 
-def _rare_keys(frequent, repeated):
-    """The keys of each document that occur again somewhere and are not among the frequent ones."""
+def _packed(values: np.ndarray) -> bytes:
+    """Long integers with all first bytes first, then all second bytes and so on, which compresses well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc").to_numpy()
-            for part in text_slices(batch.column("text"), lower=True):
-                row = np.repeat(np.arange(part.first, part.first + part.rows), np.diff(part.bounds))
-                keys, row = np.concatenate(_keys(part)), np.concatenate((row, row))
-                near = (keys >= 0) & may_hold(repeated.value, keys)
-                keys, row = keys[near], row[near]
-                near = ~_places(frequent.value.keys, keys)[1]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[near]), pa.array(ids[row[near]])], ["key", "doc"])
 
-    return rare
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def losses(models: Models, part: Slice, wanted: np.ndarray, rare: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
-    """Summed loss in nats of each row (columns: target, background) under models without that row.
+def _counted(chunk: int, held: list[np.ndarray], ranges: int) -> Iterator[pa.RecordBatch]:
+    """A row for each range of the keys of a chunk: the sorted keys, and how often wanted texts and all texts have them.
 
-    ``rare`` are sorted keys that ``models`` lacks, ``rare_counts`` their counts.
+    ``held`` has a key and a bit for wanted texts in each number.
     """
+    found, times = np.unique(np.concatenate(held), return_counts=True)
+    if not len(found):
+        return
+    keys = (found >> np.uint64(1)).view(np.int64)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    target = np.add.reduceat(times * (found & np.uint64(1)).view(np.int64), first)
+    n, keys = np.add.reduceat(times, first), keys[first]
+    owner = _range(keys, ranges)
+    edges = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])).tolist()
+    spans = list(zip(edges, [*edges[1:], len(keys)]))
+    for at in range(0, len(spans), 1000):
+        part = spans[at : at + 1000]
+        packed = [[_packed(np.diff(keys[a:b], prepend=0)) for a, b in part], *([_packed(c[a:b]) for a, b in part] for c in (target, n))]
+        columns = [pa.array([chunk] * len(part), pa.int64()), pa.array([int(owner[a]) for a, _ in part], pa.int64()), *map(pa.array, packed)]
+        yield _filled(dict(zip(("chunk", "range", "keys", "target", "n"), columns)))
+
+
+def _filled(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """The columns of ``_chunks``, null where they are not given."""
+    rows = len(columns["chunk"])
+    types = {"id": pa.int64(), "text": pa.string(), "wanted": pa.int32(), "chunk": pa.int64(), "range": pa.int64()}
+    types |= dict.fromkeys(("keys", "target", "n"), pa.binary())
+    return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(rows, t)).cast(t) for c, t in types.items()], list(types))
+
+
+def _chunks(size: int, ranges: int):
+    """Cut the texts of a partition into chunks: every row with its chunk, and between them the counts of each chunk."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, room, held = TaskContext.get().partitionId() << 32, size, []
+        for batch in batches:
+            for part in text_slices(batch.column("text"), lower=True):
+                # Short texts take memory too.
+                length = len(part.data) + 16 * part.rows
+                if length > room and held:
+                    yield from _counted(chunk, held, ranges)
+                    chunk, room, held = chunk + 1, size, []
+                room -= length
+                rows = batch.slice(part.first, part.rows)
+                words, pairs = _keys(part)
+                own = np.repeat(rows.column("wanted").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(part.bounds))
+                held += [words.view(np.uint64) * np.uint64(2) + own, (pairs.view(np.uint64) * np.uint64(2) + own)[pairs >= 0]]
+                yield _filled({c: rows.column(c) for c in ("text", "wanted", "id")} | {"chunk": pa.array([chunk] * part.rows, pa.int64())})
+        if held:
+            yield from _counted(chunk, held, ranges)
+
+    return chunks
+
+
+def _range(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of equal ranges of all keys each is in."""
+    return (keys >> 32) * ranges >> 31
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Totals over all chunks of the keys in one range, in the order in which each chunk named them."""
+    keys = [np.cumsum(_unpacked(k)) for k in table["keys"].to_pylist()]
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    columns, sums = [table["chunk"], table["range"]], []
+    for name in ("target", "n"):
+        values = np.concatenate([_unpacked(v) for v in table[name].to_pylist()])
+        sums.append(np.bincount(place, values, len(found)).astype(np.int64))
+        columns.append(pa.array([_packed(v) for v in np.split(sums[-1][place], ends)]))
+    word = found & 1 == 0
+    once = np.arange(len(keys)) == 0  # what holds for the range as a whole stands in its first row
+    columns += [pa.array(once * int(x)) for x in (word.sum(), sums[0][word].sum(), sums[1][word].sum())]
+    return pa.table(columns, ["chunk", "range", "target", "n", "distinct", "target_words", "words"])
+
+
+def losses(models: Models, part: Slice, wanted: np.ndarray) -> np.ndarray:
+    """Summed loss in nats of each row (columns: target, background) under models without that row."""
     sizes = np.diff(part.bounds)
     row = np.repeat(np.arange(part.rows), sizes)
     own = np.stack((wanted, np.ones(part.rows))).astype(np.float64)  # how much of a row each model has counted
 
     def elsewhere(keys: np.ndarray) -> np.ndarray:
         _, which, times = np.unique(mix64(keys.view(np.uint64) + mix64(row.astype(np.uint64))), return_inverse=True, return_counts=True)
-        counts = np.zeros((2, len(keys)))
-        place, hit = _places(models.keys, keys)
-        counts[:, hit] = models.counts[:, place[hit]]
-        left = np.flatnonzero(~hit)
-        place, hit = _places(rare, keys[left])
-        counts[:, left[hit]] = rare_counts[:, place[hit]]
-        return np.maximum(counts - times[which] * own[:, row], 0)
+        return models.counts[:, np.searchsorted(models.keys, keys)] - times[which] * own[:, row]
 
     words, pairs = _keys(part)
-    alone, after = elsewhere(words), elsewhere(pairs)
+    alone, after = elsewhere(words), np.zeros((2, len(words)))
+    follows = pairs >= 0
+    after[:, follows] = elsewhere(pairs)[:, follows]
     before = np.ones_like(alone)
     before[:, 1:] = np.maximum(alone[:, :-1], 1)
     totals = np.maximum(models.totals[:, None] - sizes * own, 1)[:, row]
@@ -158,52 +160,54 @@ def losses(models: Models, part: Slice, wanted: np.ndarray, rare: np.ndarray, ra
     return np.stack([sums_by_row(one, part.bounds) for one in loss], axis=1)
 
 
-def _scores(frequent):
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
-            for part in text_slices(batch.column("text"), lower=True):
-                entries = batch.column("rare").slice(part.first, part.rows).flatten()
-                keys, target, n = (c.to_numpy(zero_copy_only=False) for c in entries.flatten())
-                rare, first = np.unique(keys, return_index=True)
-                counts = np.diff(part.bounds)
-                total = losses(frequent.value, part, wanted[part.first : part.first + part.rows], rare, np.stack((target, n))[:, first])
-                none = counts == 0
-                mean = total / np.maximum(counts, 1)[:, None]
-                values = [pa.array(x, mask=none) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1])]
-                columns = [batch.column("id").slice(part.first, part.rows), pa.array(counts), *values]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "target_loss", "background_loss", "difference"])
+def _scores(totals: np.ndarray, distinct: int, schema: pa.Schema):
+    def scores(docs: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("range")
+        target, n = (np.concatenate([np.zeros(0, np.int64), *map(_unpacked, found[c].to_pylist())]) for c in ("target", "n"))
+        texts = [(batch, part) for batch in docs.to_batches() for part in text_slices(batch.column("text"), lower=True)]
+        keys = np.unique(np.concatenate([np.zeros(0, np.int64), *(k for _, part in texts for k in _keys(part))]))
+        models = Models(keys[keys >= 0], np.stack((target, n)), totals, distinct)
+        done = []
+        for batch, part in texts:
+            counts = np.diff(part.bounds)
+            none = counts == 0
+            wanted = batch.column("wanted").slice(part.first, part.rows).to_numpy(zero_copy_only=False)
+            total = losses(models, part, wanted) if len(part.starts) else np.zeros((part.rows, 2))
+            mean = total / np.maximum(counts, 1)[:, None]
+            values = [pa.array(x, mask=none) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1])]
+            done.append(pa.RecordBatch.from_arrays([batch.column("id").slice(part.first, part.rows), pa.array(counts), *values], schema=schema))
+        return pa.Table.from_batches(done, schema)
 
     return scores
 
 
-def score_documents(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
+def score_documents(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per input row: ``id``, ``n_words``, ``target_loss`` and ``background_loss`` per word, and their ``difference``.
 
     ``wanted`` lists the ids, integers, of the target documents; ids that repeat there count once. Texts without words
     have null losses. Rows that repeat an id or a text are documents of their own, and each sees the others' words.
-    An empty table gives an empty result, and other columns are ignored. ``frequent`` bounds the memory of a task and
-    changes no result.
+    An empty table gives an empty result, and other columns are ignored. ``chunk_bytes`` bounds the memory of a task
+    and changes no result.
     """
-    context = docs.sparkSession.sparkContext
+    kind = dict(docs.dtypes)[id_col]
     marked = with_listed(docs.select(id_col, text_col), id_col, wanted, "_wanted")
-    marked = marked.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col("_wanted").cast("int").alias("wanted"))
-    marked = marked.withColumn("doc", F.xxhash64("id", "text"))
-
-    counts = stored(count_words_and_pairs(marked), "language_model")
-    sizes = counts.where(F.col("key") < PAIR).agg(F.sum("target").alias("target"), F.sum("n").alias("n"), F.count("*").alias("words")).first()
-    repeated = counts.where("n > 1")
-    table = most_frequent(repeated, "key", frequent).toArrow().sort_by("key")
-    totals = np.array([sizes.target or 0, sizes.n or 0], np.float64)
-    models = Models(table["key"].to_numpy(), np.stack([table[c].to_numpy().astype(np.float64) for c in ("target", "n")]), totals, sizes.words)
-    shared = context.broadcast(models)
-
-    rare = marked.select("text", "doc").mapInArrow(_rare_keys(shared, context.broadcast(hash_bits(repeated, "key"))), "key long, doc long")
-    # A set, since a text may hold a key several times and a document may be there several times.
-    rare = rare.join(repeated, "key").groupBy("doc").agg(F.collect_set(F.struct("key", "target", "n")).alias("rare"))
-    kind = dict(marked.dtypes)["id"]
-    schema = f"id {kind}, n_words long, target_loss double, background_loss double, difference double"
-    return marked.join(stored(rare, "language_model"), "doc", "left").select("id", "text", "wanted", "rare").mapInArrow(_scores(shared), schema)
+    marked = marked.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col("_wanted").cast("int").alias("wanted"))
+    # As many ranges as chunks, so that adding up a range takes about as much memory as a chunk.
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    ranges = size // chunk_bytes + 1
+    schema = "id long, text string, wanted int, chunk long, range long, keys binary, target binary, n binary"
+    chunks = stored(marked.mapInArrow(_chunks(chunk_bytes, ranges), schema), "language_model")
+    rows = chunks.where("range is null").select("id", "text", "wanted", "chunk")
+    counts = chunks.where("range is not null").select("chunk", "range", "keys", "target", "n")
+    schema = "chunk long, range long, target binary, n binary, distinct long, target_words long, words long"
+    totals = stored(counts.groupBy("range").applyInArrow(_add_up, schema), "language_model")
+    sums = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "target_words", "words"))).first()
+
+    fields = [("id", pa.int64()), ("n_words", pa.int64()), *((c, pa.float64()) for c in ("target_loss", "background_loss", "difference"))]
+    scores = _scores(np.array(sums[1:], np.float64), sums[0], pa.schema(fields))
+    both = rows.groupBy("chunk").cogroup(totals.select("chunk", "range", "target", "n").groupBy("chunk"))
+    found = both.applyInArrow(scores, "id long, n_words long, target_loss double, background_loss double, difference double")
+    return found.withColumn("id", F.col("id").cast(kind))
 
 
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart.llm.bitmaps import BITS, bitmap_of
-from velomart.llm.language_model import most_frequent
+from velomart.llm.frequencies import most_frequent
 from velomart.llm.stages import stored
 from velomart.llm.words import Slice, byte_sums, mix64, span_hashes, text_slices
 from velomart.session import run_folder
