@@ -8,7 +8,7 @@ target.
 Each document is scored by models without its own words; else a wanted document would look good just because
 it was counted. Its words are simply taken off the counts, so both models use the whole rest of the corpus.
 
-The models grow with the corpus, so no task holds them. Texts are cut into chunks of a few megabytes. Each
+The models grow with the corpus, so no task holds them. A hash deals the texts to chunks of a few megabytes. Each
 chunk lists its distinct words and pairs once, sorted by hash, and sends every range of hashes to the task that
 adds up that range. The totals come back in the same order, so a chunk gets just the counts that its own texts
 need. As a chunk names a word only once, frequent words make no hot key.
@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from velomart.llm.stages import stored
 from velomart.llm.words import Slice, mix64, run_hashes, sums_by_row, text_slices, word_hashes
 from velomart.sources.tables import read_table
 
-# Text of a chunk; a longer text is a chunk of its own.
+# Mean size of a chunk's texts.
 CHUNK_BYTES = 4 << 20
 # Shares of a word's chance that follow from the word before it, from the word alone, and from being any word.
 PAIR_WEIGHT, WORD_WEIGHT, ANY_WEIGHT = 0.6, 0.39, 0.01
@@ -56,66 +56,45 @@ def _keys(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Long integers with all first bytes first, then all second bytes and so on, which compresses well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed long integers, with all first bytes first, then all second bytes and so on."""
+    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
-
-
-def _counted(chunk: int, held: list[np.ndarray], ranges: int) -> Iterator[pa.RecordBatch]:
-    """A row for each range of the keys of a chunk: the sorted keys, and how often wanted texts and all texts have them.
-
-    ``held`` has a key and a bit for wanted texts in each number.
-    """
-    found, times = np.unique(np.concatenate(held), return_counts=True)
-    if not len(found):
-        return
-    keys = (found >> np.uint64(1)).view(np.int64)
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    target = np.add.reduceat(times * (found & np.uint64(1)).view(np.int64), first)
-    n, keys = np.add.reduceat(times, first), keys[first]
-    owner = _range(keys, ranges)
-    edges = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])).tolist()
-    spans = list(zip(edges, [*edges[1:], len(keys)]))
-    for at in range(0, len(spans), 1000):
-        part = spans[at : at + 1000]
-        packed = [[_packed(np.diff(keys[a:b], prepend=0)) for a, b in part], *([_packed(c[a:b]) for a, b in part] for c in (target, n))]
-        columns = [pa.array([chunk] * len(part), pa.int64()), pa.array([int(owner[a]) for a, _ in part], pa.int64()), *map(pa.array, packed)]
-        yield _filled(dict(zip(("chunk", "range", "keys", "target", "n"), columns)))
-
-
-def _filled(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    """The columns of ``_chunks``, null where they are not given."""
-    rows = len(columns["chunk"])
-    types = {"id": pa.int64(), "text": pa.string(), "wanted": pa.int32(), "chunk": pa.int64(), "range": pa.int64()}
-    types |= dict.fromkeys(("keys", "target", "n"), pa.binary())
-    return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(rows, t)).cast(t) for c, t in types.items()], list(types))
-
-
-def _chunks(size: int, ranges: int):
-    """Cut the texts of a partition into chunks: every row with its chunk, and between them the counts of each chunk."""
-
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, room, held = TaskContext.get().partitionId() << 32, size, []
-        for batch in batches:
-            for part in text_slices(batch.column("text"), lower=True):
-                # Short texts take memory too.
-                length = len(part.data) + 16 * part.rows
-                if length > room and held:
-                    yield from _counted(chunk, held, ranges)
-                    chunk, room, held = chunk + 1, size, []
-                room -= length
-                rows = batch.slice(part.first, part.rows)
-                words, pairs = _keys(part)
-                own = np.repeat(rows.column("wanted").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(part.bounds))
-                held += [words.view(np.uint64) * np.uint64(2) + own, (pairs.view(np.uint64) * np.uint64(2) + own)[pairs >= 0]]
-                yield _filled({c: rows.column(c) for c in ("text", "wanted", "id")} | {"chunk": pa.array([chunk] * part.rows, pa.int64())})
-        if held:
-            yield from _counted(chunk, held, ranges)
-
-    return chunks
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _slices(docs: pa.Table) -> Iterator[tuple[pa.RecordBatch, Slice]]:
+    """The slices of a chunk, each with the rows that it covers."""
+    for batch in docs.to_batches():
+        for part in text_slices(batch.column("text"), lower=True):
+            yield batch.slice(part.first, part.rows), part
+
+
+def _counts(ranges: int):
+    """A row for each range of the keys of a chunk: the sorted keys, and how often wanted texts and all texts have them."""
+
+    def counts(docs: pa.Table) -> pa.Table:
+        held = [np.zeros(0, np.uint64)]
+        for rows, part in _slices(docs):
+            own = np.repeat(rows.column("wanted").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(part.bounds))
+            words, pairs = _keys(part)
+            # The last bit tells wanted texts.
+            held += [words.view(np.uint64) * np.uint64(2) + own, (pairs.view(np.uint64) * np.uint64(2) + own)[pairs >= 0]]
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        keys = (found >> np.uint64(1)).view(np.int64)
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        running = np.cumsum([np.append(0, times), np.append(0, times * (found & np.uint64(1)).view(np.int64))], axis=1)
+        n, target = np.diff(running[:, np.append(first, len(keys))], axis=1)
+        keys = keys[first]
+        owner = _range(keys, ranges)
+        edges = np.flatnonzero(np.diff(owner, prepend=-1))
+        spans = list(zip(edges, np.append(edges[1:], len(keys))))
+        packed = [[_packed(np.diff(keys[a:b], prepend=0)) for a, b in spans], *([_packed(c[a:b]) for a, b in spans] for c in (target, n))]
+        chunk = pa.array([docs["chunk"][0].as_py()] * len(spans), pa.int64())
+        return pa.table([chunk, pa.array(owner[edges]), *(pa.array(c, pa.binary()) for c in packed)], ["chunk", "range", "keys", "target", "n"])
+
+    return counts
 
 
 def _range(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -164,18 +143,18 @@ def _scores(totals: np.ndarray, distinct: int, schema: pa.Schema):
     def scores(docs: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("range")
         target, n = (np.concatenate([np.zeros(0, np.int64), *map(_unpacked, found[c].to_pylist())]) for c in ("target", "n"))
-        texts = [(batch, part) for batch in docs.to_batches() for part in text_slices(batch.column("text"), lower=True)]
+        texts = list(_slices(docs))
         keys = np.unique(np.concatenate([np.zeros(0, np.int64), *(k for _, part in texts for k in _keys(part))]))
         models = Models(keys[keys >= 0], np.stack((target, n)), totals, distinct)
         done = []
-        for batch, part in texts:
+        for rows, part in texts:
             counts = np.diff(part.bounds)
             none = counts == 0
-            wanted = batch.column("wanted").slice(part.first, part.rows).to_numpy(zero_copy_only=False)
+            wanted = rows.column("wanted").to_numpy(zero_copy_only=False)
             total = losses(models, part, wanted) if len(part.starts) else np.zeros((part.rows, 2))
             mean = total / np.maximum(counts, 1)[:, None]
             values = [pa.array(x, mask=none) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1])]
-            done.append(pa.RecordBatch.from_arrays([batch.column("id").slice(part.first, part.rows), pa.array(counts), *values], schema=schema))
+            done.append(pa.RecordBatch.from_arrays([rows.column("id"), pa.array(counts), *values], schema=schema))
         return pa.Table.from_batches(done, schema)
 
     return scores
@@ -193,12 +172,11 @@ def score_documents(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id",
     marked = with_listed(docs.select(id_col, text_col), id_col, wanted, "_wanted")
     marked = marked.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col("_wanted").cast("int").alias("wanted"))
     # As many ranges as chunks, so that adding up a range takes about as much memory as a chunk.
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    ranges = size // chunk_bytes + 1
-    schema = "id long, text string, wanted int, chunk long, range long, keys binary, target binary, n binary"
-    chunks = stored(marked.mapInArrow(_chunks(chunk_bytes, ranges), schema), "language_model")
-    rows = chunks.where("range is null").select("id", "text", "wanted", "chunk")
-    counts = chunks.where("range is not null").select("chunk", "range", "keys", "target", "n")
+    chunks = (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // chunk_bytes + 1
+    # Texts come to the same chunk each time they are read. Empty ones have no counts to meet and may go anywhere.
+    spread = F.when(F.octet_length("text") > 0, F.xxhash64("id", "text")).otherwise(F.xxhash64(F.monotonically_increasing_id()))
+    rows = marked.withColumn("chunk", F.pmod(spread, F.lit(chunks)))
+    counts = rows.groupBy("chunk").applyInArrow(_counts(chunks), "chunk long, range long, keys binary, target binary, n binary")
     schema = "chunk long, range long, target binary, n binary, distinct long, target_words long, words long"
     totals = stored(counts.groupBy("range").applyInArrow(_add_up, schema), "language_model")
     sums = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "target_words", "words"))).first()
