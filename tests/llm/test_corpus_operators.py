@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -229,6 +230,17 @@ def test_segmentations_restore_texts_and_repeat(docs, empty, texts):
     assert segmentations.sample_segmentations(empty, model).count() == 0
 
 
+def test_document_segmentations_hold_their_pieces(spark, scratch):
+    texts = {1: "some words, some more", 2: "", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    pieces = segmentations.read_pieces(segmentations.default_model())
+    found = segmentations.document_segmentations(spark, scratch).collect()
+    assert collections.Counter(r.doc_id for r in found) == {1: 2, 2: 1, 3: 1}
+    for r in found:
+        assert segmentations.decode(r.pieces, pieces) == (texts[r.doc_id] or "") and r.restored
+        assert r.n_pieces == len(r.pieces) and r.pieces_crc32 == zlib.crc32(np.array(r.pieces, np.int32))
+
+
 def test_segmentations_are_drawn_without_replacement():
     """With equal weights all 8 ways to cut " ab c" are equally likely, and so are all ordered pairs of them."""
     pieces = segmentations.read_pieces(segmentations.default_model())

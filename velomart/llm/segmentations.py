@@ -370,8 +370,9 @@ def _sampled(model_path: str, count: int, digest: bool):
                     inclusion = np.where(np.isfinite(following), inclusion, 1.0)
                     keep = np.flatnonzero(np.isfinite(one.value))
                     columns = [batch.column("id").slice(part.first, part.rows).take(pa.array(keep)), pa.array(np.full(len(keep), rank + 1, np.int32))]
-                    columns += [pa.array(np.diff(bounds)[keep]), pa.array(one.chance[keep]), pa.array(inclusion[keep])]
-                    names = ["id", "sample", "n_pieces", "log_probability", "inclusion"]
+                    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+                    columns += [pa.array(np.diff(bounds)[keep]), pa.array(one.chance[keep]), pa.array(inclusion[keep]), lists.take(pa.array(keep))]
+                    names = ["id", "sample", "n_pieces", "log_probability", "inclusion", "pieces"]
                     if digest:
                         lengths = sizes[ids]
                         spelled = flat[np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths - at[ids], lengths)]
@@ -380,10 +381,6 @@ def _sampled(model_path: str, count: int, digest: bool):
                         sums = [zlib.crc32(ids[bounds[i] : bounds[i + 1]]) for i in keep]
                         columns += [pa.array(sums, pa.int64()), pa.array(same, pa.bool_())]
                         names += ["pieces_crc32", "restored"]
-                    else:
-                        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-                        columns.append(lists.take(pa.array(keep)))
-                        names.append("pieces")
                     yield pa.RecordBatch.from_arrays(columns, names)
 
     return sample
@@ -396,14 +393,14 @@ def sample_segmentations(
     ``n_pieces``, ``log_probability``, ``inclusion`` (the chance to be among the samples, for weighted
     estimates) and ``pieces`` (the ids).
 
-    With ``digest``, ``pieces_crc32`` and ``restored`` (whether decoding gives back the exact text) stand
-    instead of ``pieces``. Null and empty texts have one segmentation without pieces. Rows that repeat an id
+    With ``digest``, ``pieces_crc32`` and ``restored`` (whether decoding gives back the exact text) follow. Null and empty texts have one segmentation without pieces. Rows that repeat an id
     and text get equal samples; other columns are ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col).cast("string")).alias("seed"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    last = "pieces_crc32 long, restored boolean" if digest else "pieces array<int>"
-    schema = f"id {kind}, sample int, n_pieces long, log_probability double, inclusion double, {last}"
+    schema = f"id {kind}, sample int, n_pieces long, log_probability double, inclusion double, pieces array<int>"
+    if digest:
+        schema += ", pieces_crc32 long, restored boolean"
     return rows.mapInArrow(_sampled(model_path, samples, digest), schema)
 
 
@@ -412,6 +409,6 @@ def default_model(tokenizer_dir: str | None = None) -> str:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document, described by digests."""
+    """Two sampled segmentations of every document: their pieces, scores and digests."""
     found = sample_segmentations(read_table(spark, tables_dir, "documents"), default_model(), digest=True)
     return found.withColumnRenamed("id", "doc_id")
