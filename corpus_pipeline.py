@@ -58,8 +58,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def segmentations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One sampled segmentation of each document as piece ids."""
-    return sample_segmentations(docs, default_model(), samples=1).withColumnRenamed("id", "doc_id")
+    """Distinct sampled segmentations of each document as piece ids, one row each, with the scores that weight them."""
+    return sample_segmentations(docs, default_model()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -57,3 +57,11 @@ def test_whole_pipeline(spark, data_root):
     accepted = corpus_pipeline.quality(spark, documents, tables)
     assert accepted.columns == documents.columns
     assert accepted.where(F.col("doc_id").isin(list(good))).count() >= 0.9 * documents.where(F.col("doc_id").isin(list(good))).count()
+
+
+def test_segmentation_stage_returns_several_samples(spark):
+    texts = {1: "several words to cut into pieces", 2: "another text with other words"}
+    found = corpus_pipeline.segmentations(spark, rows(spark, [(i, t, "a") for i, t in texts.items()]), "").collect()
+    pieces = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    assert all(pieces.decode(list(r.pieces)) == texts[r.doc_id] for r in found)
+    assert collections.Counter(r.doc_id for r in found) == {1: 2, 2: 2} and len({tuple(r.pieces) for r in found}) == 4
