@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velomart import cli
 from velomart.functions.envelope import envelope_text
+from velomart.functions.timestamps import instant_micros, normalize_timestamp
 from velomart.operators.parse import is_complete_json
 from velomart.plans import mart, monitoring, snapshots, topics
 from velomart.sinks.topics import TopicTarget, publish, read_published
@@ -98,3 +99,12 @@ def test_reruns_list_each_bad_record_once(spark, sf001, scratch):
         mart.station_mart(spark, sf001, f"{scratch}/snapshot", f"{scratch}/bad")
         listed.append(spark.read.parquet(f"{scratch}/bad").count())
     assert listed[0] == listed[1] == topics.quarantine_bad_messages(spark, sf001).count() > 0
+
+
+def test_times_are_read_without_a_pattern_and_impossible_ones_have_no_instant(spark):
+    good = {"1970-01-01T00:00:01.500000Z": 1_500_000, "2024-02-29T23:59:59.999999Z": 1_709_251_199_999_999, "0001-01-01T00:00:00.000000Z": -62_135_596_800_000_000}
+    bad = ["0000-01-01T00:00:00.000000Z", "2023-02-29T00:00:00.000000Z", "2024-01-01T24:00:00.000000Z", "2024-01-01T23:59:60.000000Z", "2024-13-01T00:00:00.000000Z", "2024-01-01", "", None]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", instant_micros("t").alias("micros"), normalize_timestamp("t").alias("text"))
+    for r in rows.collect():
+        assert (r.micros, r.text) == ((good[r.t], r.t[:19]) if r.t in good else (None, ""))
+    assert "yyyy" not in rows._jdf.queryExecution().optimizedPlan().toString()

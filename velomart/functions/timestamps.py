@@ -39,8 +39,11 @@ def _col(c: Column | str) -> Column:
 
 
 def _whole_seconds(text: Column) -> Column:
-    """The instant of the first 19 characters read as UTC; NULL for an impossible date or time."""
-    return F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    """The instant of the first 19 characters read as UTC; NULL for an impossible date or time.
+
+    The text must have the shape of an instant. A cast reads it several times faster than a pattern does, but knows a year 0.
+    """
+    return F.when(~text.startswith("0000"), F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp"))
 
 
 def instant_micros(c: Column | str) -> Column:
