@@ -10,6 +10,7 @@ from velomart.functions.envelope import envelope_text
 from velomart.functions.timestamps import instant_micros, normalize_timestamp
 from velomart.operators.parse import is_complete_json
 from velomart.plans import mart, monitoring, snapshots, topics
+from velomart.plans.archive import repaired_rows
 from velomart.sinks.topics import TopicTarget, publish, read_published
 from velomart.sources.snapshots import scan_snapshot_reads
 from velomart.sources.topics import TopicLog, read_topic_stream
@@ -101,6 +102,16 @@ def test_reruns_list_each_bad_record_once(spark, sf001, scratch):
     assert listed[0] == listed[1] == topics.quarantine_bad_messages(spark, sf001).count() > 0
 
 
+def test_archive_repair_shuffles_payloads_once(spark):
+    # Payloads made up for the test.
+    sent = spark.createDataFrame([("t", bytearray(b"a"))] * 3 + [("t", bytearray(b"b")), ("u", bytearray(b"a"))], "topic string, value binary")
+    held = [("t", "a", "2024-06-01"), ("t", "b", "2024-06-03"), ("t", "b", "2024-06-02"), ("t", "old", "2024-06-02"), ("t", "old", "2024-06-02")]
+    rows = repaired_rows(sent, spark.createDataFrame(held, "topic string, raw_payload string, date string"), "2024-06-17")
+    expected = [("t", "2024-06-01", "a"), ("t", "2024-06-02", "b"), *[("t", "2024-06-02", "old")] * 2, *[("t", "2024-06-17", "a")] * 2, ("u", "2024-06-17", "a")]
+    assert sorted(map(tuple, rows.collect())) == expected
+    assert rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange ") == 1
+
+
 def test_times_are_read_without_a_pattern_and_impossible_ones_have_no_instant(spark):
     good = {"1970-01-01T00:00:01.500000Z": 1_500_000, "2024-02-29T23:59:59.999999Z": 1_709_251_199_999_999, "0001-01-01T00:00:00.000000Z": -62_135_596_800_000_000}
     bad = ["0000-01-01T00:00:00.000000Z", "2023-02-29T00:00:00.000000Z", "2024-01-01T24:00:00.000000Z", "2024-01-01T23:59:60.000000Z", "2024-13-01T00:00:00.000000Z", "2024-01-01", "", None]

@@ -131,30 +131,39 @@ def reconcile_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.where(F.col("delivered") != F.col("archived"))
 
 
+def repaired_rows(messages: DataFrame, archive: DataFrame, today: str) -> DataFrame:
+    """The rows of the repaired archive (see ``repair_archive``), those of a topic in few tasks. Payloads are shuffled once."""
+    delivered = decode_payload(messages, ("topic",)).select("topic", F.lit(today).alias("date"), "raw_payload", F.lit(True).alias("sent"))
+    archived = archive.select("topic", "date", "raw_payload", F.lit(False).alias("sent"))
+    # Ranges bring equal payloads together and leave few topics to a task, so that the files are written from there.
+    both = delivered.unionAll(archived).withColumn("range", F.xxhash64("raw_payload")).repartitionByRange("topic", "range")
+    both = both.withColumn("digest", F.sha2("raw_payload", 256))
+    # Rows without a topic or payload agree with none of the other side.
+    both = both.withColumn("alone", F.when(F.col("topic").isNull() | F.col("digest").isNull(), F.col("sent")))
+    payload = ["topic", "range", "digest", "alone"]
+    rows = both.groupBy(*payload, "sent", "date").agg(F.count(F.lit(1)).alias("n"), F.any_value("raw_payload").alias("raw_payload"))
+
+    same = Window.partitionBy(*payload)
+    wanted, held = (F.coalesce(F.sum(F.when(F.col("sent") == side, F.col("n"))).over(same), F.lit(0)) for side in (True, False))
+    earlier = same.orderBy("sent", "date").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", wanted.alias("wanted"), held.alias("held"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    left = F.when(F.col("sent"), F.col("wanted") - F.col("held")).when(F.col("wanted") == 0, F.col("n")).otherwise(F.least("n", F.col("wanted") - F.col("before")))
+    rows = rows.select("topic", "date", "raw_payload", left.alias("n")).where("n > 0")
+    # Very many copies are counted out in blocks, not from one array.
+    block = 100_000
+    rows = rows.withColumn("n", F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / block)), lambda i: F.least(F.lit(block), F.col("n") - i * block))))
+    return rows.select("topic", "date", "raw_payload", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).drop("col")
+
+
 def repair_archive(spark: SparkSession, tables_dir: str, today: str = "2024-06-17", target: str | None = None) -> DataFrame:
     """Write a repaired archive, in which each payload that the topics still hold stands as often as they delivered it,
     and read it back.
 
     Missing copies are added under ``today``; surplus ones go, those with the latest dates first. Payloads that
     their topic has forgotten keep all rows. The repaired archive is a new folder, so a run that stops midway
-    leaves a folder without ``_SUCCESS`` and loses or doubles nothing. Copies travel as one payload with a count.
+    leaves a folder without ``_SUCCESS`` and loses or doubles nothing.
     """
     path = target or f"{run_folder(spark, 'repair_archive')}/archive"
-    digest = F.sha2(F.col("raw_payload"), 256).alias("digest")
-    copies, payload = F.count(F.lit(1)), F.any_value("raw_payload").alias("raw_payload")
-    delivered = decode_payload(read_table(spark, tables_dir, "feed_messages"), ("topic",)).groupBy("topic", digest).agg(copies.alias("wanted"), payload)
-    archived = read_table(spark, tables_dir, "archive_rows").groupBy("topic", digest, "date").agg(copies.alias("n"), payload)
-
-    earlier = Window.partitionBy("topic", "digest").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    dated = archived.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    kept = dated.join(delivered.select("topic", "digest", "wanted"), ["topic", "digest"], "left")
-    left = F.when(F.col("wanted").isNull(), F.col("n")).otherwise(F.least("n", F.col("wanted") - F.col("before")))
-    held = archived.groupBy("topic", "digest").agg(F.sum("n").alias("held"))
-    missing = delivered.join(held, ["topic", "digest"], "left").withColumn("n", F.col("wanted") - F.coalesce("held", F.lit(0)))
-    rows = kept.select("topic", "date", "raw_payload", left.alias("n")).unionAll(missing.select("topic", F.lit(today), "raw_payload", "n")).where("n > 0")
-    # Very many copies are counted out in blocks, not from one array.
-    block = 100_000
-    rows = rows.withColumn("n", F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / block)), lambda i: F.least(F.lit(block), F.col("n") - i * block))))
-    rows = rows.select("topic", "date", "raw_payload", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).drop("col")
-    rows.hint("rebalance", "topic", "date").write.mode("errorifexists").partitionBy("topic", "date").parquet(path)
+    rows = repaired_rows(read_table(spark, tables_dir, "feed_messages"), read_table(spark, tables_dir, "archive_rows"), today)
+    rows.write.mode("errorifexists").partitionBy("topic", "date").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select("topic", "date", "raw_payload")
