@@ -91,7 +91,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dropped = dropped.groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places"))
     dropped = stored(dropped.select("row", F.size("places").alias("n"), F.encode(F.array_join(marks, ""), "UTF-8").alias("marks")), "line_templates")
 
-    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("row")).join(dropped.hint("merge"), "row", "left")
+    # Only texts that may lose lines are shuffled.
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("row"))
+    whole = with_membership(whole, F.col("row"), bitmap_of(dropped, "row"), "near")
+    whole = whole.where("near").join(dropped.hint("merge"), "row", "left").unionByName(whole.where("not near"), allowMissingColumns=True)
     text = F.col("doc")[text_col]
     pieces = F.split(text, "\n")
     kept = F.filter(pieces, lambda _, i: F.substring("marks", i + 1, F.lit(1)) != F.encode(F.lit("x"), "UTF-8"))
