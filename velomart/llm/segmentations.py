@@ -126,7 +126,7 @@ def _units(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, pieces: Piec
     opens[1:] = (blank[1:] & ~blank[:-1]) | cut[1:] | cut[:-1]
     opens[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(opens)
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts, len(data))[1:]
     long = ends - starts > LONG_WORD
     if long.any():
         sizes = (ends - starts)[long]
@@ -140,7 +140,7 @@ def _units(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, pieces: Piec
             crossed[at + size] -= 1
         opens[inside[np.cumsum(crossed)[inside] == 0]] = True
         starts = np.flatnonzero(opens)
-        ends = np.append(starts[1:], len(data))
+        ends = np.append(starts, len(data))[1:]
     return starts, ends
 
 
