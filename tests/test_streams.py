@@ -10,11 +10,12 @@ import os
 from pyspark.sql import functions as F
 
 from velomart.operators.latest import latest_per_key
-from velomart.plans.mart import build_mart
+from velomart.plans.mart import build_mart, classified_records
 from velomart.plans.responses import suppress
 from velomart.schemas import RESPONSE_SCHEMA
 from velomart.sinks.topics import TopicTarget, read_published
 from velomart.sources.topics import TopicLog, read_topic_stream
+from velomart.streaming import mart as streaming_mart
 from velomart.streaming.archive import read_archive, start_archivers
 from velomart.streaming.latest_state import start_latest_state_stream
 from velomart.streaming.mart import MartOutputs, read_latest_verdict, read_mart_table, read_quarantine, start_station_mart_stream
@@ -102,6 +103,22 @@ def _records(spark, n_batches=3):
     return spark.createDataFrame(rows, schema), feeds
 
 
+def test_mart_stream_parses_one_large_topic_in_many_tasks(spark, scratch, monkeypatch):
+    records, feeds = _records(spark)
+    records = records.where("topic = 'topic_a'").drop("offset").crossJoin(spark.range(40).withColumnRenamed("id", "offset"))
+    uneven = records.select("value", "topic", "partition", "offset").repartition(64, "topic")  # more parts than cores, all but one empty
+    sizes = []
+
+    def watched(messages, *args, **options):
+        sizes.extend(r["count"] for r in messages.groupBy(F.spark_partition_id()).count().collect())
+        return classified_records(messages, *args, **options)
+
+    monkeypatch.setattr(streaming_mart, "classified_records", watched)
+    outputs = MartOutputs(*(os.path.join(scratch, x) for x in ("snap", "mart", "bad")))
+    streaming_mart.mart_batch_writer(outputs, feeds, os.path.join(scratch, "ck"))(uneven, 0)
+    assert sum(sizes) == 9 * 40 and max(sizes) < 9 * 40 / 2
+
+
 def test_mart_stream_equals_batch_after_restart(spark, scratch):
     records, feeds = _records(spark)
     log = TopicLog(folder=os.path.join(scratch, "log"))

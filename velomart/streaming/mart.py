@@ -29,6 +29,9 @@ from velomart.sources.snapshots import scan_snapshot
 from velomart.sources.topics import TopicLog, read_topic_stream
 from velomart.streaming.kept import KeptTable
 
+# Tasks that parse a micro-batch, for each core of the session.
+TASKS_PER_CORE = 3
+
 
 @dataclass(frozen=True)
 class MartOutputs:
@@ -53,8 +56,9 @@ def mart_batch_writer(outputs: MartOutputs, feeds: DataFrame, checkpoint: str, s
 
     def write(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        if spread_partitions:
-            records = records.repartition(spread_partitions)
+        tasks = spread_partitions or TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        # Dealt by their place in the log, a repeated task gets the same records without sorting them first.
+        records = records.repartition(tasks, "topic", "partition", "offset")
         fresh = mart_with_quarantine(classified_records(records, feeds)).persist()
         try:
             bad = fresh.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
@@ -88,9 +92,8 @@ def start_station_mart_stream(
 ) -> StreamingQuery:
     """Start the streaming mart over a stream of topic records (transport columns).
 
-    ``spread_partitions`` spreads each micro-batch's records round-robin over that many
-    tasks before parsing, for sources whose splits are few or uneven (a file source with
-    one file per topic); with Kafka, prefer the source's ``minPartitions``.
+    Each micro-batch's records are spread evenly over ``spread_partitions`` tasks before parsing (by default three for
+    each core), because a source's splits follow its topics and files, and one topic may hold most of the records.
     """
     messages = records.select("value", "topic", "partition", "offset")
     writer = messages.writeStream.foreachBatch(mart_batch_writer(outputs, feeds, checkpoint, single_file, spread_partitions))

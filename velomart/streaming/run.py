@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--validate", action="store_true", help="check every written snapshot (mart)")
     parser.add_argument("--max-per-trigger", type=int)
     parser.add_argument("--min-partitions", type=int)
-    parser.add_argument("--spread-partitions", type=int, help="spread each micro-batch over this many tasks (mart)")
+    parser.add_argument("--spread-partitions", type=int, help="tasks that parse each micro-batch (mart; by default three for each core)")
     parser.add_argument("--topics", help="comma-separated topics to read; all topics of the feed registry by default")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
