@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from velomart.operators.latest import latest_per_key
+from velomart.plans import mart as mart_plans
 from velomart.plans.mart import build_mart, classified_records
 from velomart.plans.responses import suppress
 from velomart.schemas import RESPONSE_SCHEMA
@@ -119,6 +120,15 @@ def test_mart_stream_parses_one_large_topic_in_many_tasks(spark, scratch, monkey
     assert sum(sizes) == 9 * 40 and max(sizes) < 9 * 40 / 2
 
 
+def test_mart_stream_shuffles_a_batch_once_before_parsing(spark, scratch, monkeypatch):
+    records, feeds = _records(spark)
+    spread = []
+    monkeypatch.setattr(mart_plans, "spread_for_cpu", lambda df: spread.append(df) or df)
+    outputs = MartOutputs(*(os.path.join(scratch, x) for x in ("snap", "mart", "bad")))
+    streaming_mart.mart_batch_writer(outputs, feeds, os.path.join(scratch, "ck"))(records.select("value", "topic", "partition", "offset"), 0)
+    assert not spread and read_mart_table(spark, outputs).count() == 6
+
+
 def test_mart_stream_equals_batch_after_restart(spark, scratch):
     records, feeds = _records(spark)
     log = TopicLog(folder=os.path.join(scratch, "log"))

@@ -23,7 +23,7 @@ record in its corrupt-record column, so the common case costs one parse. Only ma
 records (rare) are parsed again as VARIANT, where the JSON type of every field is
 visible and the reason can be named exactly. A mismatch in a field that does not
 matter for the record's dialect leaves the record good. Completeness (no trailing
-text after the object) is checked by counting the elements of ``[value]``.
+text after the object) is checked by what follows the value in an array around it.
 """
 
 from __future__ import annotations
@@ -40,10 +40,6 @@ REASONS = ("corrupt", "no_stations", "no_extra", "bad_type", "overflow")
 _INT_UPPER = 2147483648.0
 _INT_LOWER = -2147483649.0
 
-# Elements put after a record's text to see whether it is complete. A text that closes the array itself holds one
-# fixed number of elements, so it cannot fit both.
-_TRAILING = (2, 7)
-
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -54,11 +50,12 @@ def _out_of_int(x: Column) -> Column:
 def is_complete_json(text: Column) -> Column:
     """True when the text is exactly one JSON value (no trailing content).
 
-    The parser stops at the end of the array around the text, so a text that closes this array itself would
-    hide what follows. Elements after the text are therefore counted as well.
+    The text is put into an array with its own 64-bit hash behind it. The hash is the second element only if the text
+    is one value: a text that holds more elements, or closes the array itself, would have to contain its own hash.
     """
-    few, many = (F.json_array_length(F.concat(F.lit("["), text, F.lit(", 0" * n), F.lit("]"))) == 1 + n for n in _TRAILING)
-    return F.coalesce(few & many, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    array = F.concat(F.lit("["), text, F.lit(", "), mark, F.lit("]"))
+    return F.coalesce(F.get_json_object(array, "$[1]") == mark, F.lit(False))
 
 
 def _variant_type(v: Column) -> Column:

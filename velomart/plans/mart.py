@@ -50,11 +50,12 @@ def with_dialect(records: DataFrame, feeds: DataFrame) -> DataFrame:
     return records.join(registry, "topic", "left")
 
 
-def classified_records(messages: DataFrame, feeds: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def classified_records(messages: DataFrame, feeds: DataFrame, keep: tuple[str, ...] = (), spread: bool = True) -> DataFrame:
     """Every record with its dialect, ``reason`` (NULL when good) and typed ``stations``,
-    plus the ``keep`` columns of the record."""
-    decoded = spread_for_cpu(decode_payload(messages, ("topic", "partition", "offset", *keep)))
-    return classify_records(with_dialect(decoded, feeds))
+    plus the ``keep`` columns of the record. ``spread=False`` is for messages that are already spread over all cores:
+    counting their partitions would shuffle them once more."""
+    decoded = decode_payload(messages, ("topic", "partition", "offset", *keep))
+    return classify_records(with_dialect(spread_for_cpu(decoded) if spread else decoded, feeds))
 
 
 def status_rows(messages: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def mart_batch_writer(outputs: MartOutputs, feeds: DataFrame, checkpoint: str, s
         tasks = spread_partitions or TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         # Dealt by their place in the log, a repeated task gets the same records without sorting them first.
         records = records.repartition(tasks, "topic", "partition", "offset")
-        fresh = mart_with_quarantine(classified_records(records, feeds)).persist()
+        fresh = mart_with_quarantine(classified_records(records, feeds, spread=False)).persist()
         try:
             bad = fresh.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
             bad.write.mode("overwrite").parquet(f"{outputs.quarantine}/batch={batch_id}")
