@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 
@@ -9,6 +10,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
+from velomart.llm import alignment
 from velomart.llm.alignment import align_tokens, common_ends
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -69,3 +71,12 @@ def test_galloping_finds_all_common_values():
         a, b = (np.unique(rng.integers(0, 8000, n)) for n in sizes)
         at_a, at_b = common_ends(a, b)
         assert (a[at_a] == b[at_b]).all() and set(a[at_a]) == set(a) & set(b)
+
+
+def test_encoders_remember_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED_WORDS", 1000)
+    first = alignment.ByteTokenizer(FILES[0])
+    names = ["".join(x) for x in itertools.product("abcdefghijklmnop", repeat=3)]
+    for at in range(0, len(names), 100):
+        first.encode([" ".join(names[at : at + 100])])
+        assert len(first.encoder) + len(first.encoder.older) <= 1000 + 100

@@ -35,8 +35,8 @@ BLOCK_BYTES = 1 << 19
 STRIDES = (512, 64, 8, 1)
 # Pairs of ids that a task gathers before it sends their counts on, and different ones in a row of counts.
 FLUSH_PAIRS, PAIRS_PER_ROW = 2_000_000, 10_000
-# Words that an encoder remembers before it forgets those not met since the last time.
-REMEMBERED_WORDS = 300_000
+# Words that each encoder remembers at most, apart from those of the texts at hand.
+REMEMBERED_WORDS = 200_000
 # Documents whose links are looked up together.
 LOOK_UP_ROWS = 500
 # Pairs of ids whose counts each task holds.
@@ -72,7 +72,7 @@ class ByteTokenizer:
         self.spellings = Spellings(tokens)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.encoder) >= REMEMBERED_WORDS:
+        if len(self.encoder) >= REMEMBERED_WORDS // 2:  # words met before the last time count as well
             self.encoder.older = dict(self.encoder)
             self.encoder.clear()
         return [np.frombuffer(self.encoder.encode(" " + text), self.encoder.dtype) for text in texts]
