@@ -1,5 +1,7 @@
 """Line templates on edge cases made up for the tests."""
 
+from support import shuffled_rows
+from velomart.llm import line_templates
 from velomart.llm.line_templates import drop_recurring_lines
 
 FOOTER = "All rights reserved by the example company since 1999"
@@ -25,3 +27,23 @@ def test_a_text_of_many_lines_loses_exactly_the_recurring_ones(spark):
     docs = spark.createDataFrame([(1, FOOTER), (2, FOOTER), (3, "\n".join(many))], "doc_id long, text string")
     found = {r.doc_id: r for r in drop_recurring_lines(docs).collect()}[3]
     assert (found._n_lines, found._n_dropped, found.text) == (1200, 400, "\n".join(line for line in many if line != FOOTER))
+
+
+def test_lines_of_their_own_are_not_shuffled_to_look_up_templates(spark, monkeypatch):
+    shuffled, stored = [], line_templates.stored
+
+    def watched(df, *args, **kwargs):
+        if df.columns == ["id", "row", "place", "template"]:
+            shuffled.append(shuffled_rows(df))
+        return stored(df, *args, **kwargs)
+
+    monkeypatch.setattr(line_templates, "stored", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        own = "\n".join(f"line{chr(97 + i % 26) * (i // 26 + 1)} stands alone" for i in range(200))
+        docs = spark.createDataFrame([(i, f"{own}\nPosted by {name} in Sports") for i, name in enumerate(["Anna", "Bert", "Cleo"])], "doc_id long, text string")
+        assert sorted((r.doc_id, r._n_dropped) for r in drop_recurring_lines(docs).collect()) == [(0, 0), (1, 201), (2, 201)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(shuffled) == 1 and shuffled[0] < 100

@@ -66,3 +66,19 @@ def assert_same(df, sql: str, tables_dir: str, check_names: bool = True):
         only_a = [r for r in a if r not in sb][:5]
         only_b = [r for r in b if r not in sa][:5]
         raise AssertionError(f"rows differ: spark={len(a)} duckdb={len(b)}\nonly spark: {only_a}\nonly duckdb: {only_b}")
+
+
+def shuffled_rows(df) -> int:
+    """How many rows ``df`` shuffles when it is run."""
+    df.collect()
+
+    def count(plan) -> int:
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return count(plan.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return count(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(count(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    return count(df._jdf.queryExecution().executedPlan())

@@ -55,6 +55,12 @@ def with_membership(rows: DataFrame, hashed: Column, bitmap: DataFrame, out: str
     return placed.withColumn(out, _has_bit()).drop("_bit", "_part", "_at", "_bits")
 
 
+def join_found(rows: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """The inner join of ``rows`` and ``found`` by the hash in ``column``. Only rows that may have a match are shuffled.
+    ``found`` is read twice, so it should be stored."""
+    return with_membership(rows, F.col(column), bitmap_of(found, column), "_near").where("_near").drop("_near").join(found, column)
+
+
 def _has_bit() -> Column:
     """Whether the bitmap ``_bits`` has the bit ``_at``; false without a bitmap."""
     byte = F.conv(F.hex(F.substring("_bits", (F.col("_at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.bitmaps import bitmap_of, with_membership
+from velomart.llm.bitmaps import bitmap_of, join_found, with_membership
 from velomart.llm.stages import stored
 from velomart.sources.tables import read_table
 
@@ -52,20 +52,20 @@ def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
     leaves = stored(leaves.where(F.col("n") >= min_documents).select("leaf"), "line_templates")
     near = with_membership(lines.select("leaf", "key", "line"), F.col("leaf"), bitmap_of(leaves, "leaf"), "near").where("near")
     near = stored(near.select("leaf", "key", "line").distinct().join(leaves, "leaf"), "line_templates")
-    # Tokens travel as hashes; variable fields stay behind.
+    # Tokens travel as hashes with their leaf and place; variable fields stay behind. They are counted before there is a row for each.
     words = F.split("line", " ")
-    tokens = near.select("leaf", "key", F.size(words).alias("size"), F.posexplode(words).alias("place", "token"))
-    tokens = tokens.where(F.col("token") != VARIABLE).withColumn("token", F.xxhash64("token"))
-    shared = tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
-    tokens = tokens.join(stored(shared, "line_templates"), ["leaf", "place", "token"])
+    tokens = near.withColumn("size", F.size(words)).select("key", "leaf", "size", F.posexplode(words).alias("place", "token"))
+    tokens = tokens.where(F.col("token") != VARIABLE).select("key", "size", F.xxhash64("leaf", "place", "token").alias("field"))
+    shared = tokens.groupBy("field").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    tokens = join_found(tokens, stored(shared, "line_templates"), "field")
     # A sum over places names the template whatever the order of its tokens.
-    name = F.shiftright(F.xxhash64("place", "token"), 16).alias("name")
-    rebuilt = tokens.groupBy("leaf", "key").agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("n", name)), asc=False).alias("tokens"))
+    name = F.shiftright("field", 16).alias("name")
+    rebuilt = tokens.groupBy("key").agg(F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("n", name)), asc=False).alias("tokens"))
     rebuilt = rebuilt.withColumn("least", F.ceil(F.col("size") * F.lit(CONSTANT_SHARE)).cast("int")).where(F.size("tokens") >= F.col("least"))
     usual = F.element_at("tokens", F.col("least"))["n"]
     constant = F.filter("tokens", lambda t: t["n"] >= usual * F.lit(COMMON_SHARE))
     places = F.aggregate(constant, F.lit(0).cast("long"), lambda total, t: total + t["name"])
-    return rebuilt.select("key", F.xxhash64("leaf", places).alias("template"))
+    return rebuilt.select("key", F.xxhash64(places).alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -77,14 +77,16 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     numbered = numbered.withColumn("row", F.xxhash64("id", "text"))
-    lines = stored(_lines(numbered), "line_templates")
+    lines = stored(_lines(numbered), "line_templates", compression="zstd")  # as long as all texts
     templates = stored(_templates(lines, min_documents), "line_templates")
-    named = lines.join(templates, "key", "left").select("id", "row", "place", F.coalesce("template", "key").alias("template"))
-    named = stored(named, "line_templates")
+    # Most lines have no variable fields beyond those with digits. They keep their key and aren't shuffled.
+    lines = with_membership(lines.select("id", "row", "place", "key"), F.col("key"), bitmap_of(templates, "key"), "near")
+    named = lines.where("near").join(templates, "key", "left").unionByName(lines.where("not near"), allowMissingColumns=True)
+    named = stored(named.select("id", "row", "place", F.coalesce("template", "key").alias("template")), "line_templates")
 
     recurring = named.select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("id").alias("first"))
     recurring = stored(recurring.where(F.col("n") >= min_documents).select("template", "first"), "line_templates")
-    dropped = named.join(recurring, "template").where("id != first")
+    dropped = join_found(named, recurring, "template").where("id != first")
     # One character for each line up to the last dropped one, so that a line is looked up without a search.
     places = F.col("places")
     marks = F.transform(places, lambda p, i: F.concat(F.repeat(F.lit("-"), p - F.coalesce(F.get(places, i - 1), F.lit(-1)) - 1), F.lit("x")))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from velomart.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back.
 
     Later stages then depend on files that every executor reaches and not on shuffle data of an
-    executor that may be lost, are computed once, and are planned with a known size.
+    executor that may be lost, are computed once, and are planned with a known size. Without
+    ``compression`` the session's codec is used.
     """
     path = f"{run_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
