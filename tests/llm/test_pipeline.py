@@ -7,6 +7,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from support import shuffled_rows
+from velomart.llm import near_copies
 from velomart.llm.segmentations import default_model
 from velomart.sources.tables import read_table
 
@@ -41,6 +43,21 @@ def test_mix_stage_repeats_and_drops_whole_documents(spark):
     assert abs(sizes["small"] - 2 * 40 * 40) <= 80 and abs(sum(sizes.values()) - 1.5 * whole) <= 0.02 * whole
 
 
+def test_near_duplicate_stage_folds_copies_while_they_are_one_row(spark, monkeypatch):
+    shuffled, stored = [], near_copies.stored
+
+    def watched(df, *args, **kwargs):
+        if df.columns == ["band", "id"]:
+            shuffled.append(shuffled_rows(df))
+        return stored(df, *args, **kwargs)
+
+    monkeypatch.setattr(near_copies, "stored", watched)
+    texts = [" ".join(f"w{i // 2}x{k}" for k in range(30)) for i in range(20)]
+    found = corpus_pipeline.near_duplicates(spark, rows(spark, [(i, t, "a") for i, t in enumerate(texts)]), "")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(0, 20, 2))
+    assert len(shuffled) == 1 and shuffled[0] <= 20
+
+
 def test_whole_pipeline(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     found = corpus_pipeline.run(spark, tables)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.bitmaps import join_found
 from velomart.llm.components import connected_components
 from velomart.llm.stages import stored
 from velomart.llm.words import mix64, shingle_sets, sums_by_row, text_slices
@@ -137,11 +138,12 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     sketches = stored(texts.mapInArrow(_sketch, "id long, size long, set1 long, set2 long, bands array<long>"), "near_copies")
     linkable = sketches.where("size > 0 and id is not null")
 
-    # One row per band and distinct set, then links from each to the smallest id of its bucket.
-    buckets = linkable.select("set1", "set2", "id", F.explode("bands").alias("band"))
-    buckets = stored(buckets.groupBy("band", "set1", "set2").agg(F.min("id").alias("id")).select("band", "id"), "near_copies")
+    # One row per band and distinct set, then links from each to the smallest id of its bucket. Equal sets have equal
+    # bands, so copies are folded while a document is still one row.
+    folded = linkable.groupBy("set1", "set2").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    buckets = stored(folded.select(F.explode("bands").alias("band"), "id"), "near_copies")
     heads = buckets.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = buckets.join(stored(heads, "near_copies"), "band").where("id != first")
+    candidates = join_found(buckets, stored(heads, "near_copies"), "band").where("id != first")
     groups = connected_components(candidates.select(F.col("id").alias("a"), F.col("first").alias("b")))
 
     weights = linkable.groupBy("id").agg(F.max("size").alias("size"))
