@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.stages import bound_batches
 from velomart.llm.words import Slice, shingle_sets, text_slices
 from velomart.sources.tables import read_table
 
@@ -163,6 +164,7 @@ def train_quality(
     chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col), F.col(label_col).cast("int").alias("_label"))
     chosen = chosen.orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
     rows = docs.join(F.broadcast(chosen), id_col).select(*_columns("_label", text_col, metadata))
+    bound_batches(docs.sparkSession)
     found = rows.mapInArrow(_extract, "label int, cells array<int>, rest array<int>").toArrow()
     width = STATISTICS + len(metadata)
     if not found.num_rows:
@@ -193,6 +195,7 @@ def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
 
     rows = docs.select(*_columns(id_col, text_col, metadata))
     kind = dict(rows.dtypes)[id_col]
+    bound_batches(docs.sparkSession)
     return rows.mapInArrow(score, f"id {kind}, score double")
 
 
@@ -210,6 +213,7 @@ def accept_quality(docs: DataFrame, model: Model, text_col: str = "text", metada
 
     width = len(docs.columns)
     read = [F.lit(0).alias("_first"), F.col(text_col).alias("_text"), *(F.col(c).cast("double").alias(f"_meta{i}") for i, c in enumerate(metadata))]
+    bound_batches(docs.sparkSession)
     return docs.select("*", *read).mapInArrow(accept, docs.schema)
 
 

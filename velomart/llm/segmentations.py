@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.stages import bound_batches
 from velomart.llm.words import Slice, byte_sums, mix64, span_hashes, span_scales, text_slices
 from velomart.sources.tables import read_table
 
@@ -401,6 +402,7 @@ def sample_segmentations(
     schema = f"id {kind}, sample int, n_pieces long, log_probability double, inclusion double, pieces array<int>"
     if digest:
         schema += ", pieces_crc32 long, restored boolean"
+    bound_batches(docs.sparkSession)
     return rows.mapInArrow(_sampled(model_path, samples, digest), schema)
 
 
