@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velomart.llm import alignment
@@ -80,3 +81,24 @@ def test_encoders_remember_a_bounded_number_of_words(monkeypatch):
     for at in range(0, len(names), 100):
         first.encode([" ".join(names[at : at + 100])])
         assert len(first.encoder) + len(first.encoder.older) <= 1000 + 100
+
+
+def test_long_texts_are_aligned_in_small_batches(spark, monkeypatch):
+    aligned = alignment._aligned
+
+    def checked(*files):
+        align = aligned(*files)
+
+        def run(batches):
+            def small():
+                for batch in batches:
+                    assert batch.nbytes < 5_000_000
+                    yield batch
+
+            return align(small())
+
+        return run
+
+    monkeypatch.setattr(alignment, "_aligned", checked)
+    docs = spark.newSession().range(0, 100, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    assert align_tokens(docs, *FILES).count() == 100
