@@ -38,6 +38,14 @@ def test_time_texts(spark):
     assert [r["u"] for r in got] == [base + 890000, base + 800000, base, base + 123456] + [None] * 9
 
 
+def test_an_instant_is_matched_once_and_read_with_its_fraction(spark):
+    base = 1709528767000000
+    instants = {f"{P}05:06:07.000001Z": base + 1, f"{P}05:06:07.12Z": base + 120_000, f"{P}05:06:07.9999999Z": base + 999_999, "1969-12-31T23:59:59.25Z": -750_000}
+    df = spark.createDataFrame([(t,) for t in instants], "t string").select("t", instant_micros("t").alias("u"))
+    assert {r["t"]: r["u"] for r in df.collect()} == instants
+    assert len(re.findall("rlike|regexp", df._jdf.queryExecution().analyzed().toString(), re.IGNORECASE)) == 1
+
+
 def test_epoch_to_iso(spark):
     df = spark.createDataFrame([(1717372800,), (None,)], "s long")
     assert [r[0] for r in df.select(epoch_to_iso("s")).collect()] == ["2024-06-03T00:00:00Z", None]

@@ -38,19 +38,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _whole_seconds(text: Column) -> Column:
-    """The instant of the first 19 characters read as UTC; NULL for an impossible date or time.
+def _utc_time(text: Column) -> Column:
+    """The time a text names, to the microsecond; NULL for an impossible date or time.
 
     The text must have the shape of an instant. A cast reads it several times faster than a pattern does, but knows a year 0.
     """
-    return F.when(~text.startswith("0000"), F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp"))
+    return F.when(~text.startswith("0000"), text.try_cast("timestamp"))
 
 
 def instant_micros(c: Column | str) -> Column:
     """Microseconds since the epoch of a valid instant text, else NULL."""
     text = _col(c)
-    fraction = F.substring(F.rpad(F.regexp_extract(text, r"\.(\d+)Z", 1), 6, "0"), 1, 6).cast("long")
-    return F.when(text.rlike(INSTANT_PATTERN), F.unix_micros(_whole_seconds(text)) + fraction)
+    return F.when(text.rlike(INSTANT_PATTERN), F.unix_micros(_utc_time(text)))
 
 
 def instant_rank(c: Column | str) -> Column:
@@ -85,7 +84,7 @@ def normalize_timestamp(c: Column | str) -> Column:
     Truncates, never rounds: ``05:06:07.890000Z`` gives ``05:06:07``.
     """
     text = _col(c)
-    ok = text.rlike(MICROS_PATTERN) & _whole_seconds(text).isNotNull()
+    ok = text.rlike(MICROS_PATTERN) & _utc_time(text).isNotNull()
     return F.when(F.coalesce(ok, F.lit(False)), F.substring(text, 1, 19)).otherwise(F.lit(""))
 
 
