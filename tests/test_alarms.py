@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from velomart.streaming.delivery import start_delivery_audit
+from velomart.streaming.delivery import start_delivery_audit, undelivered
 from velomart.streaming.silence import read_silences, start_silence_stream
 
 NOW = {"availableNow": True}
@@ -69,3 +69,18 @@ def test_each_undelivered_message_is_reported_once(spark, scratch):
     found = spark.read.parquet(f"{scratch}/missed").orderBy(F.col("sent_at")).collect()
     assert [r.message_id for r in found] == ["late", "early", "other topic", "never", "after the restart", "never either"]
     assert [minutes(r.sent_at) for r in found] == [20, 30, 40, 50, 600, 1300]
+
+
+def test_the_audit_shuffles_each_log_once_and_matches_whole_topics(spark, scratch, capsys):
+    sent = [("no topic", None, 0), ("empty topic", "", 1), ("longer topic", "t", 2), ("two topics", "t", 3), ("two topics", "t", 3), (None, "t", 4), ("end", "t", 5000)]
+    arrived = [(None, "no topic", 0), ("", "empty topic", 1), ("t ", "longer topic", 2), ("u", "two topics", 3), ("t", "two topics", 4), ("t", None, 4), ("t", "end", 5000)]
+    streams = []
+    for name, rows, schema in (("sent", sent, "message_id string, topic string, sent_at timestamp"), ("appended", arrived, "topic string, message_id string, appended_at timestamp")):
+        spark.createDataFrame([(a, b, at(x)) for a, b, x in rows], schema).coalesce(1).write.parquet(f"{scratch}/{name}")
+        streams.append(spark.readStream.schema(schema).parquet(f"{scratch}/{name}"))
+    start_delivery_audit(*streams, f"{scratch}/missed", f"{scratch}/checkpoint", trigger=NOW).awaitTermination()
+    found = spark.read.parquet(f"{scratch}/missed").orderBy("sent_at").collect()
+    assert [(r.message_id, r.topic) for r in found] == [("no topic", None), ("longer topic", "t"), (None, "t")]
+    capsys.readouterr()
+    undelivered(*streams).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2

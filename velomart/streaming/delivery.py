@@ -21,8 +21,10 @@ def undelivered(sent: DataFrame, appended: DataFrame, in_time_seconds: int = IN_
     row of the same topic from ``sent_at`` to ``in_time_seconds`` later. Log lines that repeat count once."""
     logged = sent.withWatermark("sent_at", disorder).dropDuplicatesWithinWatermark(["message_id"]).alias("s")
     arrived = appended.withWatermark("appended_at", disorder).alias("a")
+    # The coalesce keeps the topic out of the join's key. With the same key as the removal of repeats, message_id alone,
+    # the sent messages are shuffled once for both.
     in_time = F.expr(
-        "s.message_id = a.message_id and s.topic = a.topic and a.appended_at >= s.sent_at "
+        "s.message_id = a.message_id and coalesce(s.topic = a.topic, false) and a.appended_at >= s.sent_at "
         f"and a.appended_at <= s.sent_at + interval {int(in_time_seconds)} seconds"
     )
     return logged.join(arrived, in_time, "left_outer").where("a.message_id is null").select("s.message_id", "s.topic", "s.sent_at")
